@@ -89,6 +89,7 @@ def read_score_files(spark: SparkSession, path: str) -> DataFrame:
 
     df = (spark.read.schema(SCORE_TEXT_SCHEMA)
           .option("sep", "\t").option("header", True).option("mode", "PERMISSIVE")
+          .option("pathGlobFilter", "score_*.csv*").option("recursiveFileLookup", "true")
           .csv(path))
     stem = F.regexp_extract(F.col("_metadata.file_name"), r"^score_(.*?)\.csv(\.gz)?$", 1)
     return df.withColumn("source_file", stem)

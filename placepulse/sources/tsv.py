@@ -55,7 +55,9 @@ def write_tsv_per_key(df: DataFrame, root: str, key: str, name, columns) -> Data
                 if k != current:
                     close()
                     current, rows = k, 0
-                    tmp = os.path.join(root, f".{name(k)}.{attempt}.tmp")
+                    final_dir = os.path.dirname(os.path.join(root, name(k)))
+                    os.makedirs(final_dir, exist_ok=True)
+                    tmp = os.path.join(final_dir, f".{os.path.basename(name(k))}.{attempt}.tmp")
                     fh = gzip.open(tmp, "wt", encoding="utf-8", newline="")
                     fh.write(header)
                 lines = ["\t".join(_tsv_field(v) for v in rec) + "\n"
