@@ -55,6 +55,26 @@ def intersects(rings: str, px: str, py: str) -> Column:
     return F.expr(f"({inside_sql(rings, px, py)}) OR ({on_edge_sql(rings, px, py)})")
 
 
+def edges_sql(rings: str) -> str:
+    """All ring edges as ARRAY<STRUCT<x1, y1, x2, y2>> (rings concatenated; even-odd needs no ring boundaries)."""
+    return (f"flatten(transform({rings}, r -> transform({_edges('r')}, i -> "
+            "named_struct('x1', r[i - 1].x, 'y1', r[i - 1].y, 'x2', r[i].x, 'y2', r[i].y))))")
+
+
+def inside_edges_sql(edges: str, px: str, py: str) -> str:
+    """Even-odd ray cast over an edge list (parity of crossings of the ray to +x)."""
+    crossing = (f"((e.y1 > {py}) != (e.y2 > {py})) AND "
+                f"({px} < (e.x2 - e.x1) * ({py} - e.y1) / (e.y2 - e.y1) + e.x1)")
+    return f"aggregate({edges}, false, (a, e) -> a != ({crossing}))"
+
+
+def on_edges_sql(edges: str, px: str, py: str) -> str:
+    """True when the point lies exactly on an edge of the list."""
+    return (f"exists({edges}, e -> ((e.x2 - e.x1) * ({py} - e.y1) - (e.y2 - e.y1) * ({px} - e.x1) = 0) AND "
+            f"({px} BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2)) AND "
+            f"({py} BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2)))")
+
+
 def edge_distance_sql(rings: str, px: str, py: str) -> str:
     """Least Euclidean distance from the point to any ring edge."""
     seg = (

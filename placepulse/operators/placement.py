@@ -16,7 +16,7 @@ PLACED_COLUMNS = ["message_id", "latitude", "longitude", "sentiment", "date", "y
 
 
 def place(posts: DataFrame, blocks: DataFrame, predicate: str = "within", how: str = "inner",
-          block_cols=None) -> DataFrame:
+          block_cols=None, edges: DataFrame | None = None) -> DataFrame:
     """Join posts to the blocks that contain their point (longitude, latitude).
 
     Matching runs once per distinct coordinate; posts are joined back on the
@@ -25,14 +25,19 @@ def place(posts: DataFrame, blocks: DataFrame, predicate: str = "within", how: s
     block_cols = list(block_cols or BLOCK_ATTRS)
     coords = posts.select(F.col("longitude").alias("px"), F.col("latitude").alias("py")).distinct()
     polys = blocks.select(*block_cols, *[c for c in ("xmin", "ymin", "xmax", "ymax") if c in blocks.columns], "rings")
-    hits = match_points(coords, polys, predicate=predicate, x="px", y="py", keep=block_cols)
+    hits = match_points(coords, polys, predicate=predicate, x="px", y="py", keep=block_cols, index=edges)
     cond = (posts["longitude"] == hits["px"]) & (posts["latitude"] == hits["py"])
     return posts.join(hits, cond, how).drop("px", "py")
 
 
-def place_with_confidence(typed: DataFrame, national: DataFrame, how: str = "inner") -> DataFrame:
-    """Posts within blocks, with the block's ids, area, diameter and a confidence grade."""
-    placed = place(typed, national, "within", how)
+def place_with_confidence(typed: DataFrame, national: DataFrame, how: str = "inner",
+                          edges: DataFrame | None = None) -> DataFrame:
+    """Posts within blocks, with the block's ids, area, diameter and a confidence grade.
+
+    ``edges`` is an optional stored edge index of ``national`` (see
+    ``spatial.index_polygon_edges``) so the block preparation is not redone.
+    """
+    placed = place(typed, national, "within", how, edges=edges)
     conf = F.when(F.col("GEOID20").isNotNull(), confidence()) if how != "inner" else confidence()
     return placed.select(
         "message_id", "latitude", "longitude", F.col("score").alias("sentiment"), "date", "year", "month",

@@ -3,7 +3,7 @@
 Spark has no spatial index, so polygons are keyed by the grid cells their
 bounding box covers and points by the cell they fall in; the spatial join
 becomes an equi-join on (level, cell) followed by a bounding-box test and an
-exact ring test.  Polygon sizes vary by orders of magnitude (city blocks
+exact ring test over the few edges of the point's horizontal band.  Polygon sizes vary by orders of magnitude (city blocks
 against rural blocks), so each polygon is keyed on its own level of a
 multi-level grid: level k has cells of ``BASE_CELL * 2**k`` degrees and a
 polygon uses the finest level whose cell is at least as wide as the polygon,
@@ -77,26 +77,80 @@ def disc_cells(points: DataFrame, levels: list[int], x: str, y: str, r: str) ->
     return df
 
 
+BANDS_PER_CELL = 8
+
+
+def polygon_level_set(polys: DataFrame, rings: str = "rings") -> list[int]:
+    """Grid levels used by the polygons; at most MAX_LEVEL + 1 small integers."""
+    has_bounds = all(c in polys.columns for c in ("xmin", "ymin", "xmax", "ymax"))
+    df = polys if has_bounds else polys.select(*G.bounds(rings))
+    return sorted(r[0] for r in df.select(polygon_level().alias("level")).distinct().collect())
+
+
+def index_polygon_edges(polys: DataFrame, rings: str = "rings", keep=()) -> DataFrame:
+    """One row per (polygon edge, grid cell column, horizontal band) for point-in-polygon tests.
+
+    A band is a strip of 1/BANDS_PER_CELL of a cell's height.  A ray cast to
+    +x from a point meets only edges whose y-range holds the point, and all
+    of those overlap the point's band, so a point joined on (level, cx, band)
+    meets every edge it needs and few others.  Built with explodes only (no
+    shuffle); it is a one-off preparation of the block table and can be stored.
+    """
+    keep = list(keep)
+    has_bounds = all(c in polys.columns for c in ("xmin", "ymin", "xmax", "ymax"))
+    df = polys if has_bounds else polys.select("*", *G.bounds(rings))
+    size = F.pow(F.lit(2.0), F.col("level")) * F.lit(BASE_CELL)
+    band_h = size / F.lit(float(BANDS_PER_CELL))
+    attrs = keep + [c for c in ("xmin", "ymin", "xmax", "ymax") if c not in keep]
+    e = (df.withColumn("level", polygon_level())
+         .select(*attrs, "level", F.explode(F.expr(G.edges_sql(rings))).alias("e")))
+    e = e.select(*attrs, "level", "e.x1", "e.y1", "e.x2", "e.y2")
+    e = e.withColumn("band", F.explode(F.sequence(
+        F.floor(F.least("y1", "y2") / band_h).cast("long"),
+        F.floor(F.greatest("y1", "y2") / band_h).cast("long"))))
+    return e.withColumn("cx", F.explode(F.sequence(_cell(F.col("xmin"), size), _cell(F.col("xmax"), size))))
+
+
 def match_points(points: DataFrame, polys: DataFrame, predicate: str = "within",
-                 x: str = "px", y: str = "py", rings: str = "rings", keep=None) -> DataFrame:
+                 x: str = "px", y: str = "py", rings: str = "rings", keep=None,
+                 index: DataFrame | None = None) -> DataFrame:
     """Pairs of (point row, polygon row) where the point is within / intersects the polygon.
 
     ``points`` must already be distinct on (x, y) for the skew argument above
-    to hold.  ``keep`` lists polygon columns to return besides the id columns
-    used to join back.
+    to hold.  ``keep`` lists polygon columns to return; the first one must
+    identify the polygon.  Each (point, edge) candidate is tested with plain
+    arithmetic (whole-stage code generation) and the crossings are counted
+    per (point, polygon) with partial aggregation before the shuffle.
+    ``index`` is a stored result of :func:`index_polygon_edges` for ``polys``.
     """
-    index = index_polygons(polys, rings)
-    levels = polygon_levels(index)
-    pts = point_cells(points, levels, x, y)
     poly_cols = [c for c in polys.columns if c != rings] if keep is None else list(keep)
-    idx = index.select("level", "cx", "cy", "xmin", "ymin", "xmax", "ymax", rings, *[c for c in poly_cols if c not in ("xmin", "ymin", "xmax", "ymax")])
-    cand = pts.join(idx, ["level", "cx", "cy"], "inner")
-    in_box = ((F.col(x) >= F.col("xmin")) & (F.col(x) <= F.col("xmax"))
-              & (F.col(y) >= F.col("ymin")) & (F.col(y) <= F.col("ymax")))
-    test = G.within(rings, x, y) if predicate == "within" else G.intersects(rings, x, y)
-    out = cand.where(in_box).where(test)
-    drop = ["level", "cx", "cy", rings] + [c for c in ("xmin", "ymin", "xmax", "ymax") if c not in poly_cols]
-    return out.drop(*drop)
+    if index is None:
+        levels = polygon_level_set(polys, rings) or [0]
+        index = index_polygon_edges(polys, rings, poly_cols)
+    else:
+        levels = sorted(r[0] for r in index.select("level").distinct().collect()) or [0]
+    lv = F.explode(F.array(*[F.lit(int(k)) for k in levels])).alias("level")
+    size = F.pow(F.lit(2.0), F.col("level")) * F.lit(BASE_CELL)
+    pts = points.select("*", lv)
+    pts = (pts.withColumn("cx", _cell(F.col(x), size))
+              .withColumn("band", F.floor(F.col(y) / (size / F.lit(float(BANDS_PER_CELL)))).cast("long")))
+    cand = pts.join(index, ["level", "cx", "band"], "inner")
+    px, py = F.col(x), F.col(y)
+    x1, y1, x2, y2 = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
+    in_box = (px >= F.col("xmin")) & (px <= F.col("xmax")) & (py >= F.col("ymin")) & (py <= F.col("ymax"))
+    straddle = (y1 > py) != (y2 > py)
+    crossing = straddle & (px < (x2 - x1) * (py - y1) / F.when(straddle, y2 - y1) + x1)
+    on_edge = (((x2 - x1) * (py - y1) - (y2 - y1) * (px - x1) == 0)
+               & px.between(F.least(x1, x2), F.greatest(x1, x2)) & py.between(F.least(y1, y2), F.greatest(y1, y2)))
+    tested = cand.where(in_box).select(
+        *points.columns, *poly_cols,
+        F.when(crossing, 1).otherwise(0).alias("_c"), on_edge.alias("_o"))
+    key, rest = poly_cols[0], poly_cols[1:]
+    per = tested.groupBy(*points.columns, key).agg(
+        *[F.first(c).alias(c) for c in rest],
+        (F.sum("_c") % 2 == 1).alias("_inside"), F.max("_o").alias("_on"))
+    test = (F.col("_inside") & ~F.col("_on")) if predicate == "within" else (F.col("_inside") | F.col("_on"))
+    return per.where(test).select(*points.columns, *poly_cols)
 
 
 def near_polygons(points: DataFrame, polys: DataFrame, x: str, y: str, r: str,

@@ -8,17 +8,39 @@ Catalyst then prunes columns and pushes filters through the whole chain.
 
 from __future__ import annotations
 
+import hashlib
+import os
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import blocks as B
 from ..operators import merge as M
-from ..operators.placement import place_with_confidence
-from ..session import apply_defaults, run_dir
+from ..operators.placement import BLOCK_ATTRS, place_with_confidence
+from ..operators.spatial import index_polygon_edges
+from ..session import apply_defaults, run_dir, shared_dir
+from ..sources.sinks import write_parquet
 from ..sources.tables import read_table
 
 
+NATIONAL_COLUMNS = ["GEOID20", "STATEFP20", "COUNTYFP20", "TRACTCE20", "BLOCKCE20", "block_area_m2",
+                    "block_diameter_m", "xmin", "ymin", "xmax", "ymax", "rings"]
+
+
+def _fingerprint(path: str) -> str:
+    """Names, sizes and modification times of the files under ``path``."""
+    if os.path.isfile(path):
+        st = os.stat(path)
+        return f"{st.st_size}:{int(st.st_mtime)}"
+    parts = []
+    for dirpath, _, files in sorted(os.walk(path)):
+        for f in sorted(files):
+            st = os.stat(os.path.join(dirpath, f))
+            parts.append(f"{f}:{st.st_size}:{int(st.st_mtime)}")
+    return "|".join(parts)
+
+
 class Study:
     """Inputs of one study run, read from ``root`` (a folder of ``<table>.parquet``)."""
 
@@ -58,10 +80,43 @@ class Study:
     def typed(self) -> DataFrame:
         return M.type_posts(self.merged)
 
+    def _prepared_dir(self) -> str:
+        """Folder of the prepared block tables for this block input (keyed by path, sizes and times)."""
+        src = os.path.abspath(os.path.join(self.root, "census_blocks.parquet"))
+        key = hashlib.sha1((src + "|" + _fingerprint(src)).encode()).hexdigest()[:16]
+        return os.path.join(shared_dir(self.spark), "prepared_blocks", key)
+
+    def _prepare_blocks(self) -> str:
+        """Write the national block table and its edge index once; later jobs reuse them.
+
+        The tables are built in a fresh folder and moved into place in one
+        rename, so a concurrent or interrupted run never exposes half a table.
+        """
+        path = self._prepared_dir()
+        if os.path.exists(path):
+            return path
+        tmp = f"{path}.tmp-{uuid.uuid4().hex[:8]}"
+        nat = write_parquet(B.national_blocks(self.blocks), os.path.join(tmp, "national"))
+        polys = nat.select(*BLOCK_ATTRS, "xmin", "ymin", "xmax", "ymax", "rings")
+        write_parquet(index_polygon_edges(polys, "rings", BLOCK_ATTRS), os.path.join(tmp, "edges"))
+        try:
+            os.rename(tmp, path)
+        except OSError:
+            if not os.path.exists(path):
+                raise
+        return path
+
     @cached_property
     def national(self) -> DataFrame:
-        return B.national_blocks(self.blocks)
+        """The national block table (equal-area area, diameter, bounds, rings), prepared once."""
+        path = self._prepare_blocks()
+        return self.spark.read.parquet(os.path.join(path, "national")).select(*NATIONAL_COLUMNS)
+
+    @cached_property
+    def block_edges(self) -> DataFrame:
+        """Edge index of the national blocks keyed by (level, cx, band)."""
+        return self.spark.read.parquet(os.path.join(self._prepare_blocks(), "edges"))
 
     @cached_property
     def placed(self) -> DataFrame:
-        return place_with_confidence(self.typed, self.national)
+        return place_with_confidence(self.typed, self.national, edges=self.block_edges)

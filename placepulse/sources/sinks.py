@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame
 
 def write_parquet(df: DataFrame, path: str, partition_by=None, mode: str = "overwrite") -> DataFrame:
     """Write a Parquet dataset; with ``partition_by`` and dynamic overwrite only touched partitions are replaced."""
-    writer = df.write.mode(mode)
+    out = df
+    if partition_by:
+        # Rebalance on the partition columns: adaptive execution splits a hot
+        # partition folder over several tasks and packs small ones together.
+        out = df.hint("rebalance", *partition_by)
+    writer = out.write.mode(mode)
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.parquet(path)
