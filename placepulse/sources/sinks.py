@@ -10,8 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+def path_exists(spark, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system Spark reaches it through."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by=None, mode: str = "overwrite") -> DataFrame:
-    """Write a Parquet dataset; with ``partition_by`` and dynamic overwrite only touched partitions are replaced."""
+    """Write a Parquet dataset; re-writing a partitioned dataset replaces only the partitions written.
+
+    Dynamic partition overwrite stages every partition folder and renames it
+    into place at job commit, which costs one rename per folder; it is used
+    only when the dataset already exists, since a new one has nothing to keep.
+    """
     out = df
     if partition_by:
         # Rebalance on the partition columns: adaptive execution splits a hot
@@ -19,7 +31,8 @@ def write_parquet(df: DataFrame, path: str, partition_by=None, mode: str = "over
         out = df.hint("rebalance", *partition_by)
     writer = out.write.mode(mode)
     if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+        existing = mode == "overwrite" and path_exists(df.sparkSession, path)
+        writer = writer.option("partitionOverwriteMode", "dynamic" if existing else "static").partitionBy(*partition_by)
     writer.parquet(path)
     return read_back(df.sparkSession, path, df)
 
