@@ -28,17 +28,24 @@ NATIONAL_COLUMNS = ["GEOID20", "STATEFP20", "COUNTYFP20", "TRACTCE20", "BLOCKCE2
                     "block_diameter_m", "xmin", "ymin", "xmax", "ymax", "rings"]
 
 
-def _fingerprint(path: str) -> str:
-    """Names, sizes and modification times of the files under ``path``."""
-    if os.path.isfile(path):
-        st = os.stat(path)
-        return f"{st.st_size}:{int(st.st_mtime)}"
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _fingerprint(spark: SparkSession, path: str) -> str:
+    """Names, sizes and modification times of the files under ``path`` (any Hadoop file system).
+
+    An input table is a handful of files, so listing them on the driver is cheap.
+    """
+    p, fs = _hadoop_fs(spark, path)
     parts = []
-    for dirpath, _, files in sorted(os.walk(path)):
-        for f in sorted(files):
-            st = os.stat(os.path.join(dirpath, f))
-            parts.append(f"{f}:{st.st_size}:{int(st.st_mtime)}")
-    return "|".join(parts)
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        st = it.next()
+        parts.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
+    return "|".join(sorted(parts))
 
 
 class Study:
@@ -82,8 +89,8 @@ class Study:
 
     def _prepared_dir(self) -> str:
         """Folder of the prepared block tables for this block input (keyed by path, sizes and times)."""
-        src = os.path.abspath(os.path.join(self.root, "census_blocks.parquet"))
-        key = hashlib.sha1((src + "|" + _fingerprint(src)).encode()).hexdigest()[:16]
+        src = os.path.join(self.root, "census_blocks.parquet")
+        key = hashlib.sha1((src + "|" + _fingerprint(self.spark, src)).encode()).hexdigest()[:16]
         return os.path.join(shared_dir(self.spark), "prepared_blocks", key)
 
     def _prepare_blocks(self) -> str:
@@ -93,17 +100,16 @@ class Study:
         rename, so a concurrent or interrupted run never exposes half a table.
         """
         path = self._prepared_dir()
-        if os.path.exists(path):
+        final, fs = _hadoop_fs(self.spark, path)
+        if fs.exists(final):
             return path
         tmp = f"{path}.tmp-{uuid.uuid4().hex[:8]}"
         nat = write_parquet(B.national_blocks(self.blocks), os.path.join(tmp, "national"))
         polys = nat.select(*BLOCK_ATTRS, "xmin", "ymin", "xmax", "ymax", "rings")
         write_parquet(index_polygon_edges(polys, "rings", BLOCK_ATTRS), os.path.join(tmp, "edges"))
-        try:
-            os.rename(tmp, path)
-        except OSError:
-            if not os.path.exists(path):
-                raise
+        staged, _ = _hadoop_fs(self.spark, tmp)
+        if not fs.rename(staged, final) and not fs.exists(final):
+            raise OSError(f"could not move prepared block tables into {path}")
         return path
 
     @cached_property
