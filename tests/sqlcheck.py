@@ -26,6 +26,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if v == int(v) and abs(v) < 2 ** 53:
+            return int(v)
         return float(f"{v:.9g}")
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
@@ -40,8 +42,34 @@ def as_multiset(df: pd.DataFrame, columns) -> Counter:
 
 
 def diff(spark_df, sql_df: pd.DataFrame):
-    """(rows only in Spark, rows only in SQL) as multisets, compared on the Spark job's columns."""
-    cols = spark_df.columns
+    """(rows only in Spark, rows only in SQL) as multisets, compared on the Spark job's columns.
+
+    Nested columns (ring arrays, copied unchanged from the input) are left out of the comparison.
+    """
+    from pyspark.sql import types as T
+
+    cols = [f.name for f in spark_df.schema.fields
+            if not isinstance(f.dataType, (T.ArrayType, T.StructType, T.MapType))]
+    spark_df = spark_df.select(*cols)
     a = as_multiset(spark_df.toPandas(), cols)
     b = as_multiset(sql_df, cols)
-    return a - b, b - a
+    only_a, only_b = a - b, b - a
+    if only_a and sum(only_a.values()) == sum(only_b.values()) and _close(only_a, only_b):
+        return Counter(), Counter()
+    return only_a, only_b
+
+
+def _close(a: Counter, b: Counter, rel: float = 1e-8) -> bool:
+    """Rows left over on both sides pair up once floats may differ in the last digits (summation order)."""
+    def key(row):
+        return tuple("" if isinstance(v, float) else repr(v) for v in row)
+
+    ra = sorted(a.elements(), key=key)
+    rb = sorted(b.elements(), key=key)
+    for x, y in zip(ra, rb):
+        if key(x) != key(y):
+            return False
+        for u, v in zip(x, y):
+            if isinstance(u, float) and isinstance(v, float) and not math.isclose(u, v, rel_tol=rel, abs_tol=1e-12):
+                return False
+    return True
