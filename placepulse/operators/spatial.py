@@ -145,9 +145,9 @@ def match_points(points: DataFrame, polys: DataFrame, predicate: str = "within",
     tested = cand.where(in_box).select(
         *points.columns, *poly_cols,
         F.when(crossing, 1).otherwise(0).alias("_c"), on_edge.alias("_o"))
-    key, rest = poly_cols[0], poly_cols[1:]
-    per = tested.groupBy(*points.columns, key).agg(
-        *[F.first(c).alias(c) for c in rest],
+    # The polygon's other columns depend on its id, so grouping by them too keeps the groups and lets
+    # the aggregate run hash-based (first() over text would force a sort-based aggregate).
+    per = tested.groupBy(*points.columns, *poly_cols).agg(
         (F.sum("_c") % 2 == 1).alias("_inside"), F.max("_o").alias("_on"))
     test = (F.col("_inside") & ~F.col("_on")) if predicate == "within" else (F.col("_inside") | F.col("_on"))
     return per.where(test).select(*points.columns, *poly_cols)
