@@ -61,7 +61,7 @@ def lorenz_curve(spark: SparkSession, root: str) -> DataFrame:
     st = Study(spark, root)
     out = st.out("lorenz")
     curve = C.lorenz_curve(write_parquet(coverage(st), os.path.join(out, "coverage")))
-    return write_csv_report(curve, os.path.join(out, "curve"), order_by=["point"])
+    return write_csv_report(curve, os.path.join(out, "curve"), order_by=["point"], single_file=False)
 
 
 def inequality_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -42,14 +42,19 @@ def read_back(spark, path: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
-def write_csv_report(df: DataFrame, path: str, order_by=None) -> DataFrame:
-    """Write a small report as one CSV file with a header.
-
-    Reports are per file, per year or per curve point, so one output task is
-    fine; large tables go to Parquet instead.
+def write_csv_report(df: DataFrame, path: str, order_by=None, single_file: bool = True) -> DataFrame:
+    """Write a report as CSV with a header.
+
+    Reports per file, per year or per archive are small, so by default they
+    go to one file through one task.  Reports that grow with the data (one
+    row per block, such as curve points) pass ``single_file=False``: the
+    rows are range-partitioned on ``order_by`` and written by many tasks as
+    part files whose name order is the row order.
     """
     out = df.orderBy(*order_by) if order_by else df
-    out.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    if single_file:
+        out = out.coalesce(1)
+    out.write.mode("overwrite").option("header", True).csv(path)
     return df.sparkSession.read.schema(df.schema).option("header", True).csv(path).select(*df.columns)
 
 
