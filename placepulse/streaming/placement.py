@@ -57,7 +57,8 @@ def ledger(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(LEDGER_SCHEMA).parquet(path)
 
 
-def _batch_writer(national: DataFrame, edges: DataFrame | None, out_dir: str):
+def batch_writer(national: DataFrame, edges: DataFrame | None, out_dir: str):
+    """The foreachBatch function: place one micro-batch and record it in the ledger, at most once per batch id."""
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if ledger(spark, out_dir).where(F.col("batch_id") == batch_id).limit(1).count():
@@ -87,7 +88,7 @@ def start_placement_stream(spark: SparkSession, typed_dir: str, schema: T.Struct
     stream = (spark.readStream.schema(schema)
               .option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(typed_dir))
-    writer = (stream.writeStream.foreachBatch(_batch_writer(national, edges, out_dir))
+    writer = (stream.writeStream.foreachBatch(batch_writer(national, edges, out_dir))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
