@@ -29,36 +29,42 @@ def ranked_running_sums(df: DataFrame, order_cols, sum_cols=(), n_parts: int | N
     shared_dir(spark)
     order_cols, sum_cols = list(order_cols), list(sum_cols)
     n = n_parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols).checkpoint(eager=True)
-    totals = (ranged.groupBy(F.spark_partition_id().alias("pid"))
+    # The range partition of each row is stored with the row: a task's own partition number can differ
+    # from it once the result is combined with other plans (a union renumbers the partitions).
+    ranged = (df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
+              .withColumn("_part", F.spark_partition_id()).checkpoint(eager=True))
+    totals = (ranged.groupBy("_part")
               .agg(F.count(F.lit(1)).alias("n"), *[F.sum(F.col(c).cast("double")).alias(c) for c in sum_cols])
               .collect())
-    by_pid = {r["pid"]: r for r in totals}
     offsets, run_n, run_s = {}, 0, [0.0] * len(sum_cols)
-    for pid in range(ranged.rdd.getNumPartitions()):
-        offsets[pid] = (run_n, list(run_s))
-        if pid in by_pid:
-            run_n += by_pid[pid]["n"]
-            run_s = [a + (by_pid[pid][c] or 0.0) for a, c in zip(run_s, sum_cols)]
-    fields = list(ranged.schema.fields) + [T.StructField("_rank", T.LongType())] + [
+    for r in sorted(totals, key=lambda r: r["_part"]):
+        offsets[r["_part"]] = (run_n, list(run_s))
+        run_n += r["n"]
+        run_s = [a + (r[c] or 0.0) for a, c in zip(run_s, sum_cols)]
+    fields = [f for f in ranged.schema.fields if f.name != "_part"] + [T.StructField("_rank", T.LongType())] + [
         T.StructField(f"cum_{c}", T.DoubleType()) for c in sum_cols]
     schema = T.StructType(fields)
+    out_cols = [f.name for f in schema.fields]
 
     def running(batches):
         import numpy as np
-        from pyspark import TaskContext
 
-        base_n, base_s = offsets.get(TaskContext.get().partitionId(), (0, [0.0] * len(sum_cols)))
+        state = {}
         for pdf in batches:
             k = len(pdf)
+            if not k:
+                continue
+            part = int(pdf["_part"].iloc[0])
+            base_n, base_s = state.get(part, offsets[part])
             pdf["_rank"] = np.arange(base_n + 1, base_n + k + 1, dtype="int64")
             base_n += k
+            base_s = list(base_s)
             for j, c in enumerate(sum_cols):
                 cs = pdf[c].astype("float64").fillna(0.0).cumsum() + base_s[j]
                 pdf[f"cum_{c}"] = cs
-                if k:
-                    base_s[j] = float(cs.iloc[-1])
-            yield pdf
+                base_s[j] = float(cs.iloc[-1])
+            state[part] = (base_n, base_s)
+            yield pdf[out_cols]
 
     return ranged.mapInPandas(running, schema)
 

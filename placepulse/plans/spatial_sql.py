@@ -249,6 +249,42 @@ SELECT count(*) AS blocks, count(*) FILTER (WHERE mask_low_coverage = 1) AS low_
        sum(T_i) AS total_posts, sum(P_i) AS total_population, min(CR) AS min_CR, max(CR) AS max_CR
 FROM coverage"""
 
+POSTS_PER_CAPITA = COVERAGE + """
+SELECT GEOID20, T_i, P_i, T_i / P_i AS posts_per_capita,
+       row_number() OVER (ORDER BY T_i / P_i, GEOID20) AS rank, mask_low_coverage
+FROM coverage WHERE P_i > 0"""
+
+# Lorenz curve over reportable blocks ordered by posts per person (ties by block id), from the origin.
+LORENZ = COVERAGE + """,
+lorenz_base AS (SELECT GEOID20, T_i, P_i, T_i / P_i AS ratio FROM coverage WHERE P_i > 0 AND mask_low_coverage = 0),
+lorenz_ranked AS (
+    SELECT GEOID20, row_number() OVER w AS point, sum(P_i) OVER w AS cp, sum(T_i) OVER w AS ct
+    FROM lorenz_base WINDOW w AS (ORDER BY ratio, GEOID20 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+curve AS (
+    SELECT 0 AS point, NULL::VARCHAR AS GEOID20, 0.0 AS cum_pop_share, 0.0 AS cum_tweet_share
+    UNION ALL
+    SELECT point, GEOID20, cp / (SELECT sum(P_i) FROM lorenz_base), ct / (SELECT sum(T_i) FROM lorenz_base)
+    FROM lorenz_ranked
+)"""
+
+LORENZ_CURVE = LORENZ + "\nSELECT * FROM curve"
+
+INEQUALITY_SUMMARY = LORENZ + """,
+steps AS (
+    SELECT cum_pop_share AS x, lag(cum_pop_share) OVER (ORDER BY point) AS lx,
+           cum_tweet_share AS y, lag(cum_tweet_share) OVER (ORDER BY point) AS ly
+    FROM curve
+),
+reportable AS (SELECT * FROM coverage WHERE P_i > 0 AND mask_low_coverage = 0)
+SELECT (SELECT count(*) FROM coverage WHERE P_i > 0) AS n_blocks,
+       (SELECT count(*) FROM reportable) AS n_reportable,
+       (SELECT 1 - sum((x - lx) * (y + ly)) FROM steps WHERE lx IS NOT NULL) AS gini,
+       (SELECT sum(P_i) FROM reportable) / (SELECT sum(P_i) FROM coverage WHERE P_i > 0) AS covered_pop_share,
+       (SELECT quantile_cont(log2CR, 0.1) FROM reportable WHERE log2CR IS NOT NULL) AS p10,
+       (SELECT quantile_cont(log2CR, 0.5) FROM reportable WHERE log2CR IS NOT NULL) AS p50,
+       (SELECT quantile_cont(log2CR, 0.9) FROM reportable WHERE log2CR IS NOT NULL) AS p90"""
+
 # Day -> block-year -> tract-year roll-up with post-weighted means (min_posts 20).
 ROLLUP = "WITH " + PLACED_POSTS.strip() + """,
 day_block AS (
@@ -288,6 +324,9 @@ SPATIAL_SQL = {
     "block_posts_population": BLOCK_POSTS_POPULATION,
     "coverage_ratio": COVERAGE_RATIO,
     "coverage_profile": COVERAGE_PROFILE,
+    "posts_per_capita": POSTS_PER_CAPITA,
+    "lorenz_curve": LORENZ_CURVE,
+    "inequality_summary": INEQUALITY_SUMMARY,
     "block_year_sentiment": BLOCK_YEAR_SENTIMENT,
     "tract_year_sentiment": TRACT_YEAR_SENTIMENT,
 }

@@ -70,3 +70,20 @@ def test_exact_quantiles_match_numpy_linear(spark):
     clean = np.array([v for v in vals if v is not None and v == v])
     for i, q in enumerate((0.1, 0.5, 0.9)):
         assert r[f"q{i}"] == pytest.approx(float(np.quantile(clean, q)))
+
+
+def test_ranks_survive_a_union_in_front(spark):
+    """A union renumbers partitions; ranks and running sums must still follow the global order."""
+    from placepulse.operators.prefix import ranked_running_sums
+
+    rows = [(i, float(i % 7), float(i)) for i in range(200)]
+    df = spark.createDataFrame(rows, "id long, v double, w double").repartition(9)
+    ranked = ranked_running_sums(df, ["v", "id"], ["w"], n_parts=8)
+    head = spark.range(3).selectExpr("id", "-1.0 AS v", "0.0 AS w", "CAST(0 AS BIGINT) AS _rank", "0.0 AS cum_w")
+    got = sorted((r._rank, r.id, r.cum_w) for r in head.unionByName(ranked).collect() if r._rank > 0)
+    order = sorted(rows, key=lambda r: (r[1], r[0]))
+    cum, want = 0.0, []
+    for k, (i, _, w) in enumerate(order, start=1):
+        cum += w
+        want.append((k, i, cum))
+    assert got == want
