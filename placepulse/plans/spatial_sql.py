@@ -196,6 +196,27 @@ BLOCK_MONTH_STATS = _unpack(_stats("year, month, GEOID20",
                             "year, month, GEOID20")
 BLOCK_YEAR_STATS = _unpack(_stats("year, GEOID20", "SELECT * FROM placed"), "year, GEOID20")
 
+# Day-and-block statistics of posts whose text matches the keyword pattern (default '#flu|#heatwave').
+KEYWORD_BLOCK_STATS = _unpack(_stats(
+    "topic, day, GEOID20",
+    "SELECT *, '#flu|#heatwave' AS topic, strftime(date, '%Y-%m-%d') AS day FROM placed "
+    "WHERE regexp_matches(text, '#flu|#heatwave')"), "topic, day, GEOID20")
+
+CONFIDENCE_THRESHOLD_SWEEP = "WITH " + PLACED_POSTS.strip() + """,
+thresholds AS (SELECT unnest([0.05, 0.15, 0.3, 0.5, 0.8, 1.0]::DOUBLE[]) AS threshold)
+SELECT t.threshold, count(p.confidence) AS posts,
+       round(100.0 * count(p.confidence) / (SELECT count(*) FROM placed), 2) AS share_pct,
+       count(DISTINCT p.GEOID20) AS blocks, avg(p.sentiment) AS mean_sentiment
+FROM thresholds t LEFT JOIN placed p ON p.confidence >= t.threshold
+GROUP BY t.threshold"""
+
+SPATIAL_JOIN_INTERSECTS = "WITH " + PLACED_POSTS.strip() + """
+SELECT t.message_id, t.latitude, t.longitude, t.score, t.date, t.gps, t.spatialerror, t.user_id,
+       b.GEOID20, b.STATEFP20, b.COUNTYFP20, b.TRACTCE20, b.BLOCKCE20
+FROM typed t
+JOIN ray_tests r ON r.px = t.longitude AND r.py = t.latitude AND (r.crossings % 2 = 1 OR r.on_edge)
+JOIN census_blocks b ON b.GEOID20 = r.GEOID20"""
+
 CONFIDENCE_WEIGHTED_BLOCK_SENTIMENT = "WITH " + PLACED_POSTS.strip() + """
 SELECT year, GEOID20, count(*) AS n_posts, sum(confidence) AS sum_confidence,
        sum(sentiment * confidence) / sum(confidence) AS weighted_mean, avg(sentiment) AS plain_mean,
@@ -249,6 +270,27 @@ SELECT count(*) AS blocks, count(*) FILTER (WHERE mask_low_coverage = 1) AS low_
        sum(T_i) AS total_posts, sum(P_i) AS total_population, min(CR) AS min_CR, max(CR) AS max_CR
 FROM coverage"""
 
+TOP_COVERAGE_BLOCKS = COVERAGE + """
+SELECT CAST(row_number() OVER (ORDER BY CR DESC, GEOID20) AS INTEGER) AS rank, GEOID20, T_i, P_i, CR, log2CR,
+       mask_low_coverage
+FROM coverage WHERE CR IS NOT NULL ORDER BY rank LIMIT 5"""
+
+REPORTABLE_COVERAGE_EXPORT = COVERAGE + "\nSELECT * FROM coverage WHERE mask_low_coverage = 0"
+
+# Every block with its coverage and one of seven right-closed log2 coverage classes, counted per class.
+COVERAGE_CLASS_FREQUENCY = COVERAGE + """,
+classes AS (
+    SELECT c.P_i, c.mask_low_coverage AS masked,
+           CASE WHEN c.mask_low_coverage IS NULL OR c.mask_low_coverage = 1 OR c.log2CR IS NULL THEN NULL
+                WHEN c.log2CR <= -2 THEN '<=0.25x' WHEN c.log2CR <= -1 THEN '0.25-0.5x'
+                WHEN c.log2CR <= -0.5 THEN '0.5-0.71x' WHEN c.log2CR <= 0.5 THEN '0.71-1.41x'
+                WHEN c.log2CR <= 1 THEN '1.41-2x' WHEN c.log2CR <= 2 THEN '2-4x' ELSE '>4x' END AS class
+    FROM census_blocks b LEFT JOIN coverage c ON c.GEOID20 = b.GEOID20
+)
+SELECT coalesce(class, CASE WHEN masked = 1 THEN 'masked' ELSE 'no data' END) AS class,
+       count(*) AS blocks, sum(P_i) AS population
+FROM classes GROUP BY 1"""
+
 POSTS_PER_CAPITA = COVERAGE + """
 SELECT GEOID20, T_i, P_i, T_i / P_i AS posts_per_capita,
        row_number() OVER (ORDER BY T_i / P_i, GEOID20) AS rank, mask_low_coverage
@@ -306,6 +348,40 @@ tract_year AS (
 
 BLOCK_YEAR_SENTIMENT = ROLLUP + "\nSELECT * FROM block_year"
 
+TRACT_YEAR_SENTIMENT_ALL_MASKED = ROLLUP + """
+SELECT year, substr(GEOID20_block, 1, 11) AS GEOID20_tract,
+       sum(tweets_year_block * sent_mean_year_block) FILTER (WHERE sent_mean_year_block IS NOT NULL)
+           / nullif(sum(tweets_year_block) FILTER (WHERE sent_mean_year_block IS NOT NULL), 0) AS sent_mean,
+       sum(tweets_year_block) AS n_tweets, count(*) AS n_blocks, min(mask_lowcov_block) AS mask_low_coverage
+FROM block_year GROUP BY 1, 2"""
+
+TRACT_COVERAGE_PROFILE = ROLLUP + """
+SELECT year, count(*) AS tracts, count(*) FILTER (WHERE mask_low_coverage = 0) AS reportable,
+       count(*) FILTER (WHERE mask_low_coverage = 1) AS masked,
+       coalesce(sum(tweets_year_tract) FILTER (WHERE mask_low_coverage = 0), 0) AS posts_reportable,
+       sum(tweets_year_tract) AS posts_total
+FROM tract_year GROUP BY year"""
+
+# Health releases as stated in health_release_table.sql.
+HEALTH_RELEASES = _query("health_release_table")
+
+TRACT_HEALTH_JOIN = ROLLUP + """,
+releases AS (""" + HEALTH_RELEASES + """)
+SELECT t.year, t.GEOID20_tract, t.tweets_year_tract, t.sent_mean_year_tract, t.mask_low_coverage,
+       h.pop, h.mhlth, h.mammouse, h.release_year
+FROM tract_year t JOIN releases h ON h.release_year = t.year AND h.GEOID20_tract = t.GEOID20_tract"""
+
+PANEL_YEARS_OVERLAP = ROLLUP + """,
+releases AS (""" + HEALTH_RELEASES + """),
+both_years AS (SELECT year FROM tract_year INTERSECT SELECT release_year FROM releases)
+SELECT y.year,
+       (SELECT count(DISTINCT GEOID20_tract) FROM tract_year t WHERE t.year = y.year) AS sentiment_tracts,
+       (SELECT count(DISTINCT GEOID20_tract) FROM releases h WHERE h.release_year = y.year) AS health_tracts,
+       (SELECT count(DISTINCT t.GEOID20_tract) FROM tract_year t
+         JOIN releases h ON h.release_year = t.year AND h.GEOID20_tract = t.GEOID20_tract
+         WHERE t.year = y.year) AS joined_tracts
+FROM both_years y"""
+
 TRACT_YEAR_SENTIMENT = ROLLUP + "\nSELECT * FROM tract_year"
 
 SPATIAL_SQL = {
@@ -325,6 +401,16 @@ SPATIAL_SQL = {
     "coverage_ratio": COVERAGE_RATIO,
     "coverage_profile": COVERAGE_PROFILE,
     "posts_per_capita": POSTS_PER_CAPITA,
+    "top_coverage_blocks": TOP_COVERAGE_BLOCKS,
+    "reportable_coverage_export": REPORTABLE_COVERAGE_EXPORT,
+    "coverage_class_frequency": COVERAGE_CLASS_FREQUENCY,
+    "keyword_block_stats": KEYWORD_BLOCK_STATS,
+    "confidence_threshold_sweep": CONFIDENCE_THRESHOLD_SWEEP,
+    "spatial_join_intersects": SPATIAL_JOIN_INTERSECTS,
+    "tract_year_sentiment_all_masked": TRACT_YEAR_SENTIMENT_ALL_MASKED,
+    "tract_coverage_profile": TRACT_COVERAGE_PROFILE,
+    "tract_health_join": TRACT_HEALTH_JOIN,
+    "panel_years_overlap": PANEL_YEARS_OVERLAP,
     "lorenz_curve": LORENZ_CURVE,
     "inequality_summary": INEQUALITY_SUMMARY,
     "block_year_sentiment": BLOCK_YEAR_SENTIMENT,
