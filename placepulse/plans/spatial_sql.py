@@ -384,6 +384,63 @@ FROM both_years y"""
 
 TRACT_YEAR_SENTIMENT = ROLLUP + "\nSELECT * FROM tract_year"
 
+def _correlations(name: str, source: str, y: str) -> str:
+    """Per year: N, Pearson, population-weighted Pearson and both on average ranks, of x against ``y``."""
+    def nan_null(e):
+        return f"CASE WHEN isnan({e}) THEN NULL ELSE {e} END"
+
+    def weighted(a, b, ma, mb):
+        num = f"sum(w * ({a} - {ma}) * ({b} - {mb}))"
+        den = f"sum(w * ({a} - {ma}) ^ 2) * sum(w * ({b} - {mb}) ^ 2)"
+        return f"CASE WHEN {den} > 0 THEN {num} / sqrt({den}) END"
+
+    return f"""
+{name}_ranked AS (
+    SELECT year, x, {y} AS y, w,
+           rank() OVER (PARTITION BY year ORDER BY x) + (count(*) OVER (PARTITION BY year, x) - 1) / 2.0 AS rx,
+           rank() OVER (PARTITION BY year ORDER BY {y}) + (count(*) OVER (PARTITION BY year, {y}) - 1) / 2.0 AS ry
+    FROM {source}
+),
+{name}_means AS (
+    SELECT year, count(*) AS n, {nan_null("corr(x, y)")} AS r, {nan_null("corr(rx, ry)")} AS s,
+           sum(w * x) / nullif(sum(w), 0) AS mx, sum(w * y) / nullif(sum(w), 0) AS my,
+           sum(w * rx) / nullif(sum(w), 0) AS mrx, sum(w * ry) / nullif(sum(w), 0) AS mry
+    FROM {name}_ranked GROUP BY year
+),
+{name} AS (
+    SELECT m.year, m.n, m.r, m.s, {weighted("k.x", "k.y", "m.mx", "m.my")} AS rw,
+           {weighted("k.rx", "k.ry", "m.mrx", "m.mry")} AS sw
+    FROM {name}_ranked k JOIN {name}_means m ON m.year = k.year
+    GROUP BY m.year, m.n, m.r, m.s, m.mx, m.my, m.mrx, m.mry
+)"""
+
+
+SENTIMENT_HEALTH_CORRELATION = ROLLUP + """,
+releases AS (""" + HEALTH_RELEASES + """),
+corr_rows AS (
+    SELECT t.year, t.sent_mean_year_tract AS x, h.mhlth, h.mammouse, CAST(h.pop AS DOUBLE) AS w
+    FROM tract_year t JOIN releases h ON h.release_year = t.year AND h.GEOID20_tract = t.GEOID20_tract
+    WHERE t.mask_low_coverage = 0 AND h.pop IS NOT NULL AND h.mhlth IS NOT NULL AND t.sent_mean_year_tract IS NOT NULL
+),
+disc_rows AS (SELECT * FROM corr_rows WHERE mammouse IS NOT NULL),""" + _correlations("main", "corr_rows", "mhlth") + "," \
+    + _correlations("disc", "disc_rows", "mammouse") + """
+SELECT m.year, m.n AS N, m.r AS pearson, m.rw AS pearson_w, m.s AS spearman, m.sw AS spearman_w,
+       coalesce(d.n, 0) AS N_disc, d.r AS pearson_disc, d.rw AS pearson_w_disc, d.s AS spearman_disc,
+       d.sw AS spearman_w_disc
+FROM main m LEFT JOIN disc d ON d.year = m.year"""
+
+# One month of placed posts (default October 2020).
+SPATIAL_JOIN_MONTH = "WITH " + PLACED_POSTS.strip() + "\nSELECT * FROM placed WHERE year = 2020 AND month = 10"
+
+COVERAGE_MAP_CLASSES = COVERAGE + """
+SELECT b.GEOID20, c.T_i, c.P_i, CASE WHEN c.mask_low_coverage = 0 THEN c.log2CR END AS log2CR_shown,
+       CASE WHEN c.mask_low_coverage IS NULL OR c.mask_low_coverage = 1 OR c.log2CR IS NULL THEN NULL
+            WHEN c.log2CR <= -2 THEN '<=0.25x' WHEN c.log2CR <= -1 THEN '0.25-0.5x'
+            WHEN c.log2CR <= -0.5 THEN '0.5-0.71x' WHEN c.log2CR <= 0.5 THEN '0.71-1.41x'
+            WHEN c.log2CR <= 1 THEN '1.41-2x' WHEN c.log2CR <= 2 THEN '2-4x' ELSE '>4x' END AS class,
+       c.mask_low_coverage AS masked
+FROM census_blocks b LEFT JOIN coverage c ON c.GEOID20 = b.GEOID20"""
+
 SPATIAL_SQL = {
     "national_block_table": NATIONAL_BLOCK_TABLE,
     "block_summary_by_state": BLOCK_SUMMARY_BY_STATE,
@@ -411,6 +468,9 @@ SPATIAL_SQL = {
     "tract_coverage_profile": TRACT_COVERAGE_PROFILE,
     "tract_health_join": TRACT_HEALTH_JOIN,
     "panel_years_overlap": PANEL_YEARS_OVERLAP,
+    "sentiment_health_correlation": SENTIMENT_HEALTH_CORRELATION,
+    "spatial_join_month": SPATIAL_JOIN_MONTH,
+    "coverage_map_classes": COVERAGE_MAP_CLASSES,
     "lorenz_curve": LORENZ_CURVE,
     "inequality_summary": INEQUALITY_SUMMARY,
     "block_year_sentiment": BLOCK_YEAR_SENTIMENT,
