@@ -143,11 +143,13 @@ def match_points(points: DataFrame, polys: DataFrame, predicate: str = "within",
     on_edge = (((x2 - x1) * (py - y1) - (y2 - y1) * (px - x1) == 0)
                & px.between(F.least(x1, x2), F.greatest(x1, x2)) & py.between(F.least(y1, y2), F.greatest(y1, y2)))
     tested = cand.where(in_box).select(
-        *points.columns, *poly_cols,
+        "level", "cx", "band", *points.columns, *poly_cols,
         F.when(crossing, 1).otherwise(0).alias("_c"), on_edge.alias("_o"))
-    # The polygon's other columns depend on its id, so grouping by them too keeps the groups and lets
-    # the aggregate run hash-based (first() over text would force a sort-based aggregate).
-    per = tested.groupBy(*points.columns, *poly_cols).agg(
+    # A (point, polygon) pair meets in exactly one (level, cx, band) cell: the polygon lives on one
+    # level and the point lies in one cell column and band there.  Grouping by the join keys as well
+    # keeps the groups and reuses the join's partitioning (no second shuffle).  The polygon's other
+    # columns depend on its id, so grouping by them keeps the aggregate hash-based.
+    per = tested.groupBy("level", "cx", "band", *points.columns, *poly_cols).agg(
         (F.sum("_c") % 2 == 1).alias("_inside"), F.max("_o").alias("_on"))
     test = (F.col("_inside") & ~F.col("_on")) if predicate == "within" else (F.col("_inside") | F.col("_on"))
     return per.where(test).select(*points.columns, *poly_cols)
