@@ -29,13 +29,13 @@ def small_batches(spark: SparkSession) -> None:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and read it again.
 
-    This cuts the lineage: a later loss of an executor repeats no work before it.  The shuffle files of steps that
-    nothing refers to any more are freed first; Spark does so when its driver collects garbage, which may be late.
+    This cuts the lineage: a later loss of an executor repeats no work before it.  The shuffle files that it
+    was made from are freed at once; by itself Spark frees them when its driver collects garbage, which may be late.
     """
-    gc.collect()
-    df.sparkSession.sparkContext._jvm.System.gc()
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
+    gc.collect()
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
