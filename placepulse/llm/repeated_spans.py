@@ -14,6 +14,7 @@ suffixes; that keeps every step a grouping by key.
 from __future__ import annotations
 
 import hashlib
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -110,22 +111,23 @@ def remove_repeats(docs: DataFrame, length: int = 200, text_column: str = "text"
         first, number = packed >> 16, packed & 0xFFFF
         return np.arange(number.sum()) + np.repeat(first - np.cumsum(number) + number, number)
 
-    def strings(batches):
+    def strings(batches, column):
         for batch in batches:
             ids = batch["id"].to_numpy()
             for slab in slabs(batch["text"]):
                 slab.index(fold=False)
                 for i in range(len(slab)):
-                    packed = batch["compare"][slab.first + i].values.to_numpy()
+                    packed = batch[column][slab.first + i].values.to_numpy()
                     if len(packed):
                         at = positions(packed)
                         hashes = slab.hashes(slab.offsets[i] + at, slab.offsets[i] + at + length)
                         yield pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(np.full(len(at), ids[slab.first + i])),
                                                pa.array(at)], names=["hash", "id", "at"])
 
-    compared = touched.where(F.size("compare") > 0).select("id", "text", "compare").mapInArrow(strings, "hash long, id long, at long")
-    again = compared.groupBy("hash").count().where("count > 1").select("hash")
-    edges = compared.join(again, "hash", "left_semi").groupBy("id").agg(F.collect_list("at").alias("edges"))
+    listed = lambda column: touched.where(F.size(column) > 0).select("id", "text", column).mapInArrow(
+        partial(strings, column=column), "hash long, id long, at long")
+    again = listed("compare").groupBy("hash").count().where("count > 1").select("hash")
+    edges = listed("open").join(again, "hash", "left_semi").groupBy("id").agg(F.collect_list("at").alias("edges"))
 
     schema = f"{id_column} long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept_bytes binary" * keep_text
 
