@@ -138,10 +138,11 @@ def similar_documents(docs: DataFrame, k: int = 3, percent: int = 90, text_colum
     filled = profiles.where("n > 0")
     classes = stored(filled.groupBy("s1", "s2").agg(F.min("id").alias("root"), F.first("keys").alias("keys")), "ngram-classes")
 
+    # What is joined below grows with the documents, so it is merged at every size and never broadcast.
     # Documents that share a fragment: each meets the smallest of them.
     exploded = classes.select(F.explode("keys").alias("key"), "root")
     met = exploded.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b").select("key", "a")
-    candidates = connected_components(exploded.join(met, "key").where("a < root").select("a", F.col("root").alias("b")).distinct())
+    candidates = connected_components(exploded.join(met.hint("merge"), "key").where("a < root").select("a", F.col("root").alias("b")).distinct())
     candidates = stored(candidates, "ngram-candidates")
 
     # Clusters larger than a block are dealt to blocks, and each pair of blocks is one group.
@@ -168,7 +169,7 @@ def similar_documents(docs: DataFrame, k: int = 3, percent: int = 90, text_colum
         found = found[:, found[0] != found[1]]
         return pa.table([pa.array(found[0]), pa.array(found[1])], names=["a", "b"])
 
-    linked = stored(source.withColumnRenamed("id", "node").join(placed, "node").groupBy("task")
+    linked = stored(source.withColumnRenamed("id", "node").join(placed.hint("merge"), "node").groupBy("task")
                     .applyInArrow(compare, "a long, b long"), "ngram-links")
     found = connected_components(linked) if not linked.isEmpty() else linked.select(F.col("a").alias("node"), F.col("b").alias("component"))
     roots = classes.select("s1", "s2", "root").join(found, classes["root"] == found["node"], "left") \
