@@ -227,13 +227,16 @@ def score_texts(docs: DataFrame, model: WordModel, text_column: str = "text", id
                 known = hashes[at] == words if len(hashes) else np.zeros(len(words), bool)
                 add = lambda values, own=owners[known], n=len(slab): np.bincount(own, values, n)
                 # A row for each text with the sums over its frequent words, then one for each of its rare words.
-                rare, counts = np.unique(np.stack((owners[~known].astype(np.uint64), words[~known])), axis=1, return_counts=True) \
-                    if not known.all() else (np.zeros((2, 0), np.uint64), np.zeros(0, int))
+                own, rare = owners[~known], words[~known]
+                order = np.lexsort((rare, own))
+                own, rare = own[order], rare[order]
+                new = np.flatnonzero(np.append(True, (np.diff(own) != 0) | (rare[1:] != rare[:-1]))[:len(rare)])
+                own, rare, counts = own[new], rare[new], np.diff(np.append(new, len(rare)))
                 whole = len(slab)
-                part = ids.slice(slab.first, whole).take(pa.array(np.append(np.arange(whole), rare[0]).astype(np.int64)))
+                part = ids.slice(slab.first, whole).take(pa.array(np.append(np.arange(whole), own)))
                 fill = lambda values, n=len(counts): pa.array(np.append(values, np.zeros(n)))
                 yield pa.record_batch([
-                    part, pa.array(np.append(mix(np.arange(whole, dtype=np.uint64)), rare[1]).view(np.int64)),
+                    part, pa.array(np.append(mix(np.arange(whole, dtype=np.uint64)), rare).view(np.int64)),
                     pa.array(np.append(np.zeros(whole, int), counts)),
                     pa.array(np.append(np.diff(first) + 1, np.zeros(len(counts), int))),
                     pa.array(np.append(add(None) + (end_base > 0), np.zeros(len(counts))).astype(np.int64)),
