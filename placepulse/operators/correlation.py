@@ -151,7 +151,11 @@ def lowess_by(df: DataFrame, x: str, y: str, by: str = "year", frac: float = 2.0
 
 def sample_per_group(df: DataFrame, n: int, seed: int, by: str = "year") -> DataFrame:
     """Exactly min(n, rows) rows per group, uniformly without replacement and reproducible by seed."""
-    # Rows with equal keys are equal rows (up to hash collisions), so ties cannot change the result.
-    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
-    w = Window.partitionBy(by).orderBy(key)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
+    # Computed numbers may differ in their last digits from run to run, so only exact columns are hashed; the number of
+    # its occurrence tells a repeated row from the others.
+    exact = [f.name for f in df.schema if not isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    copies = Window.partitionBy(*exact).orderBy(*[c for c in df.columns if c not in exact] or exact)
+    key = F.xxhash64(F.lit(seed), *exact, "_copy")
+    w = Window.partitionBy(by).orderBy(key, *exact, "_copy")
+    return (df.withColumn("_copy", F.row_number().over(copies)).withColumn("_rn", F.row_number().over(w))
+            .where(F.col("_rn") <= n).drop("_rn", "_copy"))

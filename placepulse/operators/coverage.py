@@ -104,8 +104,10 @@ def inequality_summary(cov: DataFrame) -> DataFrame:
     base = cov.where(F.col("P_i") > 0)
     ranked = _lorenz_ranked(cov)
     # sum_k (x_k - x_{k-1}) (y_k + y_{k-1}) = sum_k P_k (2 cumT_k - T_k) / (P T); no lag needed.
-    g = ranked.agg((F.lit(1.0) - F.sum(F.col("P_i") * (2 * F.col("cum_T_i") - F.col("T_i")))
-                    / (F.sum("P_i") * F.sum("T_i"))).alias("gini"))
+    # Products of people and posts outgrow 64-bit integers at archive size, hence doubles.
+    people, posts = F.col("P_i").cast("double"), F.col("T_i").cast("double")
+    g = ranked.agg((F.lit(1.0) - F.sum(people * (2 * F.col("cum_T_i").cast("double") - posts))
+                    / (F.sum(people) * F.sum(posts))).alias("gini"))
     counts = base.agg(
         F.count(F.lit(1)).alias("n_blocks"),
         F.count(F.when(F.col("mask_low_coverage") == 0, True)).alias("n_reportable"),

@@ -12,16 +12,19 @@ decimals half away from zero, so results do not depend on batch size.
 from __future__ import annotations
 
 import decimal
+import hashlib
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 _MODELS: dict = {}
 
 
-def _model(factory):
-    key = id(factory)
+def _model(key: str, factory):
+    """The model of this worker; only the last one is kept."""
     if key not in _MODELS:
+        _MODELS.clear()
         _MODELS[key] = factory()
     return _MODELS[key]
 
@@ -45,8 +48,10 @@ def score(df: DataFrame, factory, text_col: str = "text", keep=("message_id", "s
     keep = list(keep)
     schema = T.StructType([df.schema[c] for c in keep] + [T.StructField("score", T.DoubleType())])
 
+    key = hashlib.sha256(cloudpickle.dumps(factory)).hexdigest()
+
     def run(batches):
-        model = _model(factory)
+        model = _model(key, factory)
         for pdf in batches:
             texts = [None if t is None else str(t) for t in pdf[text_col].tolist()]
             out = []

@@ -23,6 +23,7 @@ from __future__ import annotations
 import io
 import struct
 import zipfile
+import zlib
 
 import numpy as np
 import pandas as pd
@@ -103,6 +104,11 @@ def read_dbf(buf: bytes, fields) -> pd.DataFrame:
     return pd.DataFrame(cols)
 
 
+#: What reading a damaged, cut, encrypted or unsupported archive member may raise.
+DAMAGED = (zipfile.BadZipFile, zlib.error, struct.error, OSError, EOFError, ValueError, IndexError, KeyError,
+           NotImplementedError, RuntimeError)
+
+
 def read_archive(content: bytes, fields) -> pd.DataFrame:
     """Block rows of every .shp/.dbf pair in one zip archive."""
     try:
@@ -118,12 +124,12 @@ def read_archive(content: bytes, fields) -> pd.DataFrame:
         try:
             shapes = read_shp(zf.read(members[stem + ".shp"]))
             attrs = read_dbf(zf.read(members[stem + ".dbf"]), fields)
-        except (zipfile.BadZipFile, OSError, ValueError, struct.error) as exc:
+        except DAMAGED as exc:
             raise ArchiveError(f"{stem}: {exc}")
         if len(shapes) != len(attrs):
             raise ArchiveError(f"{stem}: {len(shapes)} shapes but {len(attrs)} attribute rows")
-        attrs["rings"] = [None if s is None else [[{"x": x, "y": y} for x, y in zip(xs, ys)] for xs, ys in s]
-                          for s in shapes]
+        rings = [None if s is None else [[{"x": x, "y": y} for x, y in zip(xs, ys)] for xs, ys in s] for s in shapes]
+        attrs["rings"] = pd.Series(rings, index=attrs.index, dtype=object)  # an archive may have no records
         parts.append(attrs[~attrs["_deleted"]].drop(columns="_deleted"))
     return pd.concat(parts, ignore_index=True)
 

@@ -19,11 +19,9 @@ from pyspark.sql import functions as F
 
 
 def _tsv_field(v) -> str:
-    if v is None:
+    if v is None or v != v:  # pandas turns null numbers into NaN
         return ""
     if isinstance(v, float):
-        if v != v:
-            return "NaN"
         return repr(v)
     return str(v).replace("\t", " ").replace("\n", " ")
 
