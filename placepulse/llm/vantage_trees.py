@@ -18,12 +18,18 @@ from pyspark.sql import functions as F
 LEAF = 48
 SHARD_ROWS = 2048
 BLOCK_ROWS = 8192
+#: Differences of components that are held at once; leaves of many equal vectors can be large.
+DIFFERENCES = 1 << 21
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Euclidean distances between all rows of ``a`` and all rows of ``b``, in double precision."""
-    diff = a[:, None, :] - b[None, :, :]
-    return np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
+    out = np.empty((len(a), len(b)))
+    step = max(1, DIFFERENCES // max(1, b.size))
+    for at in range(0, len(a), step):
+        diff = a[at:at + step, None, :] - b[None, :, :]
+        out[at:at + step] = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
+    return out
 
 
 class VantageTree:
