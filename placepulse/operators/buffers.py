@@ -12,14 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import geometry as G
-from .spatial import near_polygons
+from .spatial import BOUNDS, near_polygons
 
 METRES_PER_DEGREE = 111320.0
-
-
-def _discs(typed: DataFrame) -> DataFrame:
-    return (typed.select(F.col("longitude").alias("px"), F.col("latitude").alias("py"), "spatialerror").distinct()
-            .withColumn("r", F.col("spatialerror") / F.lit(METRES_PER_DEGREE)))
+_DISC = ["px", "py", "spatialerror"]
 
 
 def _back(typed: DataFrame, hits: DataFrame, cols) -> DataFrame:
@@ -30,49 +26,39 @@ def _back(typed: DataFrame, hits: DataFrame, cols) -> DataFrame:
     return typed.join(hits, cond, "left").select("message_id", "source_file", *cols)
 
 
-def candidates(typed: DataFrame, blocks: DataFrame, extra=None) -> DataFrame:
+def candidates(typed: DataFrame, blocks: DataFrame) -> DataFrame:
     """(disc, block, distance) for every block within distance r of the disc centre."""
-    cols = ["GEOID20", "rings"] + [c for c in ("xmin", "ymin", "xmax", "ymax") if c in blocks.columns]
-    polys = blocks.select(*cols, *(extra or []))
-    return near_polygons(_discs(typed), polys, "px", "py", "r", keep=["GEOID20", *(extra or [])])
+    discs = (typed.select(F.col("longitude").alias("px"), F.col("latitude").alias("py"), "spatialerror").distinct()
+             .withColumn("r", F.col("spatialerror") / F.lit(METRES_PER_DEGREE)))
+    bounds = [c for c in BOUNDS if c in blocks.columns]
+    return near_polygons(discs, blocks.select("GEOID20", "rings", *bounds), "px", "py", "r", "GEOID20")
 
 
 def buffer_candidates(typed: DataFrame, blocks: DataFrame) -> DataFrame:
     """Every (post row, block) with point-to-block distance <= r; posts without any keep one NULL row."""
-    hits = candidates(typed, blocks).select("px", "py", "spatialerror", "GEOID20", "distance_deg")
+    hits = candidates(typed, blocks).select(*_DISC, "GEOID20", "distance_deg")
     return _back(typed, hits, ["spatialerror", "GEOID20", "distance_deg"])
 
 
 def best_overlap(typed: DataFrame, blocks: DataFrame) -> DataFrame:
     """Per post row: the candidate block with the largest disc overlap (ties: smallest GEOID20)."""
-    hits = _overlap_hits(typed, blocks)
-    best = hits.groupBy("px", "py", "spatialerror").agg(
+    hits = candidates(typed, blocks).select(*_DISC, "GEOID20", G.disc_overlap("rings", "px", "py", "r").alias("overlap_deg2"))
+    best = hits.groupBy(*_DISC).agg(
         F.min(F.struct((-F.col("overlap_deg2")).alias("k"), "GEOID20", "overlap_deg2")).alias("b"))
-    best = best.select("px", "py", "spatialerror", F.col("b.GEOID20").alias("GEOID20"),
-                       F.col("b.overlap_deg2").alias("overlap_deg2"))
-    return _back(typed, best, ["GEOID20", "overlap_deg2"])
-
-
-def _overlap_hits(typed: DataFrame, blocks: DataFrame) -> DataFrame:
-    cols = ["GEOID20", "rings"] + [c for c in ("xmin", "ymin", "xmax", "ymax") if c in blocks.columns]
-    near = near_polygons(_discs(typed), blocks.select(*cols), "px", "py", "r", keep=["GEOID20"])
-    return near.withColumn("overlap_deg2", G.disc_overlap("rings", "px", "py", "r")).drop("rings")
+    return _back(typed, best.select(*_DISC, "b.GEOID20", "b.overlap_deg2"), ["GEOID20", "overlap_deg2"])
 
 
 def nearest_centroid(typed: DataFrame, blocks: DataFrame) -> DataFrame:
     """Per post row: the candidate block whose area centroid is nearest (ties: smallest GEOID20)."""
-    cols = ["GEOID20", "rings"] + [c for c in ("xmin", "ymin", "xmax", "ymax") if c in blocks.columns]
-    polys = blocks.select(*cols, G.centroid("rings").alias("c"))
-    near = near_polygons(_discs(typed), polys, "px", "py", "r", keep=["GEOID20", "c"])
+    near = candidates(typed, blocks).select(*_DISC, "GEOID20", G.centroid("rings").alias("c"))
     d = F.hypot(F.col("px") - F.col("c.x"), F.col("py") - F.col("c.y"))
-    best = near.groupBy("px", "py", "spatialerror").agg(F.min(F.struct(d.alias("d"), "GEOID20")).alias("b"))
-    best = best.select("px", "py", "spatialerror", F.col("b.GEOID20").alias("GEOID20"),
-                       F.col("b.d").alias("centroid_distance_deg"))
-    return _back(typed, best, ["GEOID20", "centroid_distance_deg"])
+    best = near.groupBy(*_DISC).agg(F.min(F.struct(d.alias("centroid_distance_deg"), "GEOID20")).alias("b"))
+    return _back(typed, best.select(*_DISC, "b.GEOID20", "b.centroid_distance_deg"),
+                 ["GEOID20", "centroid_distance_deg"])
 
 
 def any_match(typed: DataFrame, outlines: DataFrame) -> DataFrame:
     """Per post row: whether some (simplified) outline lies within distance r."""
-    hit = candidates(typed, outlines).select("px", "py", "spatialerror").distinct().withColumn("hit", F.lit(True))
+    hit = candidates(typed, outlines).select(*_DISC).distinct().withColumn("hit", F.lit(True))
     return _back(typed, hit, ["hit"]).select("message_id", "source_file",
                                              F.coalesce("hit", F.lit(False)).alias("matched"))

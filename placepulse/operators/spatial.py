@@ -2,13 +2,13 @@
 
 Spark has no spatial index, so polygons are keyed by the grid cells their
 bounding box covers and points by the cell they fall in; the spatial join
-becomes an equi-join on (level, cell) followed by a bounding-box test and an
-exact ring test over the few edges of the point's horizontal band.  Polygon sizes vary by orders of magnitude (city blocks
-against rural blocks), so each polygon is keyed on its own level of a
-multi-level grid: level k has cells of ``BASE_CELL * 2**k`` degrees and a
-polygon uses the finest level whose cell is at least as wide as the polygon,
-so it covers at most 2 x 2 cells there.  A point is keyed once per level that
-holds polygons; the number of levels is bounded by ``MAX_LEVEL + 1``.
+becomes an equi-join on the cell followed by an exact test.  Polygon sizes
+vary by orders of magnitude (city blocks against rural blocks), so each
+polygon is keyed on its own level of a multi-level grid: level k has cells of
+``BASE_CELL * 2**k`` degrees and a polygon uses the finest level whose cell is
+at least as wide as the polygon, so it covers at most 2 x 2 cells there.  A
+point is keyed once per level that holds polygons; the number of levels is
+bounded by ``MAX_LEVEL + 1``.
 
 Posts repeat coordinates massively (place centroids, automated accounts), so
 matching runs on distinct coordinates and the posts are joined back on the
@@ -18,162 +18,139 @@ equi-join that adaptive execution splits when it is skewed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import geometry as G
 
 BASE_CELL = 2.0 ** -12  # about 27 m of latitude
-MAX_LEVEL = 16          # 16 degrees; larger polygons cover more cells at this level
+MAX_LEVEL = 16          # 16 degrees; larger shapes cover more cells at this level
+BANDS_PER_CELL = 8
+BOUNDS = ["xmin", "ymin", "xmax", "ymax"]
 
 
 def _cell(v, size):
     return F.floor(v / size).cast("long")
 
 
-def polygon_level(xmin="xmin", ymin="ymin", xmax="xmax", ymax="ymax"):
-    """Finest grid level whose cell is at least as wide and tall as the polygon's bounding box."""
-    extent = F.greatest(F.col(xmax) - F.col(xmin), F.col(ymax) - F.col(ymin), F.lit(BASE_CELL))
-    lvl = F.ceil(F.log2(extent / F.lit(BASE_CELL))).cast("int")
-    return F.least(F.greatest(lvl, F.lit(0)), F.lit(MAX_LEVEL))
-
-
-def index_polygons(polys: DataFrame, rings: str = "rings") -> DataFrame:
-    """Add bounds, grid level and one row per covered cell (columns level, cx, cy)."""
-    cols = polys.columns
-    has_bounds = all(c in cols for c in ("xmin", "ymin", "xmax", "ymax"))
-    df = polys if has_bounds else polys.select("*", *G.bounds(rings))
-    df = df.withColumn("level", polygon_level())
-    size = F.pow(F.lit(2.0), F.col("level")) * F.lit(BASE_CELL)
-    df = (df.withColumn("cx", F.explode(F.sequence(_cell(F.col("xmin"), size), _cell(F.col("xmax"), size))))
-            .withColumn("cy", F.explode(F.sequence(_cell(F.col("ymin"), size), _cell(F.col("ymax"), size)))))
-    return df
-
-
-def polygon_levels(index: DataFrame) -> list[int]:
-    """Grid levels in use; at most MAX_LEVEL + 1 small integers."""
-    return sorted(r[0] for r in index.select("level").distinct().collect())
+def _cell_size() -> Column:
+    return F.pow(F.lit(2.0), F.col("level")) * F.lit(BASE_CELL)
 
 
-def point_cells(points: DataFrame, levels: list[int], x: str, y: str) -> DataFrame:
-    """One row per point and polygon level, keyed by the cell holding the point."""
-    if not levels:
-        levels = [0]
-    lv = F.explode(F.array(*[F.lit(int(k)) for k in levels])).alias("level")
-    df = points.select("*", lv)
-    size = F.pow(F.lit(2.0), F.col("level")) * F.lit(BASE_CELL)
-    return df.withColumn("cx", _cell(F.col(x), size)).withColumn("cy", _cell(F.col(y), size))
+def grid_level(extent: Column) -> Column:
+    """Finest grid level whose cell is at least as wide as ``extent`` degrees."""
+    lvl = F.ceil(F.log2(F.greatest(extent, F.lit(BASE_CELL)) / F.lit(BASE_CELL))).cast("int")
+    return F.least(F.greatest(lvl, F.lit(0)), F.lit(MAX_LEVEL))
 
 
-def disc_cells(points: DataFrame, levels: list[int], x: str, y: str, r: str) -> DataFrame:
-    """One row per point, polygon level and cell touched by the bounding box of its disc."""
-    if not levels:
-        levels = [0]
-    lv = F.explode(F.array(*[F.lit(int(k)) for k in levels])).alias("level")
-    df = points.select("*", lv)
-    size = F.pow(F.lit(2.0), F.col("level")) * F.lit(BASE_CELL)
-    df = df.withColumn("cx", F.explode(F.sequence(_cell(F.col(x) - F.col(r), size), _cell(F.col(x) + F.col(r), size))))
-    df = df.withColumn("cy", F.explode(F.sequence(_cell(F.col(y) - F.col(r), size), _cell(F.col(y) + F.col(r), size))))
-    return df
+def polygon_level() -> Column:
+    return grid_level(F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin")))
 
 
-BANDS_PER_CELL = 8
+def with_bounds(polys: DataFrame, rings: str = "rings") -> DataFrame:
+    return polys if set(BOUNDS) <= set(polys.columns) else polys.select("*", *G.bounds(rings))
 
 
-def polygon_level_set(polys: DataFrame, rings: str = "rings") -> list[int]:
-    """Grid levels used by the polygons; at most MAX_LEVEL + 1 small integers."""
-    has_bounds = all(c in polys.columns for c in ("xmin", "ymin", "xmax", "ymax"))
-    df = polys if has_bounds else polys.select(*G.bounds(rings))
-    return sorted(r[0] for r in df.select(polygon_level().alias("level")).distinct().collect())
+def levels_in_use(df: DataFrame) -> list[int]:
+    """Distinct values of ``level``; at most MAX_LEVEL + 1 small integers."""
+    return sorted(r[0] for r in df.select("level").distinct().collect() if r[0] is not None)
 
 
-def index_polygon_edges(polys: DataFrame, rings: str = "rings", keep=()) -> DataFrame:
+def index_polygon_edges(polys: DataFrame, key: str, rings: str = "rings") -> DataFrame:
     """One row per (polygon edge, grid cell column, horizontal band) for point-in-polygon tests.
 
     A band is a strip of 1/BANDS_PER_CELL of a cell's height.  A ray cast to
-    +x from a point meets only edges whose y-range holds the point, and all
-    of those overlap the point's band, so a point joined on (level, cx, band)
-    meets every edge it needs and few others.  Built with explodes only (no
-    shuffle); it is a one-off preparation of the block table and can be stored.
+    +x from a point meets only edges whose y-range holds the point and that
+    end to the right of it.  So an edge is listed in the bands it touches, from
+    the polygon's first cell column to the edge's last one, and a point joined
+    on (level, cx, band) meets every edge it needs and few others.  ``key``
+    identifies the polygon; no other column of it is repeated per edge.  Built
+    with explodes only (no shuffle); it is a one-off preparation of the block
+    table and can be stored.
     """
-    keep = list(keep)
-    has_bounds = all(c in polys.columns for c in ("xmin", "ymin", "xmax", "ymax"))
-    df = polys if has_bounds else polys.select("*", *G.bounds(rings))
-    size = F.pow(F.lit(2.0), F.col("level")) * F.lit(BASE_CELL)
+    size = _cell_size()
     band_h = size / F.lit(float(BANDS_PER_CELL))
-    attrs = keep + [c for c in ("xmin", "ymin", "xmax", "ymax") if c not in keep]
-    e = (df.withColumn("level", polygon_level())
-         .select(*attrs, "level", F.explode(F.expr(G.edges_sql(rings))).alias("e")))
-    e = e.select(*attrs, "level", "e.x1", "e.y1", "e.x2", "e.y2")
+    e = (with_bounds(polys, rings).withColumn("level", polygon_level())
+         .select(key, "xmin", "level", F.explode(F.expr(G.edges_sql(rings))).alias("e"))
+         .select(key, "xmin", "level", "e.x1", "e.y1", "e.x2", "e.y2"))
     e = e.withColumn("band", F.explode(F.sequence(
         F.floor(F.least("y1", "y2") / band_h).cast("long"),
         F.floor(F.greatest("y1", "y2") / band_h).cast("long"))))
-    return e.withColumn("cx", F.explode(F.sequence(_cell(F.col("xmin"), size), _cell(F.col("xmax"), size))))
+    e = e.withColumn("cx", F.explode(F.sequence(_cell(F.col("xmin"), size), _cell(F.greatest("x1", "x2"), size))))
+    return e.drop("xmin")
 
 
-def match_points(points: DataFrame, polys: DataFrame, predicate: str = "within",
-                 x: str = "px", y: str = "py", rings: str = "rings", keep=None,
-                 index: DataFrame | None = None) -> DataFrame:
-    """Pairs of (point row, polygon row) where the point is within / intersects the polygon.
+def match_points(points: DataFrame, index: DataFrame, key: str, predicate: str = "within",
+                 x: str = "px", y: str = "py") -> DataFrame:
+    """Pairs (point row, polygon key) where the point is within / intersects the polygon.
 
-    ``points`` must already be distinct on (x, y) for the skew argument above
-    to hold.  ``keep`` lists polygon columns to return; the first one must
-    identify the polygon.  Each (point, edge) candidate is tested with plain
-    arithmetic (whole-stage code generation) and the crossings are counted
-    per (point, polygon) with partial aggregation before the shuffle.
-    ``index`` is a stored result of :func:`index_polygon_edges` for ``polys``.
+    ``points`` must be distinct on (x, y) for the skew argument above to hold;
+    ``index`` is a result of :func:`index_polygon_edges`.  The join keeps only
+    edges that the point's ray crosses or that it lies on (plain arithmetic in
+    generated code), which leaves a row or two per match to count.  They are
+    counted by point and polygon, not by the join's own keys, so adaptive
+    execution may split the join where a cell is crowded.
     """
-    poly_cols = [c for c in polys.columns if c != rings] if keep is None else list(keep)
-    if index is None:
-        levels = polygon_level_set(polys, rings) or [0]
-        index = index_polygon_edges(polys, rings, poly_cols)
-    else:
-        levels = sorted(r[0] for r in index.select("level").distinct().collect()) or [0]
-    lv = F.explode(F.array(*[F.lit(int(k)) for k in levels])).alias("level")
-    size = F.pow(F.lit(2.0), F.col("level")) * F.lit(BASE_CELL)
-    pts = points.select("*", lv)
+    levels = levels_in_use(index) or [0]
+    size = _cell_size()
+    pts = points.select("*", F.explode(F.array(*[F.lit(k) for k in levels])).alias("level"))
     pts = (pts.withColumn("cx", _cell(F.col(x), size))
               .withColumn("band", F.floor(F.col(y) / (size / F.lit(float(BANDS_PER_CELL)))).cast("long")))
-    cand = pts.join(index, ["level", "cx", "band"], "inner")
     px, py = F.col(x), F.col(y)
     x1, y1, x2, y2 = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
-    in_box = (px >= F.col("xmin")) & (px <= F.col("xmax")) & (py >= F.col("ymin")) & (py <= F.col("ymax"))
     straddle = (y1 > py) != (y2 > py)
-    crossing = straddle & (px < (x2 - x1) * (py - y1) / F.when(straddle, y2 - y1) + x1)
+    crossing = F.coalesce(straddle & (px < (x2 - x1) * (py - y1) / F.when(straddle, y2 - y1) + x1), F.lit(False))
     on_edge = (((x2 - x1) * (py - y1) - (y2 - y1) * (px - x1) == 0)
                & px.between(F.least(x1, x2), F.greatest(x1, x2)) & py.between(F.least(y1, y2), F.greatest(y1, y2)))
-    tested = cand.where(in_box).select(
-        "level", "cx", "band", *points.columns, *poly_cols,
-        F.when(crossing, 1).otherwise(0).alias("_c"), on_edge.alias("_o"))
-    # A (point, polygon) pair meets in exactly one (level, cx, band) cell: the polygon lives on one
-    # level and the point lies in one cell column and band there.  Grouping by the join keys as well
-    # keeps the groups and reuses the join's partitioning (no second shuffle).  The polygon's other
-    # columns depend on its id, so grouping by them keeps the aggregate hash-based.
-    per = tested.groupBy("level", "cx", "band", *points.columns, *poly_cols).agg(
-        (F.sum("_c") % 2 == 1).alias("_inside"), F.max("_o").alias("_on"))
+    met = pts.join(index, ["level", "cx", "band"]).where(crossing | on_edge).select(
+        *points.columns, key, crossing.cast("int").alias("_c"), on_edge.alias("_o"))
+    per = met.groupBy(*points.columns, key).agg((F.sum("_c") % 2 == 1).alias("_inside"), F.max("_o").alias("_on"))
     test = (F.col("_inside") & ~F.col("_on")) if predicate == "within" else (F.col("_inside") | F.col("_on"))
-    return per.where(test).select(*points.columns, *poly_cols)
-
-
-def near_polygons(points: DataFrame, polys: DataFrame, x: str, y: str, r: str,
-                  rings: str = "rings", id_col: str = "GEOID20", keep=None) -> DataFrame:
-    """Pairs (point, polygon) with point-to-polygon distance <= r, with the distance.
-
-    The disc's bounding box is keyed on every polygon level.  A pair met in
-    several cells is kept only in the cell holding the lower-left corner of
-    the overlap of the two bounding boxes, so no de-duplication shuffle runs.
+    return per.where(test).select(*points.columns, key)
+
+
+def _covered_cells(df: DataFrame, x0: Column, y0: Column, x1: Column, y1: Column) -> DataFrame:
+    """One row per cell of the row's ``level`` that the box touches; boxes are cut at the edges of the map."""
+    size = _cell_size()
+    lon = lambda v: F.greatest(F.lit(-360.0), F.least(F.lit(360.0), v))
+    lat = lambda v: F.greatest(F.lit(-90.0), F.least(F.lit(90.0), v))
+    return (df.withColumn("cx", F.explode(F.sequence(_cell(lon(x0), size), _cell(lon(x1), size))))
+              .withColumn("cy", F.explode(F.sequence(_cell(lat(y0), size), _cell(lat(y1), size)))))
+
+
+def near_polygons(points: DataFrame, polys: DataFrame, x: str, y: str, r: str, key: str,
+                  rings: str = "rings") -> DataFrame:
+    """Pairs (point, polygon) with point-to-polygon distance <= r: ``distance_deg`` and all columns of both.
+
+    A disc and a polygon meet on the coarser of their two grid levels, where
+    each covers at most 2 x 2 cells.  So a disc is listed on its own level and
+    on the coarser ones that hold polygons, a polygon likewise on the levels
+    that hold discs: the rows per disc are bounded whatever its radius.  A pair
+    that shares several cells is kept only in the one holding the lower-left
+    corner of the overlap of the two boxes, so no de-duplication shuffle runs.
+    Only keys and bounds take part in this; the rings are fetched for the pairs
+    whose boxes overlap.
     """
-    index = index_polygons(polys, rings)
-    levels = polygon_levels(index)
-    pts = disc_cells(points.where(F.col(r) >= 0), levels, x, y, r)
-    keep = [id_col] if keep is None else list(keep)
-    idx = index.select("level", "cx", "cy", "xmin", "ymin", "xmax", "ymax", rings, *[c for c in keep if c not in (rings,)])
-    cand = pts.join(idx, ["level", "cx", "cy"], "inner")
-    box = ((F.col(x) + F.col(r) >= F.col("xmin")) & (F.col(x) - F.col(r) <= F.col("xmax"))
-           & (F.col(y) + F.col(r) >= F.col("ymin")) & (F.col(y) - F.col(r) <= F.col("ymax")))
-    size = F.pow(F.lit(2.0), F.col("level")) * F.lit(BASE_CELL)
-    home = ((F.col("cx") == _cell(F.greatest(F.col(x) - F.col(r), F.col("xmin")), size))
-            & (F.col("cy") == _cell(F.greatest(F.col(y) - F.col(r), F.col("ymin")), size)))
-    cand = cand.where(box & home).drop("level", "cx", "cy")
-    out = cand.withColumn("distance_deg", G.distance(rings, x, y)).where(F.col("distance_deg") <= F.col(r))
-    return out.drop("xmin", "ymin", "xmax", "ymax")
+    px, py, pr = F.col(x), F.col(y), F.col(r)
+    discs = points.where(pr >= 0).withColumn("_own", grid_level(pr * 2))
+    boxes = with_bounds(polys, rings).select(key, *BOUNDS).withColumn("_own_p", polygon_level())
+    disc_levels = levels_in_use(discs.select(F.col("_own").alias("level")))
+    poly_levels = levels_in_use(boxes.select(F.col("_own_p").alias("level")))
+
+    def on_levels(df, own, others):
+        coarser = F.filter(F.array(*[F.lit(k) for k in others]), lambda k: k > F.col(own))
+        return df.withColumn("level", F.explode(F.concat(F.array(own), coarser) if others else F.array(own)))
+
+    left = _covered_cells(on_levels(discs, "_own", poly_levels), px - pr, py - pr, px + pr, py + pr)
+    right = _covered_cells(on_levels(boxes, "_own_p", disc_levels), *(F.col(b) for b in BOUNDS))
+    size = _cell_size()
+    overlap = ((px + pr >= F.col("xmin")) & (px - pr <= F.col("xmax"))
+               & (py + pr >= F.col("ymin")) & (py - pr <= F.col("ymax")))
+    home = ((F.col("cx") == _cell(F.greatest(px - pr, F.col("xmin")), size))
+            & (F.col("cy") == _cell(F.greatest(py - pr, F.col("ymin")), size)))
+    pairs = (left.join(right, ["level", "cx", "cy"])
+             .where((F.col("level") == F.greatest("_own", "_own_p")) & overlap & home)
+             .select(*points.columns, key))
+    shapes = polys.drop(*BOUNDS)
+    return (pairs.join(shapes, key).withColumn("distance_deg", G.distance(rings, x, y))
+            .where(F.col("distance_deg") <= pr))

@@ -16,7 +16,7 @@ def population(st: Study) -> DataFrame:
 
 
 def coverage(st: Study, min_posts: int = C.MIN_POSTS) -> DataFrame:
-    return C.coverage_ratio(C.posts_with_population(st.placed, population(st)), min_posts)
+    return C.coverage_ratio(C.posts_with_population(st.placements, population(st)), min_posts)
 
 
 def population_by_block(spark: SparkSession, root: str) -> DataFrame:
@@ -27,7 +27,7 @@ def population_by_block(spark: SparkSession, root: str) -> DataFrame:
 def block_posts_population(spark: SparkSession, root: str) -> DataFrame:
     """Placed posts per block over all years with the block's population, written as Parquet."""
     st = Study(spark, root)
-    return write_parquet(C.posts_with_population(st.placed, population(st)), st.out("posts_population"))
+    return write_parquet(C.posts_with_population(st.placements, population(st)), st.out("posts_population"))
 
 
 def coverage_ratio(spark: SparkSession, root: str, min_posts: int = C.MIN_POSTS) -> DataFrame:

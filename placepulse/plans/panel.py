@@ -15,7 +15,7 @@ from .study import Study
 
 
 def block_years(st: Study, min_posts: int = U.MIN_POSTS) -> DataFrame:
-    return U.block_year(U.day_block(st.placed), min_posts)
+    return U.block_year(U.day_block(st.placements), min_posts)
 
 
 def tract_years(st: Study) -> DataFrame:

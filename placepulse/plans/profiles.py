@@ -66,7 +66,7 @@ def late_post_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bot_account_profile(spark: SparkSession, root: str) -> DataFrame:
-    return accounts(Study(spark, root).placed)
+    return accounts(Study(spark, root).placements)
 
 
 def boundary_archive_report(spark: SparkSession, root: str) -> DataFrame:

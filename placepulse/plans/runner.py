@@ -31,7 +31,7 @@ from ..operators import rollup as U
 from ..operators.placement import PLACED_COLUMNS, place_with_confidence
 from ..session import run_dir
 from .panel import correlation_table
-from .statistics import keyword_stats, stats_by_grain
+from .statistics import keyword_stats, stats_by_grain, with_keyword
 from .study import Study
 
 
@@ -118,7 +118,7 @@ class _Run:
         if stage == "block_day_stats":
             return stats_by_grain(self.read("placed"), "day")
         if stage == "keyword_day_stats":
-            return keyword_stats(self.read("placed"), cfg.keyword_pattern)
+            return keyword_stats(with_keyword(self.read("placed"), cfg.keyword_pattern), cfg.keyword_pattern)
         if stage == "coverage":
             pop = C.clean_population(st.table("block_population"))
             return C.coverage_ratio(C.posts_with_population(self.read("placed"), pop), cfg.min_posts)

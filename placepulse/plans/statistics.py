@@ -12,6 +12,7 @@ from ..operators.stats import STAT_COLUMNS, describe_by
 from ..sources.sinks import write_parquet
 from .study import Study
 
+STAT_INPUTS = ["message_id", "user_id", "sentiment", "date", "GEOID20"]
 DEFAULT_THRESHOLDS = (0.05, 0.15, 0.3, 0.5, 0.8, 1.0)
 
 
@@ -28,49 +29,58 @@ def grain_keys(df: DataFrame, grain: str) -> tuple[DataFrame, list[str]]:
 
 
 def stats_by_grain(placed: DataFrame, grain: str) -> DataFrame:
-    """Descriptive statistics per (grain, block) from post rows."""
-    base, keys = grain_keys(placed.select("message_id", "user_id", "sentiment", "date", "GEOID20"), grain)
+    """Descriptive statistics per (grain, block) from post rows, which should be stored: they are read twice."""
+    base, keys = grain_keys(placed.select(*STAT_INPUTS), grain)
     return describe_by(base, keys)
 
 
-def write_stats(stats: DataFrame, root: str, grain: str, topic: bool = False) -> DataFrame:
+def stored_placements(st: Study) -> DataFrame:
+    """The columns of placed posts that statistics need, stored so that placement runs once."""
+    return st.stored(st.placements.select(*STAT_INPUTS), "stat-rows")
+
+
+def write_stats(stats: DataFrame, root: str, grain: str) -> DataFrame:
     """Write statistics as one dataset per year, named by grain (``<root>/<grain>/year=YYYY``)."""
     year = F.substring("day", 1, 4).cast("int") if grain == "day" else F.col("year")
     df = stats.withColumn("stat_year", year)
-    name = f"{grain}_topic" if topic else grain
-    written = write_parquet(df, os.path.join(root, name), partition_by=["stat_year"])
+    written = write_parquet(df, os.path.join(root, grain), partition_by=["stat_year"])
     return written.drop("stat_year")
 
 
 def block_day_stats(spark: SparkSession, root: str) -> DataFrame:
     """Sentiment statistics per day and block, written per year."""
     st = Study(spark, root)
-    return write_stats(stats_by_grain(st.placed, "day"), st.out("stats"), "day")
+    return write_stats(stats_by_grain(stored_placements(st), "day"), st.out("stats"), "day")
 
 
 def block_month_stats(spark: SparkSession, root: str) -> DataFrame:
     """Sentiment statistics per year, month and block, from post rows."""
     st = Study(spark, root)
-    return stats_by_grain(st.placed, "month").select("year", "month", "GEOID20", *STAT_COLUMNS)
+    return stats_by_grain(stored_placements(st), "month").select("year", "month", "GEOID20", *STAT_COLUMNS)
 
 
 def block_year_stats(spark: SparkSession, root: str) -> DataFrame:
     """Sentiment statistics per year and block, from post rows."""
     st = Study(spark, root)
-    return stats_by_grain(st.placed, "year").select("year", "GEOID20", *STAT_COLUMNS)
+    return stats_by_grain(stored_placements(st), "year").select("year", "GEOID20", *STAT_COLUMNS)
+
+
+def with_keyword(posts: DataFrame, pattern: str | None) -> DataFrame:
+    """Posts whose text matches ``pattern`` (case-sensitive); all of them without a pattern."""
+    return posts if pattern is None else posts.where(F.col("text").rlike(pattern))
 
 
 def keyword_stats(placed: DataFrame, pattern: str | None) -> DataFrame:
-    """Day-block statistics of posts whose text matches ``pattern`` (case-sensitive); topic = pattern."""
-    rows = placed if pattern is None else placed.where(F.col("text").rlike(pattern))
-    stats = stats_by_grain(rows, "day")
+    """Day-block statistics of placed posts that :func:`with_keyword` has chosen; topic = pattern."""
+    stats = stats_by_grain(placed, "day")
     return stats.select(F.lit(pattern).cast("string").alias("topic"), *stats.columns)
 
 
 def keyword_block_stats(spark: SparkSession, root: str, pattern: str | None = "#flu|#heatwave") -> DataFrame:
     """Day-block statistics restricted to a keyword pattern, kept apart from the unfiltered ones."""
     st = Study(spark, root)
-    return keyword_stats(st.placed, pattern)
+    placed = st.place(with_keyword(st.typed, pattern).drop("text"))
+    return keyword_stats(st.stored(placed.select(*STAT_INPUTS), "stat-rows"), pattern)
 
 
 def confidence_weighted(placed: DataFrame) -> DataFrame:
@@ -86,7 +96,7 @@ def confidence_weighted(placed: DataFrame) -> DataFrame:
 
 
 def confidence_weighted_block_sentiment(spark: SparkSession, root: str) -> DataFrame:
-    return confidence_weighted(Study(spark, root).placed)
+    return confidence_weighted(Study(spark, root).placements)
 
 
 def threshold_sweep(placed: DataFrame, thresholds=DEFAULT_THRESHOLDS) -> DataFrame:
@@ -123,7 +133,7 @@ def threshold_sweep(placed: DataFrame, thresholds=DEFAULT_THRESHOLDS) -> DataFra
 
 
 def confidence_threshold_sweep(spark: SparkSession, root: str, thresholds=DEFAULT_THRESHOLDS) -> DataFrame:
-    return threshold_sweep(Study(spark, root).placed, thresholds)
+    return threshold_sweep(Study(spark, root).placements, thresholds)
 
 
 def class_counts(placed: DataFrame) -> DataFrame:
@@ -136,7 +146,7 @@ def class_counts(placed: DataFrame) -> DataFrame:
 
 
 def confidence_class_counts(spark: SparkSession, root: str) -> DataFrame:
-    return class_counts(Study(spark, root).placed)
+    return class_counts(Study(spark, root).placements)
 
 
 def top_states(placed: DataFrame, k: int = 10) -> DataFrame:
@@ -150,7 +160,7 @@ def top_states(placed: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_states_by_posts(spark: SparkSession, root: str) -> DataFrame:
-    return top_states(Study(spark, root).placed)
+    return top_states(Study(spark, root).placements)
 
 
 def by_year(placed: DataFrame) -> DataFrame:
@@ -163,4 +173,4 @@ def by_year(placed: DataFrame) -> DataFrame:
 
 
 def posts_by_year(spark: SparkSession, root: str) -> DataFrame:
-    return by_year(Study(spark, root).placed)
+    return by_year(Study(spark, root).placements)

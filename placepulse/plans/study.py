@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import blocks as B
 from ..operators import merge as M
-from ..operators.placement import BLOCK_ATTRS, place_with_confidence
-from ..operators.spatial import index_polygon_edges
+from ..operators.placement import block_edge_index, place_with_confidence
 from ..session import apply_defaults, run_dir, shared_dir
 from ..sources.sinks import write_parquet
 from ..sources.tables import read_table
@@ -27,6 +26,9 @@ from ..sources.tables import read_table
 NATIONAL_COLUMNS = ["GEOID20", "STATEFP20", "COUNTYFP20", "TRACTCE20", "BLOCKCE20", "block_area_m2",
                     "block_diameter_m", "xmin", "ymin", "xmax", "ymax", "rings"]
 
+#: Changes with the columns of the prepared block tables, so that older ones in a shared folder are not read.
+PREPARED_LAYOUT = "edges by numeric block key"
+
 
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -90,7 +92,7 @@ class Study:
     def _prepared_dir(self) -> str:
         """Folder of the prepared block tables for this block input (keyed by path, sizes and times)."""
         src = os.path.join(self.root, "census_blocks.parquet")
-        key = hashlib.sha1((src + "|" + _fingerprint(self.spark, src)).encode()).hexdigest()[:16]
+        key = hashlib.sha1("|".join((PREPARED_LAYOUT, src, _fingerprint(self.spark, src))).encode()).hexdigest()[:16]
         return os.path.join(shared_dir(self.spark), "prepared_blocks", key)
 
     def _prepare_blocks(self) -> str:
@@ -105,8 +107,7 @@ class Study:
             return path
         tmp = f"{path}.tmp-{uuid.uuid4().hex[:8]}"
         nat = write_parquet(B.national_blocks(self.blocks), os.path.join(tmp, "national"))
-        polys = nat.select(*BLOCK_ATTRS, "xmin", "ymin", "xmax", "ymax", "rings")
-        write_parquet(index_polygon_edges(polys, "rings", BLOCK_ATTRS), os.path.join(tmp, "edges"))
+        write_parquet(block_edge_index(nat), os.path.join(tmp, "edges"))
         staged, _ = _hadoop_fs(self.spark, tmp)
         if not fs.rename(staged, final) and not fs.exists(final):
             raise OSError(f"could not move prepared block tables into {path}")
@@ -123,6 +124,20 @@ class Study:
         """Edge index of the national blocks keyed by (level, cx, band)."""
         return self.spark.read.parquet(os.path.join(self._prepare_blocks(), "edges"))
 
+    def stored(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` written to a fresh folder: for tables that several branches of a job start from."""
+        return write_parquet(df, self.out(name))
+
+    def place(self, typed: DataFrame, how: str = "inner") -> DataFrame:
+        """Graded placement of typed posts; they are stored first, as placement reads them twice."""
+        return place_with_confidence(self.stored(typed, "typed"), self.national, how, self.block_edges)
+
     @cached_property
     def placed(self) -> DataFrame:
-        return place_with_confidence(self.typed, self.national, edges=self.block_edges)
+        """Placed posts with their text."""
+        return self.place(self.typed)
+
+    @cached_property
+    def placements(self) -> DataFrame:
+        """Placed posts without their text, which most statistics don't need and which makes up most of a row."""
+        return self.place(self.typed.drop("text"))
