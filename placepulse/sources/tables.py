@@ -11,8 +11,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .tsv import read_delimited
+
 # Raw column lists of each input table, in their stored order.
 POST_COLUMNS = ["message_id", "user_id", "date", "text", "latitude", "longitude", "GPS", "spatialerror", "source_file"]
 SCORE_COLUMNS = ["message_id", "score", "source_file"]
@@ -74,42 +77,28 @@ def read_post_files(spark: SparkSession, path: str) -> DataFrame:
     Gzip is not splittable, so parallelism is one task per hourly file, which
     is the archive's natural unit.
     """
-    import pyspark.sql.functions as F
-
-    df = (spark.read.schema(POST_TEXT_SCHEMA)
-          .option("sep", "\t").option("header", True).option("mode", "PERMISSIVE")
-          .csv(path))
-    stem = F.regexp_extract(F.col("_metadata.file_name"), r"^(.*?)\.csv(\.gz)?$", 1)
-    return df.withColumn("source_file", stem)
+    df = read_delimited(spark, path, POST_TEXT_SCHEMA, "\t", "*.csv*")
+    return df.withColumn("source_file", F.regexp_extract("file_name", r"^(.*?)\.csv(\.gz)?$", 1)).drop("file_name")
 
 
 def read_score_files(spark: SparkSession, path: str) -> DataFrame:
     """Read gzip TSV score files ``score_STEM.csv.gz`` as (message_id, score, source_file)."""
-    import pyspark.sql.functions as F
-
-    df = (spark.read.schema(SCORE_TEXT_SCHEMA)
-          .option("sep", "\t").option("header", True).option("mode", "PERMISSIVE")
-          .option("pathGlobFilter", "score_*.csv*").option("recursiveFileLookup", "true")
-          .csv(path))
-    stem = F.regexp_extract(F.col("_metadata.file_name"), r"^score_(.*?)\.csv(\.gz)?$", 1)
-    return df.withColumn("source_file", stem)
+    df = read_delimited(spark, path, SCORE_TEXT_SCHEMA, "\t", "score_*.csv*")
+    return df.withColumn("source_file", F.regexp_extract("file_name", r"^score_(.*?)\.csv(\.gz)?$", 1)).drop("file_name")
 
 
 def read_health_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read tract health CSV releases with the tract id kept as text and the file name as a column."""
-    import pyspark.sql.functions as F
-
-    df = spark.read.schema(HEALTH_CSV_SCHEMA).option("header", True).csv(path)
-    return df.select(F.col("_metadata.file_name").alias("source_file"), *HEALTH_CSV_SCHEMA.fieldNames())
+    df = read_delimited(spark, path, HEALTH_CSV_SCHEMA, pattern="*.csv*")
+    return df.select(F.col("file_name").alias("source_file"), *HEALTH_CSV_SCHEMA.fieldNames())
 
 
 def list_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     """List files under ``root`` as (path, size_bytes, modified); file contents are never read."""
-    import pyspark.sql.functions as F
-
     df = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
           .option("pathGlobFilter", pattern).load(root))
-    prefix = os.path.abspath(root).rstrip("/") + "/"
-    rel = F.substring_index(F.regexp_replace(F.col("path"), r"^file:", ""), prefix, -1)
+    # Spark names files by their full address; what follows the root folder's own path is the relative one.
+    prefix = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.abspath(root) if "://" not in root else root)
+    rel = F.substring_index(F.col("path"), prefix.toUri().getPath().rstrip("/") + "/", -1)
     return df.select(rel.alias("path"), F.col("length").alias("size_bytes"),
                      F.col("modificationTime").cast("timestamp_ntz").alias("modified"))

@@ -1,21 +1,85 @@
-"""One gzip tab-separated file per key, written from executors.
-
-Spark's own CSV writer names files by task, not by key, while score files
-must be named after their post file.  Rows are hash-partitioned by key and
-sorted within each partition, then every task streams its keys one after
-another into ``<root>/<name(key)>``.  Each file is first written under a
-task-attempt name and renamed when complete, so a retried task never leaves
-a half-written file behind.  ``root`` must be a folder every executor can
-write to (the cluster's shared file system).
+"""Delimited text files: read with columns matched by header name, written one file per key.
+
+Spark's CSV reader takes the columns of all files in one order, while archive
+files of different years order and name their columns differently.  So the
+header lines are read first, and files with the same header are read together.
+
+Spark's CSV writer names files by task, not by key, while score files must be
+named after their post file.  Rows are hash-partitioned by key and sorted
+within each partition, then every task streams its keys one after another into
+``<root>/<name(key)>``.  Each file is first written under a task-attempt name
+and renamed when complete, so a retried task never leaves a half-written file
+behind.
+
+Tasks open files through Arrow's file systems, so both also work on HDFS and
+object stores.
 """
 
 from __future__ import annotations
 
-import gzip
+import csv
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _file_system(path: str):
+    """Arrow file system of a full path as Hadoop writes it, and the path within it."""
+    from pyarrow import fs
+
+    if path.startswith("file:"):
+        path = "/" + path[len("file:"):].lstrip("/")
+    return (fs.LocalFileSystem(), path) if path.startswith("/") else fs.FileSystem.from_uri(path)
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the file system that Spark reaches it through."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()
+
+
+def _header_lines(batches):
+    import pyarrow as pa
+
+    for batch in batches:
+        headers = []
+        for path in batch["path"].to_pylist():
+            fs, inner = _file_system(path)
+            with fs.open_input_stream(inner, compression="detect") as raw:
+                line = b""
+                while b"\n" not in line and (more := raw.read(4096)):
+                    line += more
+            headers.append(line.split(b"\n")[0].decode("utf-8-sig", "replace").rstrip("\r"))
+        yield pa.record_batch([batch["path"], pa.array(headers, pa.string())], names=["path", "header"])
+
+
+def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",", pattern: str = "*") -> DataFrame:
+    """Rows of all files under ``path`` whose name matches ``pattern``, with the schema's columns and ``file_name``.
+
+    Columns are found by header name, whatever their order; others are ignored.  A file that lacks one of them is an
+    error; empty files have no rows.  Values that don't fit their column's type are null.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", pattern)
+             .load(path).select("path"))
+    # One row per different header; the paths are what Spark's own file listing holds, too.
+    headers = (files.mapInArrow(_header_lines, "path string, header string").where("header <> ''")
+               .groupBy("header").agg(F.collect_list("path").alias("paths")).collect())
+    parts = []
+    for header, paths in headers:
+        names = [n.strip() for n in next(csv.reader([header], delimiter=sep))]
+        missing = [c for c in schema.names if c not in names]
+        if missing:
+            raise ValueError(f"{paths[0]} lacks columns {missing}; has {names}")
+        fields = [T.StructField(n, schema[n].dataType) if n in schema.names and names.index(n) == i
+                  else T.StructField(f"_unused_{i}", T.StringType()) for i, n in enumerate(names)]
+        parts.append(spark.read.schema(T.StructType(fields)).option("sep", sep).option("header", True)
+                     .csv(paths).select(*schema.names, F.col("_metadata.file_name").alias("file_name")))
+    if not parts:
+        return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("file_name", T.StringType())]))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _tsv_field(v) -> str:
@@ -28,10 +92,10 @@ def _tsv_field(v) -> str:
 
 def write_tsv_per_key(df: DataFrame, root: str, key: str, name, columns) -> DataFrame:
     """Write one gzip TSV per distinct ``key``; returns (key, path, rows) per written file."""
-    os.makedirs(root, exist_ok=True)
     n = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
     parts = df.select(key, *columns).repartition(int(n), key).sortWithinPartitions(key)
     header = "\t".join(columns) + "\n"
+    target = _qualified(df.sparkSession, root)
 
     def write(batches):
         import pandas as pd
@@ -39,13 +103,14 @@ def write_tsv_per_key(df: DataFrame, root: str, key: str, name, columns) -> Data
 
         ctx = TaskContext.get()
         attempt = f"{ctx.partitionId()}-{ctx.attemptNumber()}" if ctx else "0-0"
-        current, fh, tmp, rows, done = None, None, None, 0, []
+        fs, base = _file_system(target)
+        current, out, tmp, rows, done = None, None, None, 0, []
 
         def close():
-            if fh is not None:
-                fh.close()
-                final = os.path.join(root, name(current))
-                os.replace(tmp, final)
+            if out is not None:
+                out.close()
+                final = os.path.join(base, name(current))
+                fs.move(tmp, final)
                 done.append((current, final, rows))
 
         for pdf in batches:
@@ -53,14 +118,14 @@ def write_tsv_per_key(df: DataFrame, root: str, key: str, name, columns) -> Data
                 if k != current:
                     close()
                     current, rows = k, 0
-                    final_dir = os.path.dirname(os.path.join(root, name(k)))
-                    os.makedirs(final_dir, exist_ok=True)
-                    tmp = os.path.join(final_dir, f".{os.path.basename(name(k))}.{attempt}.tmp")
-                    fh = gzip.open(tmp, "wt", encoding="utf-8", newline="")
-                    fh.write(header)
+                    folder, file = os.path.split(os.path.join(base, name(k)))
+                    fs.create_dir(folder, recursive=True)
+                    tmp = os.path.join(folder, f".{file}.{attempt}.tmp")
+                    out = fs.open_output_stream(tmp, compression="gzip")
+                    out.write(header.encode())
                 lines = ["\t".join(_tsv_field(v) for v in rec) + "\n"
                          for rec in grp[columns].itertuples(index=False, name=None)]
-                fh.writelines(lines)
+                out.write("".join(lines).encode())
                 rows += len(lines)
         close()
         yield pd.DataFrame(done, columns=[key, "path", "rows"]) if done else pd.DataFrame(
