@@ -2,8 +2,10 @@
 
 Prefix-free parsing: a rolling hash picks trigger positions from the content
 alone, so equal strings are parsed alike wherever they stand.  Every string of
-the searched length contains a trigger followed by a phrase of fixed length, and
-belongs to the first such trigger.  The dictionary of phrases tells which
+the searched length belongs to one trigger within it.  The strings of a trigger
+that begin well before it share a phrase around it, and so do those that begin
+close to it; each of these two phrases takes up more than half of its strings.
+The dictionary of phrases tells which
 triggers can take part in a repeat at all; of these, triggers whose whole
 surroundings occur again are settled at once, and only the strings at the edges
 of repeats are compared one by one.  Order among different strings is never
@@ -48,23 +50,27 @@ def _starts(slab: Slab, length: int) -> np.ndarray:
 
 
 def parse(slab: Slab, length: int) -> tuple[np.ndarray, ...]:
-    """Triggers of the slab's texts: text number, phrase hash, surroundings hash, first string start and their number.
+    """Phrases of the slab's texts: text number, phrase hash, surroundings hash, first string start and their number.
 
-    The strings of a trigger start at consecutive positions; its surroundings are all bytes that they cover.
+    The strings of a phrase start at consecutive positions and all contain it; its surroundings are all bytes that
+    they cover.
     """
-    phrase = length // 4
+    most = length - length // 4  # bytes of a string before its trigger
     slab.index(fold=False)
     starts = _starts(slab, length)
     if not len(starts):
         return (np.zeros(0, np.int64),) * 5
     places = np.arange(len(slab.data) - GRAM + 1)
     rolled = slab.hashes(places, places + GRAM) & ~_PLACE | places.astype(_U64)  # equal hashes: the first place
-    triggers = (_least(rolled, length - phrase + 1)[starts] & _PLACE).astype(np.int64)
+    triggers = (_least(rolled, most + 1)[starts] & _PLACE).astype(np.int64)
     texts = np.searchsorted(slab.offsets, starts, "right") - 1
-    cuts = np.flatnonzero(np.append(True, (np.diff(triggers) != 0) | (np.diff(texts) != 0)))
+    early = triggers - starts > most // 2  # strings that begin well before their trigger
+    cuts = np.flatnonzero(np.append(True, (np.diff(triggers) != 0) | (np.diff(texts) != 0) | (np.diff(early) != 0)))
     number = np.diff(np.append(cuts, len(starts)))
-    first, at = starts[cuts], triggers[cuts]
-    return (texts[cuts], slab.hashes(at, at + phrase), slab.hashes(first, first + number + length - 1),
+    first, at, early = starts[cuts], triggers[cuts], early[cuts]
+    begin = at - np.where(early, most // 2 + 1, 0)
+    end = at - np.where(early, most, most // 2) + length
+    return (texts[cuts], slab.hashes(begin, end), slab.hashes(first, first + number + length - 1),
             first - slab.offsets[texts[cuts]], number)
 
 
