@@ -14,6 +14,7 @@ from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,10 +83,12 @@ def fit_rules(rows: DataFrame, names: list[str], label: str = "label", most_rows
     if not rules:
         rows.unpersist()
         return RuleEnsemble(math.log(ones / (count - ones)), [])
-    held = rows.select("label", *(holds(r).cast("double").alias(f"rule{i}") for i, r in enumerate(rules)))
-    held = VectorAssembler(inputCols=held.columns[1:], outputCol="rules").transform(held).select("label", "rules")
-    lasso = LogisticRegression(featuresCol="rules", elasticNetParam=1.0, regParam=penalty, maxIter=60,
+    # Rows that the same rules hold for look alike to the regression: they are counted first and weighed by their number.
+    held = rows.groupBy("label", F.array(*(holds(r).cast("double") for r in rules)).alias("held")).count() \
+        .select("label", array_to_vector("held").alias("rules"), F.col("count").cast("double").alias("rows")).coalesce(4).cache()
+    lasso = LogisticRegression(featuresCol="rules", weightCol="rows", elasticNetParam=1.0, regParam=penalty, maxIter=60,
                                standardization=False).fit(held)
+    held.unpersist()
     rows.unpersist()
     weights = [(r, float(w)) for r, w in zip(rules, lasso.coefficients.toArray(), strict=True) if w]
     return RuleEnsemble(float(lasso.intercept), weights)
