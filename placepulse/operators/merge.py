@@ -98,3 +98,18 @@ def quarantine(merged: DataFrame) -> DataFrame:
                          F.when(F.col("_date").isNull(), F.lit("date")))
     return (t.where(F.col("_lat").isNull() | F.col("_lon").isNull() | F.col("_date").isNull())
             .select(*merged.columns, failed.alias("failed_columns")))
+
+
+def one_row_per_post(posts: DataFrame) -> DataFrame:
+    """The row of each message id from its first file, with its copies, their files and whether they disagree.
+
+    Within a file the smallest row wins, column by column, nulls first.  Only the smallest row and a digest of the
+    others travel, so an id that is repeated very often does no harm.
+    """
+    rest = F.struct(*[c for c in POST_COLUMNS if c not in ("message_id", "source_file")])
+    digest = F.sha2(F.to_json(rest, {"ignoreNullFields": "false"}), 256)
+    kept = posts.select("message_id", "source_file", F.struct("source_file", rest.alias("rest")).alias("row"), digest.alias("digest")) \
+        .groupBy("message_id").agg(
+            F.min("row").alias("row"), F.count(F.lit(1)).alias("copies"), F.countDistinct("source_file").alias("files"),
+            (F.min("digest") != F.max("digest")).alias("conflicting"))
+    return kept.select("message_id", "row.rest.*", "row.source_file", "copies", "files", "conflicting")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions.typing import pct
 from .archive import RESCORE_PATH
-from .prefix import exact_quantiles
+from .prefix import exact_quantiles, ranked_running_sums
 
 TOLERANCE = 0.001
 PASS_CORR = 0.99
@@ -51,10 +51,13 @@ def verification_by_year(report: DataFrame) -> DataFrame:
         pct(F.count(F.when(v, True)), F.count(F.lit(1))).alias("success_rate"))
 
 
-def score_pairs(original: DataFrame, recomputed: DataFrame) -> DataFrame:
-    """Every (original, recomputed) row pair of a file with exactly equal id and both scores usable."""
+def score_pairs(original: DataFrame, recomputed: DataFrame, *more: str) -> DataFrame:
+    """Every (original, recomputed) row pair of a file with exactly equal id and both scores usable.
+
+    ``more`` names further columns of the recomputed rows to keep.
+    """
     a = original.where(~_bad()).select("source_file", "message_id", F.col("score").alias("original"))
-    b = recomputed.where(~_bad()).select("source_file", "message_id", F.col("score").alias("recomputed"))
+    b = recomputed.where(~_bad()).select("source_file", "message_id", F.col("score").alias("recomputed"), *more)
     return (a.join(b, ["source_file", "message_id"])
             .withColumn("diff", F.abs(F.col("original") - F.col("recomputed"))))
 
@@ -132,3 +135,27 @@ def promotion_plan(report: DataFrame, listing: DataFrame, overwrite: bool = Fals
         action = F.when(exists, F.lit("skip")).otherwise(F.lit("copy"))
     return plan.select("source_file", "year", "source_path", "target_path", exists.alias("target_exists"),
                        action.alias("action"), F.col("row_count").cast("long").alias("row_count"))
+
+
+def drift(original: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """Per model and year of the files: pairs, both means, and mean, median and maximum percentage difference.
+
+    The percentage is relative to the original score and exists only where that is above 0.  Medians come from
+    counts of different values in a distributed order, so neither a large year nor many equal values fill one task.
+    """
+    pct_diff = F.when(F.col("original") > 0, 100 * F.col("diff") / F.col("original"))
+    year = F.substring("source_file", 1, 4).try_cast("int")
+    pairs = score_pairs(original, recomputed, "model").select("model", year.alias("year"), "original", "recomputed", pct_diff.alias("pct"))
+    group = F.to_json(F.struct("model", "year")).alias("group")
+    stats = pairs.groupBy("model", "year").agg(
+        F.count(F.lit(1)).alias("pairs"), F.avg("original").alias("mean_original"), F.avg("recomputed").alias("mean_recomputed"),
+        F.count("pct").alias("pct_pairs"), F.avg("pct").alias("mean_pct_diff"), F.max("pct").alias("max_pct_diff"))
+    values = pairs.where("pct IS NOT NULL").groupBy(group, "pct").agg(F.count(F.lit(1)).alias("times"))
+    ranked = ranked_running_sums(values, ["group", "pct"], ["times"])
+    spans = ranked.groupBy("group").agg(F.min(F.col("cum_times") - F.col("times")).alias("before"), F.sum("times").alias("total"))
+    place = F.col("cum_times") - F.col("before")
+    value_at = lambda k: F.min(F.when(place >= k, F.col("pct")))
+    medians = ranked.join(spans, "group").groupBy("group").agg(
+        ((value_at(F.floor((F.col("total") + 1) / 2)) + value_at(F.floor(F.col("total") / 2) + 1)) / 2).alias("median_pct_diff"))
+    return stats.withColumn("group", group).join(medians, "group", "left").select(
+        "model", "year", "pairs", "mean_original", "mean_recomputed", "pct_pairs", "mean_pct_diff", "median_pct_diff", "max_pct_diff")

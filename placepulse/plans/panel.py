@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import correlation as R
+from ..operators import coverage as C
 from ..operators import health as H
 from ..operators import rollup as U
 from ..sources.sinks import write_csv_report, write_parquet
@@ -108,3 +109,27 @@ SAMPLE_COLUMNS = ["year", "GEOID20_tract", "sent_mean_year_tract", "mhlth", "mam
 def correlation_plot_sample(spark: SparkSession, root: str, n: int = 100000, seed: int = 42) -> DataFrame:
     rows = correlation_rows(joined_panel(Study(spark, root))).select(*SAMPLE_COLUMNS)
     return R.sample_per_group(rows, n, seed)
+
+
+def state_means(tracts: DataFrame, population: DataFrame) -> DataFrame:
+    """Per year and state: mean sentiment of reportable tracts weighted by posts and by residents.
+
+    ``population`` has one row per block; tracts without residents are left out.
+    """
+    residents = population.groupBy(F.substring("GEOID20", 1, 11).alias("GEOID20_tract")).agg(F.sum("population").alias("people"))
+    state = F.substring("GEOID20_tract", 1, 2).alias("STATEFP20")
+    everyone = residents.groupBy(state).agg(F.sum("people").alias("everyone"))
+    rows = tracts.where("mask_low_coverage = 0 AND sent_mean_year_tract IS NOT NULL") \
+        .join(residents.where("people > 0"), "GEOID20_tract")
+    mean = lambda weight: F.try_divide(F.sum(F.col("sent_mean_year_tract") * F.col(weight)), F.sum(weight))
+    return rows.groupBy("year", state).agg(
+        F.count(F.lit(1)).alias("tracts"), F.sum("tweets_year_tract").alias("posts"), mean("tweets_year_tract").alias("post_weighted"),
+        mean("people").alias("population_weighted"), F.sum("people").alias("people")).join(everyone, "STATEFP20") \
+        .select("year", "STATEFP20", "tracts", "posts", "post_weighted", "population_weighted",
+                (F.col("people") / F.col("everyone")).alias("covered_pop_share"))
+
+
+def population_weighted_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly state sentiment as if every resident counted equally, beside the mean that favours places with many posts."""
+    st = Study(spark, root)
+    return state_means(tract_years(st), C.clean_population(st.table("block_population")))

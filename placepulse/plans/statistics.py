@@ -174,3 +174,15 @@ def by_year(placed: DataFrame) -> DataFrame:
 
 def posts_by_year(spark: SparkSession, root: str) -> DataFrame:
     return by_year(Study(spark, root).placements)
+
+
+def keyword_period_stats(spark: SparkSession, root: str, pattern: str = "#flu|#heatwave") -> DataFrame:
+    """Month and year statistics of blocks over the posts that match a pattern, written apart from the unfiltered ones."""
+    st = Study(spark, root)
+    placed = st.stored(st.place(with_keyword(st.typed, pattern).drop("text")).select(*STAT_INPUTS), "stat-rows")
+    periods = F.explode(F.create_map(F.lit("month"), F.date_format("date", "yyyy-MM"),
+                                     F.lit("year"), F.date_format("date", "yyyy"))).alias("grain", "period")
+    keys = ["grain", "period", "GEOID20"]
+    stats = describe_by(placed.select("*", periods), keys)
+    return write_parquet(stats.select(F.lit(pattern).alias("topic"), *keys, *STAT_COLUMNS), st.out("keyword-stats"),
+                         partition_by=["grain"])
