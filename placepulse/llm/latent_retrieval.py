@@ -11,6 +11,7 @@ looser matches (paraphrases) only if the item's answer stands in the passage.
 from __future__ import annotations
 
 import math
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +29,8 @@ RANK = 128
 #: Terms in more than this share of the passages say little and don't count, but for the rarest ones of each item.
 COMMON = 0.0005
 RAREST = 4
+#: Terms in up to so many passages are all about equally rare.
+FEW = 20
 
 
 @dataclass
@@ -35,6 +38,7 @@ class Items:
     ids: list
     words: list[np.ndarray]  # word hashes of each item
     answers: list[np.ndarray]
+    given: list[bool]  # whether the answer was given, or else is a sentence of the item
     terms: np.ndarray  # sorted distinct word hashes
 
 
@@ -54,8 +58,8 @@ def _hashes(texts: list[str | None]) -> list[np.ndarray]:
 
 
 def _answer(text: str | None) -> str:
-    """The part of an item that stands for its answer if none is given: its last sentence."""
-    parts = [p for p in (text or "").replace("\n", ". ").split(". ") if any(c.isalnum() for c in p)]
+    """The part of an item that stands for its answer if none is given: its last or only sentence."""
+    parts = [p for p in re.split(r"[.?!]\s|[\n。？！]", text or "") if any(c.isalnum() for c in p)]
     return parts[-1] if parts else ""
 
 
@@ -108,6 +112,11 @@ def _contains(words: np.ndarray, part: np.ndarray) -> bool:
     return len(part) > 0 and n > 0 and any((words[i:i + len(part)] == part).all() for i in np.flatnonzero(words[:n] == part[0]))
 
 
+def _telling(words: np.ndarray, part: np.ndarray, rarity: np.ndarray) -> bool:
+    """Whether ``words`` hold the telling words of ``part``: half of the sum of their squared rarity, at least."""
+    return len(part) > 0 and 2 * rarity[np.isin(part, words)].sum() >= rarity.sum() > 0
+
+
 def _summed(rows: DataFrame, size: int, width: int) -> np.ndarray:
     """Sum of sparse matrices given as rows (term, values)."""
     out = np.zeros((size, width))
@@ -122,8 +131,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, text_column: str
     """Pairs of a document and a benchmark item that it holds: ids, ``cosine``, ``common_share``, ``has_answer``.
 
     ``common_share`` is the share of the item's words in the longest common subsequence with the best passage.  A pair
-    is returned if it reaches ``verbatim``, or ``paraphrase`` with the item's answer (``answer_column``, or else the
-    item's last sentence) in the passage.  Case and punctuation are ignored.  Null or empty texts on either side match
+    is returned if it reaches ``verbatim``, or ``paraphrase`` with the item's answer in the passage: that of
+    ``answer_column`` word for word, or else the rarest words of the item's last or only sentence.  Case and punctuation are ignored.  Null or empty texts on either side match
     nothing, and items of fewer than five words, which say too little, take no part.  An item id that occurs twice
     stands for each of its texts.  Documents with the same id count as one.
     """
@@ -150,7 +159,7 @@ def _search(source: DataFrame, rows: list, cosine: float, verbatim: float, parap
     if not long:
         return source.sparkSession.createDataFrame([], schema)
     items = Items([rows[i].item for i in long], [words[i] for i in long], [answers[i] for i in long],
-                  np.unique(np.concatenate([words[i] for i in long])))
+                  [bool(rows[i].answer) for i in long], np.unique(np.concatenate([words[i] for i in long])))
     size = len(items.terms)
     shared = source.sparkSession.sparkContext.broadcast(items)
 
@@ -166,12 +175,15 @@ def _search(source: DataFrame, rows: list, cosine: float, verbatim: float, parap
 
     counted = _summed(source.select("text").mapInArrow(frequencies, "term long, v array<double>"), size + 1, 1)[:, 0]
     counts, total = counted[:-1], max(1.0, counted[-1])
-    usable = counts <= max(COMMON * total, 20)
+    usable = counts <= max(COMMON * total, FEW)
     for w in items.words:
         at = np.unique(np.searchsorted(items.terms, w))
         usable[at[np.argsort(counts[at], kind="stable")[:RAREST]]] = True
     weights = np.log((1 + total) / (1 + counts)) * usable
     usable = weights > 0
+    rarity = np.log((FEW + total) / (FEW + counts))
+    telling = [None if given else rarity[np.searchsorted(items.terms, np.unique(a))] ** 2
+               for a, given in zip(items.answers, items.given, strict=True)]
     rank = min(RANK, size)
     random = np.random.default_rng(11).standard_normal((size, rank))
 
@@ -197,6 +209,10 @@ def _search(source: DataFrame, rows: list, cosine: float, verbatim: float, parap
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
     directions = directions.astype(np.float32)
 
+    def answered(span, i):
+        answer = shared.value.answers[i]
+        return _contains(span, answer) if telling[i] is None else bool(_telling(span, np.unique(answer), telling[i]))
+
     def search(batches):
         items = shared.value
         for batch in batches:
@@ -214,9 +230,9 @@ def _search(source: DataFrame, rows: list, cosine: float, verbatim: float, parap
                     span = words[max(first[t], start - margin):min(first[t + 1], start + 2 * HALF + margin)]
                     share = common_subsequence(wanted, span) / len(wanted)
                     if share >= paraphrase:
-                        answered = _contains(span, items.answers[i])
-                        if share >= verbatim or answered:
-                            out.append((slab.first + t, i, float(near[p, i]), share, answered))
+                        has_answer = answered(span, i)
+                        if share >= verbatim or has_answer:
+                            out.append((slab.first + t, i, float(near[p, i]), share, has_answer))
             if out:
                 texts, which, *rest = zip(*out, strict=True)
                 yield pa.record_batch([batch["id"].take(pa.array(texts)), pa.array([items.ids[i] for i in which]),

@@ -137,3 +137,20 @@ def test_benchmark_items_are_found(spark):
     items = spark.createDataFrame([(7, item), (8, None), (9, "")], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in find_benchmark_items(texts, items).collect()} == {(1, 7), (2, 7), (3, 7)}
     assert find_benchmark_items(texts, empty(items)).count() == find_benchmark_items(empty(texts), items).count() == 0
+
+
+def test_paraphrased_benchmark_items_are_found(spark):
+    # Made-up items: of one sentence, and of a question with its answer.  The paraphrases share 60 to 80 % of the words.
+    one = "The old lighthouse of Marwick was painted green by seven retired sailors during the winter of the great flood"
+    two = "Which metal did the smiths of Torvane melt for the bells of their harbour chapel? They melted blue osmiridium."
+    loose = [one.replace("old", "ancient").replace("painted", "coloured").replace("retired", "former").replace("during", "in")
+             .replace("great", "big"),
+             two.replace("Which", "What").replace("smiths", "workers").replace("melt ", "use ").replace("harbour", "port")
+             .replace("They melted", "It was")]
+    wrong = loose[1].replace("blue osmiridium", "plain copper")
+    filler = " ".join(f"filler{i % 50} text{i} they was the of it" for i in range(200))
+    texts = spark.createDataFrame([(i, f"{filler} {t} {filler}") for i, t in enumerate([*loose, wrong])], "doc_id long, text string")
+    items = spark.createDataFrame([(0, one), (1, two)], "item_id long, text string")
+    found = find_benchmark_items(texts, items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 1)}
+    assert all(0.6 <= r.common_share < 0.8 and r.has_answer for r in found)
