@@ -6,6 +6,9 @@ multiplies its passages with a random matrix, and the sums give the leading
 directions.  Passages and items are compared by cosine in that latent space;
 candidates are confirmed by the longest common subsequence of their words, and
 looser matches (paraphrases) only if the item's answer stands in the passage.
+Words around a short item can hide it in the latent space, so short items are
+also looked up by their rarest words and compared with windows of about their
+own length.
 """
 
 from __future__ import annotations
@@ -72,18 +75,20 @@ def _passages(words: np.ndarray, first: np.ndarray, terms: np.ndarray, usable: n
     return halves[texts] + (places - first[texts]) // HALF, at[places], halves
 
 
-def _vectors(half: np.ndarray, term: np.ndarray, halves: np.ndarray, weights: np.ndarray, directions: np.ndarray):
-    """Projections of all passages with at least two different terms: passage number, projection, and its terms.
-
-    Passage i consists of the halves i and i + 1 of one text.
-    """
+def _paired(half: np.ndarray, term: np.ndarray, halves: np.ndarray, size: int):
+    """Different terms of each passage with their counts; passage i consists of the halves i and i + 1 of one text."""
     last = np.zeros(halves[-1] + 1, bool)
     last[halves[1:][np.diff(halves) > 0] - 1] = True
     back = np.append(False, last[:-1])[half]  # a text's first half has no passage before it
     back |= np.isin(half, halves[:-1])
-    keys = np.append(half, half[~back] - 1) * len(weights) + np.append(term, term[~back])
+    keys = np.append(half, half[~back] - 1) * size + np.append(term, term[~back])
     keys, counts = np.unique(keys, return_counts=True)
-    passage, term = np.divmod(keys, len(weights))
+    return *np.divmod(keys, size), counts
+
+
+def _vectors(half: np.ndarray, term: np.ndarray, halves: np.ndarray, weights: np.ndarray, directions: np.ndarray):
+    """Projections of all passages with at least two different terms: passage number, projection, and its terms."""
+    passage, term, counts = _paired(half, term, halves, len(weights))
     cuts = np.flatnonzero(np.diff(passage, prepend=-1))
     enough = np.diff(np.append(cuts, len(passage))) >= 2
     mask = np.repeat(enough, np.diff(np.append(cuts, len(passage))))
@@ -95,6 +100,49 @@ def _vectors(half: np.ndarray, term: np.ndarray, halves: np.ndarray, weights: np
     return passage[cuts], np.add.reduceat(directions[term] * values[:, None], cuts), (cuts, term, values)
 
 
+class ShortItems:
+    """Finds the passages that can hold a short item verbatim, whatever stands around it.
+
+    A match lacks a few of the item's words at most, so of its rarest terms, taken two more than that, two are there.
+    """
+
+    def __init__(self, words: list[np.ndarray], terms: np.ndarray, counts: np.ndarray, verbatim: float):
+        pairs, self.least = [], np.ones(len(words), int)
+        for i, w in enumerate(words):
+            if len(w) <= HALF + 1:  # lies within one passage wherever it begins
+                lacking = len(w) - math.ceil(verbatim * len(w) - 1e-9)
+                at = np.unique(np.searchsorted(terms, w))
+                rarest = at[np.argsort(counts[at], kind="stable")[:lacking + 2]]
+                self.least[i] = max(1, len(rarest) - lacking)
+                pairs += [(t, i) for t in rarest]
+        term, self.items = np.array(sorted(pairs), int).reshape(-1, 2).T
+        self.first = np.searchsorted(term, np.arange(len(terms) + 1))
+        self.terms = np.diff(self.first) > 0
+
+    def candidates(self, half: np.ndarray, term: np.ndarray, halves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Passages and the items that each may hold."""
+        passage, term, _ = _paired(half, term, halves, len(self.terms))
+        many = self.first[term + 1] - self.first[term]
+        at = np.arange(many.sum()) + np.repeat(self.first[term] - np.cumsum(many) + many, many)
+        keys, hits = np.unique(np.repeat(passage, many) * len(self.least) + self.items[at], return_counts=True)
+        passage, item = np.divmod(keys, len(self.least))
+        enough = hits >= self.least[item]
+        return passage[enough], item[enough]
+
+
+def closest_window(item: np.ndarray, words: np.ndarray, least: float) -> tuple[int, np.ndarray]:
+    """Longest common subsequence with a window of one and a half times the item's length, and that window.
+
+    Windows with fewer than ``least`` words of the item are left out.
+    """
+    size, member = len(item) * 3 // 2, np.isin(words, item)
+    sums = np.append(0, np.cumsum(member))
+    starts = np.flatnonzero(member)
+    starts = starts[sums[np.minimum(starts + size, len(words))] - sums[starts] >= least]
+    return max(((common_subsequence(item, words[s:s + size]), words[s:s + size]) for s in starts), key=lambda x: x[0],
+               default=(0, words[:0]))
+
+
 def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
     """Length of the longest common subsequence, with the rows of the dynamic programme held as bits of an integer."""
     places: dict[int, int] = {}
@@ -184,6 +232,7 @@ def _search(source: DataFrame, rows: list, cosine: float, verbatim: float, parap
     rarity = np.log((FEW + total) / (FEW + counts))
     telling = [None if given else rarity[np.searchsorted(items.terms, np.unique(a))] ** 2
                for a, given in zip(items.answers, items.given, strict=True)]
+    short = ShortItems(items.words, items.terms, counts, verbatim)
     rank = min(RANK, size)
     random = np.random.default_rng(11).standard_normal((size, rank))
 
@@ -219,8 +268,9 @@ def _search(source: DataFrame, rows: list, cosine: float, verbatim: float, parap
             out = []
             for slab in slabs(batch["text"]):
                 words, first = _words(slab)
-                half, term, halves = _passages(words, first, items.terms, usable)
-                passages, projected, _ = _vectors(half, term, halves, weights, directions)
+                half, term, halves = _passages(words, first, items.terms, usable | short.terms)
+                mine = usable[term]
+                passages, projected, _ = _vectors(half[mine], term[mine], halves, weights, directions)
                 near = projected @ latent.T / np.maximum(np.linalg.norm(projected, axis=1, keepdims=True), 1e-12)
                 for p, i in zip(*np.nonzero(near >= cosine), strict=True):
                     t = int(np.searchsorted(halves, passages[p], "right")) - 1
@@ -233,6 +283,19 @@ def _search(source: DataFrame, rows: list, cosine: float, verbatim: float, parap
                         has_answer = answered(span, i)
                         if share >= verbatim or has_answer:
                             out.append((slab.first + t, i, float(near[p, i]), share, has_answer))
+                mine = short.terms[term]
+                for passage, i in zip(*short.candidates(half[mine], term[mine], halves), strict=True):
+                    t = int(np.searchsorted(halves, passage, "right")) - 1
+                    start = first[t] + (passage - halves[t]) * HALF
+                    wanted = items.words[i]
+                    length, span = closest_window(wanted, words[start:min(first[t + 1], start + 2 * HALF)], paraphrase * len(wanted))
+                    share = length / len(wanted)
+                    if share >= paraphrase:
+                        has_answer = answered(span, i)
+                        if share >= verbatim or has_answer:
+                            p = int(np.searchsorted(passages, passage))
+                            known = p < len(passages) and passages[p] == passage
+                            out.append((slab.first + t, i, float(near[p, i]) if known else 0.0, share, has_answer))
             if out:
                 texts, which, *rest = zip(*out, strict=True)
                 yield pa.record_batch([batch["id"].take(pa.array(texts)), pa.array([items.ids[i] for i in which]),

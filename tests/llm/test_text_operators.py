@@ -154,3 +154,15 @@ def test_paraphrased_benchmark_items_are_found(spark):
     found = find_benchmark_items(texts, items).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 1)}
     assert all(0.6 <= r.common_share < 0.8 and r.has_answer for r in found)
+
+
+def test_short_benchmark_items_are_found_among_words_of_other_items(spark):
+    # Made-up words, drawn with falling frequency; items and texts share them.
+    rng = np.random.default_rng(3)
+    draw = lambda n: " ".join(f"w{int(x)}" for x in 3000 ** rng.random(n))
+    items = [draw(5 + i % 6) for i in range(600)]
+    texts = [f"{draw(60)} {item} {draw(60)}" for item in items]
+    found = find_benchmark_items(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"),
+                                 spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
+    whole = {r.doc_id for r in found.where("doc_id = item_id and common_share = 1 and has_answer").collect()}
+    assert whole == set(range(len(items)))
