@@ -26,11 +26,10 @@ from .textbytes import SPACE, Slab, mix, slabs
 FREQUENT = 200_000
 #: Distinct words that the piece probabilities are fitted on.
 FIT_WORDS = 100_000
-#: Longest piece that is looked up, in bytes.
-LONGEST_PIECE = 16
-#: Longer words are spelled in parts of this many bytes.
-LONGEST_WORD = 48
+#: Bytes of words whose pieces are held at once; the pieces of a longer word are found part by part.
+PART = 1 << 17
 _START = np.uint64(0x5851F42D4C957F2D)  # marks pieces that begin a word
+_LOW = np.uint64((1 << 20) - 1)
 _WORD_MARK = "▁"
 _FOLDED = np.arange(256, dtype=np.uint8)
 _FOLDED[0x41:0x5B] += 0x20
@@ -65,12 +64,11 @@ class Lattice:
 
     def __init__(self, pieces: list[bytes], scores: np.ndarray):
         mark = _WORD_MARK.encode()
-        keys: dict[tuple[bool, bytes], float] = {(False, bytes([b])): 1e-7 for b in range(256)}
+        keys: dict[tuple[bool, bytes], float] = {(False, bytes([b])): 1e-7 for b in np.unique(_FOLDED)}
         for piece, p in zip(pieces, np.exp(scores), strict=True):
             initial = piece.startswith(mark)
             key = initial, piece[len(mark):] if initial else piece
-            if len(key[1]) <= LONGEST_PIECE:
-                keys[key] = keys.get(key, 0.0) + p
+            keys[key] = keys.get(key, 0.0) + p
         keys.setdefault((True, b""), 1e-3)  # the mark alone, before a word whose first piece is no initial one
         slab = Slab(0, np.frombuffer(b"".join(k for _, k in keys), np.uint8), np.zeros(1, int))
         slab.index(fold=True)
@@ -80,52 +78,90 @@ class Lattice:
         order = np.argsort(hashes)
         self.hashes, weights = hashes[order], np.array([*keys.values()])[order]
         self.scores = np.log(weights / weights.sum())
+        self.longest = max(len(k) for _, k in keys)
+        self.lengths = np.array([0, *sorted({len(k) for initial, k in keys if k and not initial})])
         self.alone = int(np.searchsorted(self.hashes, hashes[[*keys].index((True, b""))]))
 
-    def _edges(self, slab: Slab, starts: np.ndarray, length: int):
-        """For words of one length: (from, to, piece numbers, -1 if there is none), word-initial pieces with from -1."""
-        for i in range(length):
-            for j in range(i + 1, min(length, i + LONGEST_PIECE) + 1):
-                hashes = slab.hashes(starts + i, starts + j)
-                for begin, keys in ((i, hashes), (-1, hashes ^ _START))[:1 + (i == 0)]:
-                    at = np.minimum(np.searchsorted(self.hashes, keys), len(self.hashes) - 1)
-                    yield begin, j, np.where(self.hashes[at] == keys, at, -1)
-
-    def forward(self, slab: Slab, starts: np.ndarray, length: int, expected: np.ndarray | None = None) -> np.ndarray:
-        """Log probability of each word of ``length`` bytes; with ``expected``, adds expected piece counts to it."""
-        scores = np.append(self.scores, -np.inf)
-        edges = [(i, j, at, scores[at]) for i, j, at in self._edges(slab, starts, length)]
-        alpha = np.full((length + 1, len(starts)), -np.inf)
-        alpha[0] = self.scores[self.alone]
-        for i, j, _, score in sorted(edges, key=lambda e: e[:2]):
-            alpha[j] = np.logaddexp(alpha[j], score if i < 0 else alpha[i] + score)
+    def _find(self, hashes: np.ndarray, maybe: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in ``hashes`` that are pieces, and the numbers of these pieces."""
+        at = np.flatnonzero(maybe[hashes & _LOW])
+        pieces = np.minimum(np.searchsorted(self.hashes, hashes[at]), len(self.hashes) - 1)
+        real = self.hashes[pieces] == hashes[at]
+        return at[real], pieces[real]
+
+    def _edges(self, slab: Slab, begin: np.ndarray, place: np.ndarray, maybe: np.ndarray):
+        """All pieces that end with one of the bytes ``place`` of words that begin at ``begin``.
+
+        Returns for each piece the index of its last byte in ``place``, its length (0 if it begins a word) and number.
+        """
+        found = np.full((len(place), len(self.lengths)), -1, np.int32)
+        length = place - begin + 1
+        for column, n in enumerate(self.lengths[1:], 1):
+            fits = np.flatnonzero(length >= n)
+            if not len(fits):
+                break
+            at, pieces = self._find(slab.hashes(place[fits] + 1 - n, place[fits] + 1), maybe)
+            found[fits[at], column] = pieces
+        fits = np.flatnonzero(length <= self.longest)
+        at, pieces = self._find(slab.hashes(begin[fits], place[fits] + 1) ^ _START, maybe)
+        found[fits[at], 0] = pieces
+        ends, columns = np.nonzero(found >= 0)
+        return ends, self.lengths[columns], found[ends, columns]
+
+    def _spell(self, slab: Slab, maybe: np.ndarray, expected: np.ndarray | None) -> np.ndarray:
+        """Log probability of each word of the slab.
+
+        ``alpha`` and ``beta`` have a place before each word's first byte and one after every byte; the last place of
+        all stands for the beginning of any word, before its mark.
+        """
+        lengths = np.diff(slab.offsets)
+        word = np.repeat(np.arange(len(slab)), lengths)
+        depth = np.arange(len(word)) - slab.offsets[word]
+        order = np.argsort(depth, kind="stable")  # the first bytes of all words, then the second ones, and so on
+        depth = depth[order]
+        first, last = slab.offsets[:-1] + np.arange(len(slab)), slab.offsets[1:] + np.arange(len(slab))
+        alpha = np.full(len(word) + len(slab) + 1, -np.inf)
+        alpha[first], alpha[-1] = self.scores[self.alone], 0
+
+        def part(at: int):
+            place = order[at:at + PART]
+            ends, length, pieces = self._edges(slab, slab.offsets[word[place]], place, maybe)
+            node = place + word[place] + 1
+            heads = np.searchsorted(ends, np.arange(len(place)))  # single bytes are pieces, so each place has some
+            levels = np.flatnonzero(np.diff(depth[at:at + PART], prepend=-1, append=-1))
+            return node, ends, np.where(length > 0, node[ends] - length, len(alpha) - 1), pieces, np.append(heads, len(ends)), levels
+
+        starts = range(0, len(order), PART)
+        for at in starts:
+            edges = node, ends, source, pieces, heads, levels = part(at)
+            score = self.scores[pieces]
+            for a, b in zip(levels, levels[1:], strict=False):
+                i, j = heads[a], heads[b]
+                values = alpha[source[i:j]] + score[i:j]
+                top = np.maximum.reduceat(values, heads[a:b] - i)
+                alpha[node[a:b]] = top + np.log(np.add.reduceat(np.exp(values - top[ends[i:j] - a]), heads[a:b] - i))
         if expected is not None:
-            beta = np.full_like(alpha, -np.inf)
-            beta[length] = 0
-            for i, j, _, score in sorted(edges, key=lambda e: e[:2], reverse=True):
-                if i >= 0:
-                    beta[i] = np.logaddexp(beta[i], score + beta[j])
-            for i, j, at, score in edges:
-                share = np.exp((0 if i < 0 else alpha[i]) + score + beta[j] - alpha[length])
-                np.add.at(expected, at[at >= 0], share[at >= 0])
-            expected[self.alone] += np.exp(alpha[0] + beta[0] - alpha[length]).sum()
-        return alpha[length]
+            beta = np.full(len(alpha), -np.inf)
+            beta[last] = -alpha[last]  # divides by the word's probability
+            for at in reversed(starts):
+                node, ends, source, pieces, heads, levels = edges if at == starts[-1] else part(at)
+                score = self.scores[pieces]
+                for a, b in zip(levels[-2::-1], levels[:0:-1], strict=True):
+                    i, j = heads[a], heads[b]
+                    values = beta[node[ends[i:j]]] + score[i:j]
+                    beta[source[i:j]] = np.logaddexp(beta[source[i:j]], values)  # pieces of one end differ in their source
+                expected += np.bincount(pieces, np.exp(alpha[source] + score + beta[node[ends]]), len(expected))
+            expected[self.alone] += np.exp(alpha[first] + beta[first]).sum()
+        return alpha[last]
 
     def words(self, column: pa.Array, expected: np.ndarray | None = None) -> np.ndarray:
         """Log probability of each word of a binary column; with ``expected``, adds expected piece counts to it."""
+        maybe = np.zeros(int(_LOW) + 1, bool)  # most strings are no pieces, which the low bits of their hashes tell
+        maybe[self.hashes & _LOW] = True
         out = np.zeros(len(column))
-        for slab in slabs(column):
+        for slab in slabs(column, PART):
             slab.index(fold=True)
-            lengths = np.diff(slab.offsets)
-            starts, owners, rest = slab.offsets[:-1], np.arange(len(slab)), lengths
-            while len(owners):  # a long word is spelled part by part
-                now = np.minimum(rest, LONGEST_WORD)
-                for length in np.unique(now):
-                    at = np.flatnonzero(now == length)
-                    if length:
-                        out[slab.first + owners[at]] += self.forward(slab, starts[at], int(length), expected)
-                left = rest > LONGEST_WORD
-                starts, owners, rest = starts[left] + LONGEST_WORD, owners[left], rest[left] - LONGEST_WORD
+            out[slab.first:slab.first + len(slab)] = self._spell(slab, maybe, expected)
         return out
 
 

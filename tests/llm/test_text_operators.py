@@ -9,6 +9,7 @@ import re
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from placepulse.llm.jobs import SHARED_LINES_SQL
 from placepulse.llm.latent_retrieval import find_benchmark_items
 from placepulse.llm.ngram_join import fragment_keys, similar_documents
 from placepulse.llm.repeated_spans import remove_repeats
-from placepulse.llm.segment_lattice import fit_words, read_pieces, score_texts
+from placepulse.llm.segment_lattice import Lattice, fit_words, read_pieces, score_texts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 BASE = " ".join(f"word{i * 7 % 97} item{i}" for i in range(60))
@@ -128,6 +129,40 @@ def test_base_score_of_the_language_model(docs):
     assert score_texts(empty(docs), fit_words(empty(docs), F.lit(True), pieces)).count() == 0
 
 
+def test_all_segmentations_of_long_words_and_pieces_count(monkeypatch):
+    # Made-up words and pieces; some words are longer than a part, and some pieces than 16 bytes.
+    pieces = ["▁a", "a", "ab", "ba", "▁ab", "漢字", "字", "достоприме", "▁x"]
+    lattice = Lattice([p.encode() for p in pieces], np.log(np.arange(1, len(pieces) + 1) / 40))
+    chances = {(False, bytes([b])): 1e-7 for b in range(256) if not 65 <= b <= 90} | {(True, b""): 1e-3}
+    for i, piece in enumerate(pieces):
+        key = piece.startswith("▁"), piece.removeprefix("▁").encode()
+        chances[key] = chances.get(key, 0) + (i + 1) / 40
+    total = sum(chances.values())
+
+    def score(word):
+        sums = [math.log(chances[True, b""] / total)]
+        for end in range(1, len(word) + 1):
+            ways = [sums[i] + math.log(chances[False, word[i:end]] / total) for i in range(end) if (False, word[i:end]) in chances]
+            ways += [math.log(chances[True, word[:end]] / total)] if (True, word[:end]) in chances else []
+            sums.append(max(ways) + math.log(sum(math.exp(w - max(ways)) for w in ways)))
+        return sums[-1]
+
+    words = [w.encode() for w in ("a", "abab", "ab" * 40, "漢字" * 30, "x" + pieces[7] * 3, "ba" * 24 + "b", pieces[7])]
+    counts = []
+    for part in (1 << 17, 50):
+        monkeypatch.setattr("placepulse.llm.segment_lattice.PART", part)
+        counts.append(np.zeros(len(lattice.scores)))
+        assert lattice.words(pa.array(words, pa.binary()), counts[-1]) == pytest.approx([score(w) for w in words])
+    assert counts[0] == pytest.approx(counts[1])
+    # The expected counts are the derivatives of the score by the pieces' log probabilities.
+    for i in np.flatnonzero(counts[0] > 0.01):
+        scores = lattice.scores
+        lattice.scores = scores + 1e-5 * (np.arange(len(scores)) == i)
+        changed = lattice.words(pa.array(words, pa.binary())).sum()
+        lattice.scores = scores
+        assert (changed - lattice.words(pa.array(words, pa.binary())).sum()) / 1e-5 == pytest.approx(counts[0][i], rel=1e-3)
+
+
 def test_benchmark_items_are_found(spark):
     item = "Which river crosses the old town of Lindholm before it meets the northern sea? It is the Varga."
     loose = item.replace("crosses", "runs through").replace("meets", "joins").replace("northern", "cold")
