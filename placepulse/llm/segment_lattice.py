@@ -24,8 +24,8 @@ from .textbytes import SPACE, Slab, mix, slabs
 
 #: Words that are scored from the broadcast table.
 FREQUENT = 200_000
-#: Distinct words that the piece probabilities are fitted on.
-FIT_WORDS = 100_000
+#: Distinct words of a task that fits the piece probabilities.
+TASK_WORDS = 50_000
 #: Bytes of words whose pieces are held at once; the pieces of a longer word are found part by part.
 PART = 1 << 17
 _START = np.uint64(0x5851F42D4C957F2D)  # marks pieces that begin a word
@@ -205,9 +205,9 @@ def fit_words(docs: DataFrame, learn: Column, pieces: tuple[list[bytes], np.ndar
     model = WordModel(total + texts, types + (texts > 0), texts, words)  # each text's end is a token, too
     lattice = Lattice(*pieces)
     # Spelling is for words not seen before, which resemble the many rare words more than the few frequent ones: each
-    # of a random set of distinct words counts once.
-    spelled = stored(words.where("c > 0").orderBy("hash").limit(FIT_WORDS).select("word")
-                     .repartition(12, F.xxhash64("word")), "spelled-words")
+    # distinct word counts once.
+    spelled = stored(words.where("c > 0").select("word").repartition(max(12, types // TASK_WORDS), F.xxhash64("word")),
+                     "spelled-words")
     for _ in range(rounds):
         def expect(batches, lattice=lattice):
             expected = np.zeros(len(lattice.scores))

@@ -163,6 +163,21 @@ def test_all_segmentations_of_long_words_and_pieces_count(monkeypatch):
         assert (changed - lattice.words(pa.array(words, pa.binary())).sum()) / 1e-5 == pytest.approx(counts[0][i], rel=1e-3)
 
 
+def test_pieces_are_fitted_on_all_words(spark):
+    # Made-up words, more than a few tasks take.
+    words = [f"{'ab' if i % 7 else 'the'}{i:x}" for i in range(130_000)]
+    docs = spark.createDataFrame([(i, " ".join(words[i::50])) for i in range(50)], "doc_id long, text string")
+    pieces = [b"ab", b"the", b"0", b"1f", "▁the".encode()], np.log([0.3, 0.2, 0.2, 0.2, 0.1])
+    model = fit_words(docs, F.lit(True), pieces, rounds=1)
+    lattice, column = Lattice(*pieces), pa.array([w.encode() for w in words], pa.binary())
+    expected = np.full(len(lattice.scores), 1e-3)
+    lattice.words(column, expected)
+    lattice.scores = np.log(expected / expected.sum())
+    spelled = np.log1p(-model.known_share) + lattice.words(column)
+    scores = np.logaddexp(np.log(model.known_share / model.tokens), spelled) / np.log(10)
+    assert model.words.agg(F.sum("lm")).first()[0] == pytest.approx(scores.sum(), rel=1e-9)
+
+
 def test_benchmark_items_are_found(spark):
     item = "Which river crosses the old town of Lindholm before it meets the northern sea? It is the Varga."
     loose = item.replace("crosses", "runs through").replace("meets", "joins").replace("northern", "cold")
