@@ -6,7 +6,9 @@ read with Spark's ``binaryFile`` source and decoded by ``mapInPandas``: one
 archive is one row, so parallelism is one archive per task, the unit in
 which the data is published.  Decoding follows the published ESRI shapefile
 layout (big-endian record headers, little-endian shape content) and the
-dBase III table layout, with numpy reading whole arrays at once.
+dBase III table layout.  An archive is read twice as a stream: first to check
+all of it, then to decode its records in batches of bounded size, so memory
+does not grow with the number of blocks in a state.
 
 Shapefiles store outer rings clockwise and holes counter-clockwise; rings
 are reversed on reading so that, as in the rest of the library, the outer
@@ -34,6 +36,7 @@ from pyspark.sql import types as T
 SHP_FILE_CODE = 9994
 POLYGON_TYPES = (5, 15, 25)   # Polygon, PolygonZ, PolygonM
 NULL_SHAPE = 0
+BATCH_BYTES = 4 << 20         # shape content decoded at once
 
 # Attribute columns of a census block boundary file (2020 names), read as text.
 BLOCK_FIELDS = ["GEOID20", "STATEFP20", "COUNTYFP20", "TRACTCE20", "BLOCKCE20",
@@ -46,62 +49,95 @@ class ArchiveError(Exception):
     pass
 
 
-def read_shp(buf: bytes) -> list:
-    """Polygons of a .shp file: per record a list of (xs, ys) rings, or None for a null shape."""
-    if len(buf) < 100 or struct.unpack_from(">i", buf, 0)[0] != SHP_FILE_CODE:
+def _shape_records(file):
+    """Checked record contents of a .shp stream."""
+    head, off = file.read(100), 100
+    if len(head) < 100 or struct.unpack_from(">i", head, 0)[0] != SHP_FILE_CODE:
         raise ArchiveError("not a shapefile (.shp header)")
-    out, off = [], 100
-    while off + 8 <= len(buf):
-        _, words = struct.unpack_from(">ii", buf, off)
-        off += 8
-        end = off + 2 * words
-        if words < 2 or end > len(buf):
-            raise ArchiveError(f"truncated record at byte {off - 8}")
-        stype = struct.unpack_from("<i", buf, off)[0]
-        if stype == NULL_SHAPE:
-            out.append(None)
-        elif stype in POLYGON_TYPES:
-            nparts, npoints = struct.unpack_from("<ii", buf, off + 36)
-            if nparts < 1 or npoints < 0 or off + 44 + 4 * nparts + 16 * npoints > end:
-                raise ArchiveError(f"bad polygon record at byte {off - 8}")
-            starts = np.frombuffer(buf, "<i4", nparts, off + 44).astype(np.int64)
-            pts = np.frombuffer(buf, "<f8", 2 * npoints, off + 44 + 4 * nparts)
-            bounds = np.append(starts, npoints)
-            rings = []
-            for a, b in zip(bounds[:-1], bounds[1:]):
-                ring = pts[2 * a:2 * b]
-                rings.append((ring[0::2][::-1].tolist(), ring[1::2][::-1].tolist()))
-            out.append(rings)
-        else:
+    while len(head := file.read(8)) == 8:
+        size = 2 * struct.unpack(">ii", head)[1]
+        body = file.read(size) if size >= 4 else b""
+        if size < 4 or len(body) < size:
+            raise ArchiveError(f"truncated record at byte {off}")
+        stype = struct.unpack_from("<i", body, 0)[0]
+        if stype in POLYGON_TYPES:
+            nparts, npoints = struct.unpack_from("<ii", body, 36)
+            if nparts < 1 or npoints < 0 or 44 + 4 * nparts + 16 * npoints > size:
+                raise ArchiveError(f"bad polygon record at byte {off}")
+        elif stype != NULL_SHAPE:
             raise ArchiveError(f"shape type {stype} is not a polygon")
-        off = end
-    return out
+        yield body
+        off += 8 + size
+
+
+def _polygon(body: bytes) -> list | None:
+    """List of (xs, ys) rings of a record, or None for a null shape."""
+    if struct.unpack_from("<i", body, 0)[0] == NULL_SHAPE:
+        return None
+    nparts, npoints = struct.unpack_from("<ii", body, 36)
+    starts = np.frombuffer(body, "<i4", nparts, 44).astype(np.int64)
+    pts = np.frombuffer(body, "<f8", 2 * npoints, 44 + 4 * nparts)
+    bounds = np.append(starts, npoints)
+    rings = []
+    for a, b in zip(bounds[:-1], bounds[1:]):
+        ring = pts[2 * a:2 * b]
+        rings.append((ring[0::2][::-1].tolist(), ring[1::2][::-1].tolist()))
+    return rings
+
+
+def read_shp(buf: bytes) -> list:
+    """Polygons of a .shp file: per record a list of (xs, ys) rings, or None for a null shape."""
+    return [_polygon(body) for body in _shape_records(io.BytesIO(buf))]
+
+
+class _Table:
+    """Records of a dBase III stream, read piece by piece."""
+
+    def __init__(self, file):
+        head = file.read(32)
+        if len(head) < 32:
+            raise ArchiveError("truncated .dbf header")
+        self.file = file
+        self.count, hlen, rlen = struct.unpack_from("<IHH", head, 4)
+        head += file.read(max(0, hlen - 32))
+        layout, off, width = [("_flag", "S1")], 32, 1
+        while off < hlen - 1 and head[off] != 0x0D:
+            name = head[off:off + 11].split(b"\0")[0].decode("ascii", "replace")
+            flen = head[off + 16]
+            layout.append((name, f"S{flen}"))
+            width += flen
+            off += 32
+        if width != rlen:
+            raise ArchiveError("inconsistent .dbf layout")
+        self.layout = np.dtype(layout)
+
+    def check(self) -> None:
+        """Read to the end, which also verifies the checksum of an archive member."""
+        size = 0
+        while piece := self.file.read(1 << 20):
+            size += len(piece)
+        if size < self.count * self.layout.itemsize:
+            raise ArchiveError("inconsistent .dbf layout")
+
+    def take(self, n: int, fields) -> pd.DataFrame:
+        """Text columns of the next ``n`` records."""
+        buf = self.file.read(n * self.layout.itemsize)
+        if len(buf) < n * self.layout.itemsize:
+            raise ArchiveError("inconsistent .dbf layout")
+        rec = np.frombuffer(buf, self.layout, n)
+        cols = {"_deleted": rec["_flag"] == b"*"}
+        for f in fields:
+            if f in self.layout.names:
+                cols[f] = np.char.strip(np.char.decode(rec[f], "utf-8", "replace")).astype(object)
+            else:
+                cols[f] = np.full(n, None, dtype=object)
+        return pd.DataFrame(cols)
 
 
 def read_dbf(buf: bytes, fields) -> pd.DataFrame:
     """Text columns ``fields`` of a dBase III table (deleted records kept, marked in ``_deleted``)."""
-    if len(buf) < 32:
-        raise ArchiveError("truncated .dbf header")
-    nrec, hlen, rlen = struct.unpack_from("<IHH", buf, 4)
-    layout, off, width = [("_flag", "S1")], 32, 1
-    names = []
-    while off < hlen - 1 and buf[off] != 0x0D:
-        name = buf[off:off + 11].split(b"\0")[0].decode("ascii", "replace")
-        flen = buf[off + 16]
-        layout.append((name, f"S{flen}"))
-        names.append(name)
-        width += flen
-        off += 32
-    if width != rlen or hlen + nrec * rlen > len(buf):
-        raise ArchiveError("inconsistent .dbf layout")
-    rec = np.frombuffer(buf, np.dtype(layout), nrec, hlen)
-    cols = {"_deleted": rec["_flag"] == b"*"}
-    for f in fields:
-        if f in names:
-            cols[f] = np.char.strip(np.char.decode(rec[f], "utf-8", "replace")).astype(object)
-        else:
-            cols[f] = np.full(nrec, None, dtype=object)
-    return pd.DataFrame(cols)
+    table = _Table(io.BytesIO(buf))
+    return table.take(table.count, fields)
 
 
 #: What reading a damaged, cut, encrypted or unsupported archive member may raise.
@@ -109,8 +145,8 @@ DAMAGED = (zipfile.BadZipFile, zlib.error, struct.error, OSError, EOFError, Valu
            NotImplementedError, RuntimeError)
 
 
-def read_archive(content: bytes, fields) -> pd.DataFrame:
-    """Block rows of every .shp/.dbf pair in one zip archive."""
+def read_batches(content: bytes, fields):
+    """Block rows of every .shp/.dbf pair in one zip archive, in frames of bounded size; all is checked before the first."""
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
         members = {n.lower(): n for n in zf.namelist()}
@@ -119,19 +155,38 @@ def read_archive(content: bytes, fields) -> pd.DataFrame:
     stems = sorted(n[:-4] for n in members if n.endswith(".shp") and n[:-4] + ".dbf" in members)
     if not stems:
         raise ArchiveError("no .shp/.dbf pair in archive")
-    parts = []
     for stem in stems:
         try:
-            shapes = read_shp(zf.read(members[stem + ".shp"]))
-            attrs = read_dbf(zf.read(members[stem + ".dbf"]), fields)
+            with zf.open(members[stem + ".shp"]) as shp, zf.open(members[stem + ".dbf"]) as dbf:
+                shapes = sum(1 for _ in _shape_records(shp))
+                table = _Table(dbf)
+                table.check()
         except DAMAGED as exc:
             raise ArchiveError(f"{stem}: {exc}")
-        if len(shapes) != len(attrs):
-            raise ArchiveError(f"{stem}: {len(shapes)} shapes but {len(attrs)} attribute rows")
-        rings = [None if s is None else [[{"x": x, "y": y} for x, y in zip(xs, ys)] for xs, ys in s] for s in shapes]
-        attrs["rings"] = pd.Series(rings, index=attrs.index, dtype=object)  # an archive may have no records
-        parts.append(attrs[~attrs["_deleted"]].drop(columns="_deleted"))
-    return pd.concat(parts, ignore_index=True)
+        if shapes != table.count:
+            raise ArchiveError(f"{stem}: {shapes} shapes but {table.count} attribute rows")
+    for stem in stems:
+        with zf.open(members[stem + ".shp"]) as shp, zf.open(members[stem + ".dbf"]) as dbf:
+            table, bodies, size = _Table(dbf), [], 0
+            for body in _shape_records(shp):
+                bodies.append(body)
+                size += len(body)
+                if size >= BATCH_BYTES:
+                    yield _rows(bodies, table, fields)
+                    bodies, size = [], 0
+            yield _rows(bodies, table, fields)  # an archive may have no records
+
+
+def _rows(bodies: list[bytes], table: _Table, fields) -> pd.DataFrame:
+    attrs = table.take(len(bodies), fields)
+    rings = [None if s is None else [[{"x": x, "y": y} for x, y in zip(xs, ys)] for xs, ys in s] for s in map(_polygon, bodies)]
+    attrs["rings"] = pd.Series(rings, index=attrs.index, dtype=object)
+    return attrs[~attrs["_deleted"]].drop(columns="_deleted")
+
+
+def read_archive(content: bytes, fields) -> pd.DataFrame:
+    """All block rows of one zip archive."""
+    return pd.concat(read_batches(content, fields), ignore_index=True)
 
 
 def _schema(fields) -> T.StructType:
@@ -149,13 +204,12 @@ def decode_archives(archives: DataFrame, fields=BLOCK_FIELDS) -> DataFrame:
         for pdf in batches:
             for path, content in zip(pdf["path"], pdf["content"]):
                 try:
-                    rows = read_archive(bytes(content), fields)
-                    rows.insert(0, "archive", path)
-                    rows["error"] = None
+                    for rows in read_batches(bytes(content), fields):
+                        yield rows.assign(archive=path, error=None)[schema.fieldNames()]
                 except ArchiveError as exc:
                     rows = pd.DataFrame([{"archive": path, **{f: None for f in fields}, "rings": None,
                                           "error": str(exc)}])
-                yield rows[schema.fieldNames()]
+                    yield rows[schema.fieldNames()]
 
     return archives.select("path", "content").mapInPandas(run, schema)
 

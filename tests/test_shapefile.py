@@ -7,7 +7,7 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
-from placepulse.sources.shapefile import ArchiveError, decode_archives, read_archive, read_dbf, read_shp
+from placepulse.sources.shapefile import ArchiveError, decode_archives, read_archive, read_batches, read_dbf, read_shp
 
 # Outer ring clockwise and hole counter-clockwise, as shapefiles store them.
 OUTER_CW = [(0.0, 0.0), (0.0, 2.0), (2.0, 2.0), (2.0, 0.0), (0.0, 0.0)]
@@ -83,6 +83,18 @@ def test_archive_keeps_live_records():
     assert list(rows["GEOID20"]) == ["B"]
 
 
+def test_archives_are_decoded_in_bounded_batches_after_a_full_check(monkeypatch):
+    monkeypatch.setattr("placepulse.sources.shapefile.BATCH_BYTES", 1000)
+    records = [shp_record(i + 1, [OUTER_CW, HOLE_CCW]) for i in range(100)]
+    table = dbf_file([(f"B{i}", i) for i in range(100)], deleted={7})
+    frames = list(read_batches(zipped({"b.shp": shp_file(records), "b.dbf": table}), ["GEOID20"]))
+    assert max(map(len, frames)) < 10
+    assert [g for f in frames for g in f["GEOID20"]] == [f"B{i}" for i in range(100) if i != 7]
+    cut = zipped({"b.shp": shp_file(records)[:-9], "b.dbf": table})  # made-up damage at the very end
+    with pytest.raises(ArchiveError):
+        next(read_batches(cut, ["GEOID20"]))
+
+
 @pytest.mark.parametrize("data", [
     b"PK\x03\x04 made-up broken bytes",
     zipped({"readme.txt": "no shapes"}),
