@@ -12,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import run_dir
 from .bpe import encode_and_decode, read_vocabulary
 from .common import fold, small_batches, stored, table
 from .example_votes import VoteModel, fit_votes, vote
@@ -22,7 +23,10 @@ from .ngram_join import similar_documents
 from .repeated_spans import remove_repeats
 from .rule_ensemble import fit_rules, text_statistics
 from .segment_lattice import fit_words, read_pieces, score_texts
+from .source_divergence import source_divergence
+from .token_alignment import align_tokenizers
 from .vantage_trees import nearest_neighbours
+from .warc import read_archives, record_number, with_revisits, write_archives
 
 #: Scores from here on count as label 1.
 DECISION = 0.3
@@ -122,5 +126,31 @@ def token_round_trip(spark: SparkSession, folder: str, vocabulary: str | None =
     return encode_and_decode(docs, definition, keep_ids=False).drop("text")
 
 
+def token_alignment(spark: SparkSession, folder: str, vocabulary: str | None = None, pieces: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary fit together in every document."""
+    small_batches(spark)
+    with open(pieces or _vocabulary("piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    return align_tokenizers(table(spark, folder, "documents"), read_vocabulary(vocabulary or _vocabulary("byte_bpe_50k.json")), model)
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page as it is read back from WARC archives, in which repeated pages refer to one of them.
+
+    What could not be read is logged beside the records, with its place in the archives.
+    """
+    small_batches(spark)
+    pages = table(spark, folder, "pages").select(F.col("page_id").cast("long").alias("id"), F.col("url").alias("uri"), F.col("html").alias("payload"))
+    scan = stored(read_archives(write_archives(with_revisits(pages), run_dir(spark, "archives")), keep_payload=False), "archive-scan")
+    return scan.where("problem IS NULL").select(record_number(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                                                record_number(F.col("refers_to")).alias("refers_to"))
+
+
+def source_word_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in the words of their documents, and which words set them apart."""
+    small_batches(spark)
+    return source_divergence(table(spark, folder, "documents"))
+
+
 def _decided(scored: DataFrame) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= DECISION).cast("int"))
