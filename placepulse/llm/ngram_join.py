@@ -16,7 +16,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import stored
@@ -27,6 +27,8 @@ from .textbytes import SPACE, mix, shingle_hashes, slabs
 BLOCK_DOCS = 512
 #: Documents of small clusters that share a task.
 TASK_DOCS = 1000
+#: Sets in which frequent fragments are looked for, and parts that the sets with such a fragment are dealt to.
+SAMPLE, PARTS = 20_000, 64
 #: N-grams of a fragment when overlaps are counted.
 FRAGMENT = 4096
 _U64 = np.uint64
@@ -112,6 +114,29 @@ def _roots(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
         ids = least
 
 
+def _met(profiles: DataFrame) -> DataFrame:
+    """Pairs (a, b) that connect all different sets with a fragment in common.
+
+    The fragment keys are shuffled once; each set then meets the smallest one with its key.  Keys that are frequent in a
+    sample of the sets are dealt to parts first, whose smallest sets meet afterwards; a frequent key that the sample
+    misses only takes longer.
+    """
+    sets = profiles.groupBy("s1", "s2").agg(F.min("id").alias("root"), F.first("keys").alias("keys"))
+    share = min(1.0, SAMPLE / max(1, profiles.count()))
+    frequent = profiles.sample(share, 1).select(F.explode("keys").alias("key")).groupBy("key").count() \
+        .where(F.col("count") > SAMPLE // 1000).select("key", F.lit(True).alias("frequent"))
+    keyed = sets.select(F.explode("keys").alias("key"), "root").join(F.broadcast(frequent), "key", "left") \
+        .withColumn("part", F.when(F.col("frequent"), F.pmod(F.xxhash64("root"), F.lit(PARTS))).otherwise(0))
+    least = F.min("root").over(Window.partitionBy("key", "part"))
+    met = keyed.select("root", "key", "frequent", least.alias("a")) \
+        .select("a", F.col("root").alias("b"), F.when(F.col("frequent") & (F.col("a") == F.col("root")), F.col("key")).alias("key")) \
+        .where("a < b OR key IS NOT NULL").distinct()
+    met = stored(met, "ngram-met")
+    parts = met.where("key IS NOT NULL").select("key", "b")
+    between = parts.join(parts.groupBy("key").agg(F.min("b").alias("a")), "key").where("a < b")
+    return met.where("a < b").select("a", "b").unionByName(between.select("a", "b")).distinct()
+
+
 def similar_documents(docs: DataFrame, k: int = 3, percent: int = 90, text_column: str = "text",
                       id_column: str = "doc_id") -> DataFrame:
     """One row for each document: id, ``n_shingles`` (size of its set) and ``component_id``.
@@ -136,14 +161,8 @@ def similar_documents(docs: DataFrame, k: int = 3, percent: int = 90, text_colum
     profiles = source.mapInArrow(profile, "id long, n int, s1 long, s2 long, keys array<long>")
     profiles = stored(profiles, "ngram-profiles")
     filled = profiles.where("n > 0")
-    classes = stored(filled.groupBy("s1", "s2").agg(F.min("id").alias("root"), F.first("keys").alias("keys")), "ngram-classes")
-
     # What is joined below grows with the documents, so it is merged at every size and never broadcast.
-    # Documents that share a fragment: each meets the smallest of them.
-    exploded = classes.select(F.explode("keys").alias("key"), "root")
-    met = exploded.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b").select("key", "a")
-    candidates = connected_components(exploded.join(met.hint("merge"), "key").where("a < root").select("a", F.col("root").alias("b")).distinct())
-    candidates = stored(candidates, "ngram-candidates")
+    candidates = stored(connected_components(_met(filled)), "ngram-candidates")
 
     # Clusters larger than a block are dealt to blocks, and each pair of blocks is one group.
     sizes = candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))
@@ -172,7 +191,8 @@ def similar_documents(docs: DataFrame, k: int = 3, percent: int = 90, text_colum
     linked = stored(source.withColumnRenamed("id", "node").join(placed.hint("merge"), "node").groupBy("task")
                     .applyInArrow(compare, "a long, b long"), "ngram-links")
     found = connected_components(linked) if not linked.isEmpty() else linked.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    roots = classes.select("s1", "s2", "root").join(found, classes["root"] == found["node"], "left") \
+    classes = filled.groupBy("s1", "s2").agg(F.min("id").alias("root"))
+    roots = classes.join(found, classes["root"] == found["node"], "left") \
         .select("s1", "s2", F.coalesce("component", "root").alias("component"))
     grouped = filled.select("id", "n", "s1", "s2").join(roots, ["s1", "s2"]).select("id", "n", "component")
     return grouped.unionByName(profiles.where("n = 0").select("id", "n", F.col("id").alias("component"))) \
