@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.student import t_test_p_value
 from ..functions.typing import nan_to_null
 
 
@@ -25,11 +26,16 @@ def average_rank(value: str, by: str = "year"):
     return F.rank().over(w) + (F.count(F.lit(1)).over(ties) - 1) / 2.0
 
 
+def pearson(x: str, y: str):
+    """Pearson's correlation; null where x or y doesn't vary (Spark's ``corr`` stops with an error there)."""
+    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+
+
 def _pearson_parts(df: DataFrame, x: str, y: str, w: str | None, by: str, prefix: str) -> DataFrame:
     """Per group: unweighted corr and the centred weighted correlation (two passes)."""
     means = df.groupBy(by).agg(
         F.count(F.lit(1)).alias(f"{prefix}n"),
-        nan_to_null(F.corr(x, y)).alias(f"{prefix}r"),
+        pearson(x, y).alias(f"{prefix}r"),
         *([] if w is None else [
             F.try_divide(F.sum(F.col(w) * F.col(x)), F.sum(w)).alias("_mx"),
             F.try_divide(F.sum(F.col(w) * F.col(y)), F.sum(w)).alias("_my")]))
@@ -159,3 +165,28 @@ def sample_per_group(df: DataFrame, n: int, seed: int, by: str = "year") -> Data
     w = Window.partitionBy(by).orderBy(key, *exact, "_copy")
     return (df.withColumn("_copy", F.row_number().over(copies)).withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") <= n).drop("_rn", "_copy"))
+
+
+#: Normal quantile of a two-sided 95 per cent interval.
+Z95 = 1.959964
+
+
+def correlation_tests(df: DataFrame, x: str, y: str, by: str, part: str) -> DataFrame:
+    """Whether x and y are related beyond chance, per (``by``, ``part``) and per ``by`` over all parts (``part`` null).
+
+    Pearson's r with its t value, two-sided p-value and 95 per cent interval (Fisher's transformation).  r is null if x
+    or y doesn't vary.  The test is null without r or with fewer than three different points, as two points always lie
+    on a line; the interval also needs four rows.  On an exact line t is infinite and p is 0.
+    """
+    stats = df.groupingSets([(by,), (by, part)], by, part).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.when((F.min(x) < F.max(x)) & (F.min(y) < F.max(y)), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson(x, y)))).alias("pearson"),
+        F.countDistinct(F.struct(x, y)).alias("points"))
+    r, n = F.col("pearson"), F.col("n")
+    tested = r.isNotNull() & (F.col("points") >= 3)
+    t = F.when(F.abs(r) < 1, r * F.sqrt((n - 2) / (1 - r * r))).otherwise(r * F.lit(math.inf))
+    bound = lambda sign: F.when(tested & (n >= 4), F.when(F.abs(r) < 1, F.tanh(F.atanh(r) + F.try_divide(F.lit(sign * Z95), F.sqrt(n - 3)))).otherwise(r))
+    return stats.select(
+        by, part, "n", "pearson", F.when(tested, t).alias("t_value"),
+        F.when(tested, F.when(F.abs(r) < 1, t_test_p_value(t, n - 2)).otherwise(0.0)).alias("p_value"),
+        bound(-1).alias("ci_low"), bound(1).alias("ci_high"))

@@ -93,6 +93,13 @@ def sentiment_health_correlation(spark: SparkSession, root: str) -> DataFrame:
     return write_csv_report(correlation_table(joined_panel(st)), st.out("correlation"), order_by=["year"])
 
 
+def correlation_significance(spark: SparkSession, root: str) -> DataFrame:
+    """Whether tract sentiment and poor mental health are related beyond chance, per year and per year and state."""
+    rows = correlation_rows(joined_panel(Study(spark, root))).withColumn("statefp", F.substring("GEOID20_tract", 1, 2))
+    tests = R.correlation_tests(rows, "sent_mean_year_tract", "mhlth", "year", "statefp")
+    return write_csv_report(tests, Study(spark, root).out("correlation-tests"), order_by=["year", "statefp"])
+
+
 def decile_curve(spark: SparkSession, root: str, q: int = 10) -> DataFrame:
     rows = correlation_rows(joined_panel(Study(spark, root)))
     return R.quantile_bins(rows, "sent_mean_year_tract", "mhlth", "pop", q).select("year", "bin", "x_med", "y_mean", "n")

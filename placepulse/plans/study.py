@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import blocks as B
 from ..operators import merge as M
-from ..operators.placement import block_edge_index, place_with_confidence
+from ..operators.placement import block_edge_index, coordinates, place_with_confidence
 from ..session import apply_defaults, run_dir, shared_dir
 from ..sources.sinks import write_parquet
 from ..sources.tables import read_table
@@ -128,9 +128,13 @@ class Study:
         """``df`` written to a fresh folder: for tables that several branches of a job start from."""
         return write_parquet(df, self.out(name))
 
-    def place(self, typed: DataFrame, how: str = "inner") -> DataFrame:
-        """Graded placement of typed posts; they are stored first, as placement reads them twice."""
-        return place_with_confidence(self.stored(typed, "typed"), self.national, how, self.block_edges)
+    def place(self, typed: DataFrame, how: str = "inner", posts: DataFrame | None = None) -> DataFrame:
+        """Graded placement of typed posts, made from the raw ``posts`` (all posts, unless given).
+
+        Coordinates are taken from two columns of the raw posts, so that posts are merged and typed only once.
+        """
+        coords = coordinates(self.posts if posts is None else posts)
+        return place_with_confidence(typed, self.national, how, self.block_edges, coords)
 
     @cached_property
     def placed(self) -> DataFrame:

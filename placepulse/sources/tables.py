@@ -71,26 +71,36 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.select(*cols)
 
 
-def read_post_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read hourly gzip TSV post files; every column stays text, the file stem becomes source_file.
+def _stem(prefix: str = ""):
+    """Name of the post file that a text file belongs to."""
+    return F.regexp_extract("file_name", rf"^{prefix}(.*?)\.csv(\.gz)?$", 1)
 
-    Gzip is not splittable, so parallelism is one task per hourly file, which
-    is the archive's natural unit.
+
+def _named(df: DataFrame) -> list:
+    """The columns of text rows; ids are never null, as posts and scores meet on them."""
+    return [F.coalesce(c, F.lit("")).alias(c) if c == "message_id" else c for c in df.columns if c != "file_name"]
+
+
+def read_post_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of hourly gzip TSV post files, and the files that could not be read (see :func:`read_delimited`).
+
+    Every column stays text, the file stem becomes source_file.  Gzip is not splittable, so parallelism is one task per
+    hourly file, which is the archive's natural unit.
     """
-    df = read_delimited(spark, path, POST_TEXT_SCHEMA, "\t", "*.csv*")
-    return df.withColumn("source_file", F.regexp_extract("file_name", r"^(.*?)\.csv(\.gz)?$", 1)).drop("file_name")
+    df, failed = read_delimited(spark, path, POST_TEXT_SCHEMA, "\t", "*.csv*")
+    return df.select(*_named(df), _stem().alias("source_file")), failed
 
 
-def read_score_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read gzip TSV score files ``score_STEM.csv.gz`` as (message_id, score, source_file)."""
-    df = read_delimited(spark, path, SCORE_TEXT_SCHEMA, "\t", "score_*.csv*")
-    return df.withColumn("source_file", F.regexp_extract("file_name", r"^score_(.*?)\.csv(\.gz)?$", 1)).drop("file_name")
+def read_score_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Gzip TSV score files ``score_STEM.csv.gz`` as (message_id, score, source_file), and those that could not be read."""
+    df, failed = read_delimited(spark, path, SCORE_TEXT_SCHEMA, "\t", "score_*.csv*")
+    return df.select(*_named(df), _stem("score_").alias("source_file")), failed
 
 
-def read_health_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read tract health CSV releases with the tract id kept as text and the file name as a column."""
-    df = read_delimited(spark, path, HEALTH_CSV_SCHEMA, pattern="*.csv*")
-    return df.select(F.col("file_name").alias("source_file"), *HEALTH_CSV_SCHEMA.fieldNames())
+def read_health_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Tract health CSV releases with the tract id kept as text and the file name, and those that could not be read."""
+    df, failed = read_delimited(spark, path, HEALTH_CSV_SCHEMA, pattern="*.csv*")
+    return df.select(F.col("file_name").alias("source_file"), *HEALTH_CSV_SCHEMA.fieldNames()), failed
 
 
 def list_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:

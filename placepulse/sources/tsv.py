@@ -20,6 +20,8 @@ from __future__ import annotations
 import csv
 import os
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,64 +43,82 @@ def _qualified(spark: SparkSession, path: str) -> str:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()
 
 
-def _header_lines(batches):
+def _inspect(batches):
+    """The header line of each file, and why it can't be read as a whole."""
     import pyarrow as pa
 
     for batch in batches:
-        headers = []
+        headers, problems = [], []
         for path in batch["path"].to_pylist():
             fs, inner = _file_system(path)
-            with fs.open_input_stream(inner, compression="detect") as raw:
-                line = b""
-                while b"\n" not in line and (more := raw.read(4096)):
-                    line += more
+            line, problem = b"", None
+            try:
+                with fs.open_input_stream(inner, compression="detect") as raw:
+                    while b"\n" not in line and (more := raw.read(4096)):
+                        line += more
+                    while raw.read(1 << 20):  # a damaged file shows only at its checksum
+                        pass
+            except OSError as error:
+                problem = f"unreadable: {error}"
             headers.append(line.split(b"\n")[0].decode("utf-8-sig", "replace").rstrip("\r"))
-        yield pa.record_batch([batch["path"], pa.array(headers, pa.string())], names=["path", "header"])
+            problems.append(problem)
+        yield pa.record_batch([batch["path"], pa.array(headers, pa.string()), pa.array(problems, pa.string())],
+                              names=["path", "header", "problem"])
 
 
-def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",", pattern: str = "*") -> DataFrame:
-    """Rows of all files under ``path`` whose name matches ``pattern``, with the schema's columns and ``file_name``.
+def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
+                   pattern: str = "*") -> tuple[DataFrame, DataFrame]:
+    """Rows of all files under ``path`` whose name matches ``pattern``, and the files that could not be read.
 
-    Columns are found by header name, whatever their order; others are ignored.  A file that lacks one of them is an
-    error; empty files have no rows.  Values that don't fit their column's type are null.
+    Rows have the schema's columns and ``file_name``.  Columns are found by header name, whatever their order; others are
+    ignored.  Quoted values may hold separators, line breaks and doubled quotes; backslashes are plain text.  Empty
+    values, and values that don't fit their column's type, are null.  Empty files have no rows.
+
+    Files that lack a column or are damaged give no rows.  They are listed in the second table (``path``, ``problem``),
+    and all others are read.
     """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", pattern)
              .load(path).select("path"))
-    # One row per different header; the paths are what Spark's own file listing holds, too.
-    headers = (files.mapInArrow(_header_lines, "path string, header string").where("header <> ''")
-               .groupBy("header").agg(F.collect_list("path").alias("paths")).collect())
-    parts = []
-    for header, paths in headers:
-        names = [n.strip() for n in next(csv.reader([header], delimiter=sep))]
+    # One row per different header and problem; the paths are what Spark's own file listing holds, too.
+    headers = (files.mapInArrow(_inspect, "path string, header string, problem string").where("header <> '' OR problem IS NOT NULL")
+               .groupBy("header", "problem").agg(F.collect_list("path").alias("paths")).collect())
+    parts, failed = [], []
+    for header, problem, paths in headers:
+        names = [n.strip() for n in next(csv.reader([header], delimiter=sep), [])]
         missing = [c for c in schema.names if c not in names]
-        if missing:
-            raise ValueError(f"{paths[0]} lacks columns {missing}; has {names}")
+        if problem or missing:
+            failed += [(p, problem or f"lacks columns {missing}; has {names}") for p in paths]
+            continue
         fields = [T.StructField(n, schema[n].dataType) if n in schema.names and names.index(n) == i
                   else T.StructField(f"_unused_{i}", T.StringType()) for i, n in enumerate(names)]
-        parts.append(spark.read.schema(T.StructType(fields)).option("sep", sep).option("header", True)
-                     .csv(paths).select(*schema.names, F.col("_metadata.file_name").alias("file_name")))
+        rows = (spark.read.schema(T.StructType(fields)).option("sep", sep).option("header", True).option("multiLine", True)
+                .option("escape", '"').csv(paths))
+        parts.append(rows.select(*[F.nullif(n, F.lit("")).alias(n) if schema[n].dataType == T.StringType() else n for n in schema.names],
+                                 F.col("_metadata.file_name").alias("file_name")))
     if not parts:
-        return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("file_name", T.StringType())]))
-    return reduce(DataFrame.unionByName, parts)
+        parts.append(spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("file_name", T.StringType())])))
+    return reduce(DataFrame.unionByName, parts), spark.createDataFrame(failed, "path string, problem string")
 
 
 def _tsv_field(v) -> str:
-    if v is None or v != v:  # pandas turns null numbers into NaN
+    """A value as text that :func:`read_delimited` reads back; null and the empty text are the same."""
+    if v is None:
         return ""
     if isinstance(v, float):
-        return repr(v)
-    return str(v).replace("\t", " ").replace("\n", " ")
+        return "NaN" if v != v else repr(v)
+    text = str(v)
+    return '"' + text.replace('"', '""') + '"' if any(c in text for c in '\t\n\r"') else text
 
 
 def write_tsv_per_key(df: DataFrame, root: str, key: str, name, columns) -> DataFrame:
     """Write one gzip TSV per distinct ``key``; returns (key, path, rows) per written file."""
     n = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    parts = df.select(key, *columns).repartition(int(n), key).sortWithinPartitions(key)
+    parts = df.select(F.col(key).alias("_key"), *columns).repartition(int(n), "_key").sortWithinPartitions("_key")
     header = "\t".join(columns) + "\n"
     target = _qualified(df.sparkSession, root)
 
     def write(batches):
-        import pandas as pd
+        import pyarrow as pa
         from pyspark import TaskContext
 
         ctx = TaskContext.get()
@@ -113,8 +133,9 @@ def write_tsv_per_key(df: DataFrame, root: str, key: str, name, columns) -> Data
                 fs.move(tmp, final)
                 done.append((current, final, rows))
 
-        for pdf in batches:
-            for k, grp in pdf.groupby(key, sort=False):
+        for batch in batches:
+            records = zip(*(c.to_pylist() for c in batch.columns), strict=True)
+            for k, group in groupby(records, key=itemgetter(0)):
                 if k != current:
                     close()
                     current, rows = k, 0
@@ -123,13 +144,11 @@ def write_tsv_per_key(df: DataFrame, root: str, key: str, name, columns) -> Data
                     tmp = os.path.join(folder, f".{file}.{attempt}.tmp")
                     out = fs.open_output_stream(tmp, compression="gzip")
                     out.write(header.encode())
-                lines = ["\t".join(_tsv_field(v) for v in rec) + "\n"
-                         for rec in grp[columns].itertuples(index=False, name=None)]
+                lines = ["\t".join(map(_tsv_field, record[1:])) + "\n" for record in group]
                 out.write("".join(lines).encode())
                 rows += len(lines)
         close()
-        yield pd.DataFrame(done, columns=[key, "path", "rows"]) if done else pd.DataFrame(
-            {key: pd.Series([], dtype=object), "path": pd.Series([], dtype=object), "rows": pd.Series([], dtype="int64")})
+        if done:
+            yield pa.RecordBatch.from_pylist([dict(zip((key, "path", "rows"), d, strict=True)) for d in done])
 
-    schema = f"{key} string, path string, rows long"
-    return parts.mapInPandas(write, schema)
+    return parts.mapInArrow(write, f"{key} string, path string, rows long")

@@ -3,8 +3,7 @@
 import gzip
 import os
 
-import pytest
-
+from placepulse.plans.archive import merge_text_archive
 from placepulse.sources.sinks import write_score_files
 from placepulse.sources.tables import list_files, read_health_csv, read_post_files, read_score_files
 
@@ -23,7 +22,7 @@ def test_posts_are_read_by_name_in_any_order(spark, tmp_path):
     write(tmp_path / "2020_01_01_00_00.csv.gz", [POST_HEADER, [row[c] for c in POST_HEADER]])
     write(tmp_path / "2021_01_01_00_00.csv.gz", [other, [{**row, "extra": "x"}[c] for c in other]])
     (tmp_path / "2022_01_01_00_00.csv.gz").write_bytes(b"")
-    rows = read_post_files(spark, str(tmp_path)).collect()
+    rows = read_post_files(spark, str(tmp_path))[0].collect()
     assert sorted(r.source_file for r in rows) == ["2020_01_01_00_00", "2021_01_01_00_00"]
     assert all({c: r[c] for c in POST_HEADER} == row for r in rows)
 
@@ -31,15 +30,44 @@ def test_posts_are_read_by_name_in_any_order(spark, tmp_path):
 def test_health_files_with_extra_columns(spark, tmp_path):
     names = ["StateAbbr", "StateDesc", "TractFIPS", "TotalPopulation", "MAMMOUSE_CrudePrev", "MHLTH_CrudePrev"]
     write(tmp_path / "a_2020_release_20200101.csv", [names, ["AL", "Alabama", "01001020100", "1912", "70.5", ""]], ",")
-    r = read_health_csv(spark, str(tmp_path)).first()
+    r = read_health_csv(spark, str(tmp_path))[0].first()
     assert (r.source_file, r.StateAbbr, r.TractFIPS, r.TotalPopulation) == ("a_2020_release_20200101.csv", "AL", "01001020100", 1912)
     assert (r.MHLTH_CrudePrev, r.MAMMOUSE_CrudePrev) == (None, 70.5)
 
 
-def test_missing_column_is_an_error(spark, tmp_path):
+def test_unreadable_files_are_reported_and_others_read(spark, tmp_path):
     write(tmp_path / "score_x.csv.gz", [["message_id", "points"], ["1", "0.5"]])
-    with pytest.raises(ValueError, match="score"):
-        read_score_files(spark, str(tmp_path))
+    write(tmp_path / "score_y.csv.gz", [["score", "message_id"], ["0.5", "007"], ["NaN", "8"], ["", "9"]])
+    write(tmp_path / "score_z.csv.gz", [["message_id", "score"], *[[str(i), str(i / 997)] for i in range(5000)]])
+    damaged = (tmp_path / "score_z.csv.gz").read_bytes()
+    (tmp_path / "score_z.csv.gz").write_bytes(damaged[:len(damaged) // 2])
+    rows, failed = read_score_files(spark, str(tmp_path))
+    assert [(r.message_id, str(r.score), r.source_file) for r in rows.orderBy("message_id").collect()] == \
+        [("007", "0.5", "y"), ("8", "nan", "y"), ("9", "None", "y")]
+    problems = {os.path.basename(r.path): r.problem for r in failed.collect()}
+    assert set(problems) == {"score_x.csv.gz", "score_z.csv.gz"}
+    assert "'score'" in problems["score_x.csv.gz"] and "unreadable" in problems["score_z.csv.gz"]
+
+
+def test_archive_of_text_files_is_merged(spark, tmp_path):
+    # Made-up texts with everything that could be mistaken for the file's own format.
+    texts = ["plain", 'say "hi"', '"', "a\tb", "two\nlines\r\nthree", " blanks ", "back\\slash\\", "", None, "é 漢 \U0001f600", "#no comment", "NaN"]
+
+    def quoted(value):
+        return "" if value is None else '"' + value.replace('"', '""') + '"'
+
+    posts = [{**dict.fromkeys(POST_HEADER, "x"), "message_id": f"00{i}", "text": t} for i, t in enumerate(texts)]
+    for name, header in (("2020_01_01_00_00", ["lang", *POST_HEADER]), ("2021_01_01_00_00", POST_HEADER[::-1]), ("2022_01_01_00_00", POST_HEADER[1:])):
+        write(tmp_path / "posts" / f"{name}.csv.gz", [header, *[[quoted(p.get(c)) for c in header] for p in posts]])
+    scores = [[p["message_id"], "0.5"] for p in posts]
+    write(tmp_path / "a" / "score_2020_01_01_00_00.csv.gz", [["message_id", "score"], *scores])
+    write(tmp_path / "a" / "score_2021_01_01_00_00.csv.gz", [["id", "score"], *scores])
+    write(tmp_path / "b" / "score_2021_01_01_00_00.csv.gz", [["score", "model", "message_id"], *[[s, "m", i] for i, s in scores]])
+    merged = merge_text_archive(spark, *(str(tmp_path / d) for d in ("posts", "a", "b", "out"))).collect()
+    assert sorted((r.source_file[:4], r.message_id, r.text or "", r.origin, r.score) for r in merged) == sorted(
+        (y, p["message_id"], p["text"] or "", o, 0.5) for p in posts for y, o in (("2020", "original"), ("2021", "recomputed")))
+    failed = spark.read.csv(str(tmp_path / "out" / "failed"), header=True).collect()
+    assert sorted(os.path.basename(r.path) for r in failed) == ["2022_01_01_00_00.csv.gz", "score_2021_01_01_00_00.csv.gz"]
 
 
 def test_score_files_round_trip(spark, tmp_path):
@@ -49,6 +77,6 @@ def test_score_files_round_trip(spark, tmp_path):
                                 out, str(tmp_path / "log"))
     assert {(r.source_file, r.rows) for r in written.collect()} == {("f1", 2), ("f2", 1)}
     assert sorted(os.listdir(out)) == ["score_f1.csv.gz", "score_f2.csv.gz"]
-    back = read_score_files(spark, out).select("source_file", "message_id", "score")
+    back = read_score_files(spark, out)[0].select("source_file", "message_id", "score")
     assert {tuple(r) for r in back.collect()} == set(rows)
     assert {r.path for r in list_files(spark, out).collect()} == {"score_f1.csv.gz", "score_f2.csv.gz"}
