@@ -214,7 +214,7 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top_terms: int = 10)
         (F.col("count") * (distance(F.col("p"), F.col("missing_b")) - distance(F.col("missing"), F.col("missing_b")))).alias("value"))
     paths = shares.groupBy("lang", "term").agg(F.array_sort(F.collect_list(F.struct("at", "p"))).alias("path"))         .where(F.size("path") > 1).groupBy("lang", "path").agg(F.count(F.lit(1)).alias("terms"))
     missing = sources.where("terms > 0").groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("at", "missing"))).alias("s"))         .select("lang", F.col("s.missing").alias("missing"))
-    both = pair_corrections(paths.repartitionByRange("lang", "path").sortWithinPartitions("lang", "path"), missing)
+    both = pair_corrections(paths.sortWithinPartitions("lang", "path"), missing)
     pairs = none.unionByName(one).unionByName(both).groupBy("lang", "a", "b").agg(F.sum("value").alias("value"))
 
     names = F.broadcast(sources.select("lang", "source", "at"))

@@ -30,6 +30,8 @@ from .hot_keys import join_groups
 #: A blank at which a new word starts; it belongs to the word, and every text gets one in front.
 WORD_START = re.compile(r" (?<=\S )(?!\Z)")
 BLANK = "▁"  # stands for a blank in the pieces of a sentencepiece model
+#: What follows a token in a word's groups: one of its kind, one of the other kind, another group, or nothing.
+SIGNS = (",", "|", ";", "")
 #: Characters that are aligned at once.
 PART = 1 << 20
 #: Words, and links in them, that a worker keeps.
@@ -65,6 +67,10 @@ class Aligner:
             raise ValueError("the sentencepiece model joins words, so that texts can't be aligned word by word")
         self.second_bytes = [bytes([int(p[3:-1], 16)]) if self.second.is_byte(i) else p.replace(BLANK, " ").encode()
                              for i, p in enumerate(pieces)]
+        self.first_lengths = np.array([len(self.first_bytes[i]) for i in range(len(self.first_bytes))])
+        self.second_lengths = np.array([*map(len, self.second_bytes)])
+        self.signed = [f"{i}{sign}" for i in range(max(len(self.first_bytes), len(self.second_bytes))) for sign in SIGNS]
+        self.signed_lengths = np.array([*map(len, self.signed)])
         self._forget()
 
     def _forget(self) -> None:
@@ -73,42 +79,47 @@ class Aligner:
         self.sizes = np.zeros((0, len(MEASURES)), np.int64)  # all zero for words that don't come back whole
         self.links = np.zeros(0, np.int64)
 
-    def pair(self, a: int, b: int) -> int:
+    def pair(self, a, b):
+        """One number for a token of either side."""
         return a * len(self.second_bytes) + b
 
-    def align_word(self, word: str, a: list[int], b: list[int]) -> tuple[str, int, list[int]]:
-        """Groups as text, their number, and the linked pairs of a word's tokens; no links if the bytes differ."""
-        first = [self.first_bytes[i] for i in a]
-        second = [self.second_bytes[i] for i in b]
-        if not b"".join(first) == b"".join(second) == (" " + word).encode():
-            return "", 0, []
-        links, groups = [], []
-        i = j = group_a = group_b = 0
-        end_a, end_b = len(first[0]), len(second[0])
-        while True:
-            links.append(self.pair(a[i], b[j]))
-            step_a, step_b = end_a <= end_b, end_b <= end_a
-            i, j = i + step_a, j + step_b
-            if step_a and step_b:
-                groups.append(",".join(map(str, a[group_a:i])) + "|" + ",".join(map(str, b[group_b:j])))
-                if i == len(a):
-                    return ";".join(groups), len(groups), links
-                group_a, group_b = i, j
-            end_a += len(first[i]) if step_a else 0
-            end_b += len(second[j]) if step_b else 0
+    def align_words(self, a: list[list[int]], b: list[list[int]]) -> tuple[np.ndarray, list[str], np.ndarray]:
+        """Measures and groups of each word, and the linked pairs of all words.
+
+        ``a`` and ``b`` hold each word's tokens, whose bytes agree.  Laid end to end, the ends of all tokens cut the words
+        into pieces, and each piece lies in one token of either side: a link.
+        """
+        n_a, n_b = np.array([*map(len, a)]), np.array([*map(len, b)])
+        x, y = np.fromiter(chain.from_iterable(a), np.int64), np.fromiter(chain.from_iterable(b), np.int64)
+        ends_a, ends_b = np.cumsum(self.first_lengths[x]), np.cumsum(self.second_lengths[y])
+        cuts, common = np.union1d(ends_a, ends_b), np.intersect1d(ends_a, ends_b)
+        links = self.pair(x[np.searchsorted(ends_a, cuts)], y[np.searchsorted(ends_b, cuts)])
+        word_ends = np.append(0, ends_a)[np.cumsum(n_a)]
+        n_groups, n_links = (np.diff(np.searchsorted(c, word_ends, "right"), prepend=0) for c in (common, cuts))
+
+        # A group's tokens of the first side come first, each with the sign that follows it.
+        in_a, in_b = np.searchsorted(common, ends_a), np.searchsorted(common, ends_b)
+        signs = np.empty(len(x) + len(y), np.int64)
+        signs[np.arange(len(x)) + np.searchsorted(in_b, in_a)] = x * len(SIGNS) + (np.diff(in_a, append=-1) != 0)
+        ends_group = 2 * (np.diff(in_b, append=-1) != 0) + np.isin(ends_b, word_ends)
+        signs[np.arange(len(y)) + np.searchsorted(in_a, in_b, "right")] = y * len(SIGNS) + ends_group
+        text = "".join([self.signed[i] for i in signs.tolist()])
+        ends = np.append(0, np.cumsum(self.signed_lengths[signs]))[np.append(0, np.cumsum(n_a + n_b))].tolist()
+        groups = [text[i:j] for i, j in zip(ends, ends[1:])]
+        return np.stack((n_a, n_b, n_groups, n_links), 1), groups, links
 
     def _learn(self, words: list[str]) -> None:
         a = [e.ids for e in self.first.encode_batch([" " + w for w in words], add_special_tokens=False)]
         b = self.second.encode(words, num_threads=1)
-        sizes, links = [], []
-        for word, x, y in zip(words, a, b, strict=True):
-            groups, n_groups, found = self.align_word(word, x, y)
-            self.known[word] = len(self.groups)
-            self.groups.append(groups)
-            sizes.append((len(x), len(y), n_groups, len(found)) if found else (0,) * len(MEASURES))
-            links += found
-        self.sizes = np.concatenate((self.sizes, np.array(sizes, np.int64).reshape(-1, len(MEASURES))))
-        self.links = np.concatenate((self.links, np.array(links, np.int64)))
+        join = lambda ids, tokens: b"".join([tokens[i] for i in ids])
+        for i, word in enumerate(words):
+            if not join(a[i], self.first_bytes) == join(b[i], self.second_bytes) == (" " + word).encode():
+                a[i] = b[i] = []
+        self.known.update(zip(words, range(len(self.groups), len(self.groups) + len(words)), strict=True))
+        sizes, groups, links = self.align_words(a, b)
+        self.groups += groups
+        self.sizes = np.concatenate((self.sizes, sizes))
+        self.links = np.concatenate((self.links, links))
 
     def align(self, texts: list[str]) -> tuple[np.ndarray, list[str], tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Measures of each text, digests of their groups, and linked pairs as (text, pair, times), sorted."""
