@@ -29,6 +29,10 @@ BLOCK_DOCS = 512
 TASK_DOCS = 1000
 #: Sets in which frequent fragments are looked for, and parts that the sets with such a fragment are dealt to.
 SAMPLE, PARTS = 20_000, 64
+#: Documents whose n-grams are counted, and in how many of them an n-gram is frequent.
+GRAM_SAMPLE, FREQUENT = 10_000, 3
+#: Orders in which a set is cut without fragments of frequent n-grams alone.
+TRIES = 2
 #: N-grams of a fragment when overlaps are counted.
 FRAGMENT = 4096
 _U64 = np.uint64
@@ -46,7 +50,7 @@ def ngram_sets(column, k: int):
 
 @lru_cache(4096)
 def _fragments(size_class: int, percent: int) -> tuple[int, int, int]:
-    """For smaller sets of a size class: its largest size, number of fragments, and how many may be empty.
+    """For smaller sets of a size class: its largest size, number of fragments, and how many may say nothing.
 
     Sets of sizes up to s that reach the similarity differ in at most s * (100 - percent) / percent n-grams.
     """
@@ -54,16 +58,23 @@ def _fragments(size_class: int, percent: int) -> tuple[int, int, int]:
     differ = largest * (100 - percent) // percent
     if not differ:
         return largest, 0, 0
-    empty = int(2 * (differ + 1) * np.exp(-max(1, lowest) / (differ + 1)))
-    return largest, differ + 1 + empty, empty
+    spare = int(4 * (differ + 1) * np.exp(-max(1, lowest) / (differ + 1)))
+    return largest, differ + 1 + spare, spare
 
 
-def fragment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which any two different sets with at least ``percent`` per cent similarity share one."""
+def fragment_keys(grams: np.ndarray, percent: int, frequent: np.ndarray | None = None) -> np.ndarray:
+    """Keys of which any two different sets with at least ``percent`` per cent similarity share one.
+
+    ``frequent`` may hold n-grams of passages that many texts share, sorted and the same for all sets.  Fragments of such
+    n-grams alone would bring all these texts together, so they are left out where enough other fragments are left.
+    """
     n, keys = len(grams), []
+    rare = np.ones(n, bool)
+    if frequent is not None and len(frequent):
+        rare = frequent[np.minimum(np.searchsorted(frequent, grams), len(frequent) - 1)] != grams
     size_class = int(np.log(n) / np.log(1.5) + 1e-9) + 1 if n else -1
     while size_class >= 0:
-        largest, number, empty = _fragments(size_class, percent)
+        largest, number, spare = _fragments(size_class, percent)
         if int(1.5 ** size_class) > n and largest > n and size_class and _fragments(size_class - 1, percent)[0] >= n:
             size_class -= 1  # a class above that of the set
             continue
@@ -71,14 +82,20 @@ def fragment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
             break  # the sets of this class are too small for this one
         # Empty fragments say nothing.  A set with too many of them is cut anew, in another order, as is its partner.
         for seed in count() if number else ():
-            order = grams if not seed else np.sort(mix(grams + _U64(seed)))
+            order, telling = grams, rare
+            if seed:
+                order = mix(grams + _U64(seed))
+                by_value = np.argsort(order)
+                order, telling = order[by_value], rare[by_value]
+            if seed >= TRIES:
+                telling = np.ones(n, bool)
             places = ((order >> _U64(32)) * _U64(number)) >> _U64(32)
             cuts = np.searchsorted(places, np.arange(number + 1, dtype=_U64))
             sums = np.concatenate((np.zeros(1, _U64), np.cumsum(mix(order), dtype=_U64)))
-            full = np.flatnonzero(np.diff(cuts))
+            full = np.flatnonzero(np.diff(np.append(0, np.cumsum(telling))[cuts]))
             salt = _U64((size_class * 1_000_003 + seed) * 1_000_003)
             keys.append(mix(sums[cuts[full + 1]] - sums[cuts[full]] + mix(full.astype(_U64) + salt)))
-            if number - len(full) <= empty or n < 2:
+            if number - len(full) <= spare or n < 2:
                 break
         size_class -= 1
     return np.concatenate(keys) if keys else np.zeros(0, _U64)
@@ -114,6 +131,18 @@ def _roots(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
         ids = least
 
 
+def frequent_grams(source: DataFrame, k: int) -> np.ndarray:
+    """N-grams that several documents of a sample share, sorted: at most a third of all n-grams in the sample."""
+    def grams(batches):
+        for batch in batches:
+            found = [s.view(np.int64) for _, s in ngram_sets(batch["text"], k)]
+            yield pa.record_batch([pa.array(np.concatenate((np.zeros(0, np.int64), *found)))], names=["gram"])
+
+    sample = source.sample(min(1.0, GRAM_SAMPLE / max(1, source.count())), 1)
+    shared = sample.select("text").mapInArrow(grams, "gram long").groupBy("gram").count().where(F.col("count") >= FREQUENT).select("gram")
+    return np.sort(shared.toArrow()["gram"].to_numpy().view(_U64))
+
+
 def _met(profiles: DataFrame) -> DataFrame:
     """Pairs (a, b) that connect all different sets with a fragment in common.
 
@@ -148,10 +177,12 @@ def similar_documents(docs: DataFrame, k: int = 3, percent: int = 90, text_colum
     """
     source = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id IS NOT NULL")
 
+    common = source.sparkSession.sparkContext.broadcast(frequent_grams(source, k))
+
     def profile(batches):
         for batch in batches:
             found = [(len(s), int(mix(s).sum(dtype=_U64).view(np.int64)), int(mix(s ^ _U64(1)).sum(dtype=_U64).view(np.int64)),
-                      fragment_keys(s, percent).view(np.int64)) for _, s in ngram_sets(batch["text"], k)]
+                      fragment_keys(s, percent, common.value).view(np.int64)) for _, s in ngram_sets(batch["text"], k)]
             sizes, first, second, keys = zip(*found, strict=True) if found else ((), (), (), ())
             offsets = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             keys = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate((np.zeros(0, np.int64), *keys))))

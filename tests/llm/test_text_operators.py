@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from placepulse.llm import ngram_join
 from placepulse.llm.bpe import encode_and_decode, read_vocabulary
 from placepulse.llm.frequent_lines import drop_frequent_lines
 from placepulse.llm.jobs import SHARED_LINES_SQL
@@ -53,10 +54,29 @@ def test_fragments_of_similar_sets_agree():
         both = len(np.intersect1d(left, right))
         if both < len(np.union1d(left, right)) and 100 * both >= percent * (len(left) + len(right) - both):
             pairs += 1
-            assert len(np.intersect1d(fragment_keys(left, percent), fragment_keys(right, percent)))
+            # Whichever n-grams count as frequent, similar sets share a key.
+            for part in (0, 0.1, 0.5, 1):
+                frequent = np.union1d(left, right)
+                frequent = frequent[rng.random(len(frequent)) < part]
+                assert len(np.intersect1d(fragment_keys(left, percent, frequent), fragment_keys(right, percent, frequent)))
     assert pairs > 300
 
 
+def test_shared_passages_bring_no_texts_together():
+    rng = np.random.default_rng(6)
+    passage = rng.integers(0, 2**63, 60).astype(np.uint64)
+    sets = [np.union1d(passage, rng.integers(0, 2**63, 400).astype(np.uint64)) for _ in range(300)]
+    keys = np.concatenate([np.unique(fragment_keys(s, 80, np.sort(passage))) for s in sets])
+    assert len(np.unique(keys)) == len(keys)
+
+
+def test_frequent_fragments_lose_no_link(spark, docs, monkeypatch):
+    plain = {tuple(r) for r in similar_documents(docs, 3, 80).collect()}
+    for name, value in (("SAMPLE", 1000), ("PARTS", 3)):
+        monkeypatch.setattr(ngram_join, name, value)
+    assert {tuple(r) for r in similar_documents(docs, 3, 80).collect()} == plain
+
+
 @pytest.mark.parametrize(("k", "percent"), [(3, 90), (5, 80)])
 def test_similar_documents(docs, k, percent):
     sets = {}
