@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from ..functions.student import t_test_p_value
 from ..functions.typing import nan_to_null
+from .stats import pearson
 
 
 def average_rank(value: str, by: str = "year"):
@@ -26,11 +27,6 @@ def average_rank(value: str, by: str = "year"):
     return F.rank().over(w) + (F.count(F.lit(1)).over(ties) - 1) / 2.0
 
 
-def pearson(x: str, y: str):
-    """Pearson's correlation; null where x or y doesn't vary (Spark's ``corr`` stops with an error there)."""
-    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-
-
 def _pearson_parts(df: DataFrame, x: str, y: str, w: str | None, by: str, prefix: str) -> DataFrame:
     """Per group: unweighted corr and the centred weighted correlation (two passes)."""
     means = df.groupBy(by).agg(

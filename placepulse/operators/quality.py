@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from ..functions.typing import pct
 from .archive import RESCORE_PATH
-from .prefix import exact_quantiles, ranked_running_sums
+from .prefix import ranked_running_sums
+from .stats import pearson
 
 TOLERANCE = 0.001
 PASS_CORR = 0.99
@@ -74,7 +75,7 @@ def _diff_stats():
         F.max("diff").alias("max_abs_diff"),
         F.count(F.when(F.col("diff") == 0, True)).alias("exact_matches"),
         F.count(F.when(F.col("diff") <= TOLERANCE, True)).alias("within_tolerance"),
-        F.corr("original", "recomputed").alias("_corr"),
+        pearson("original", "recomputed").alias("_corr"),
     ]
 
 
@@ -97,6 +98,21 @@ def compare_by_file(original: DataFrame, recomputed: DataFrame) -> DataFrame:
         verdict(corr, F.col("mean_abs_diff")).alias("verdict"))
 
 
+def medians(rows: DataFrame, value: str) -> DataFrame:
+    """``median`` of the non-null values of each ``group``.
+
+    It comes from counts of different values in a distributed order, so neither a large group nor many equal values fill
+    one task.
+    """
+    values = rows.where(F.col(value).isNotNull()).groupBy("group", value).agg(F.count(F.lit(1)).alias("times"))
+    ranked = ranked_running_sums(values, ["group", value], ["times"])
+    spans = ranked.groupBy("group").agg(F.min(F.col("cum_times") - F.col("times")).alias("before"), F.sum("times").alias("total"))
+    place = F.col("cum_times") - F.col("before")
+    value_at = lambda k: F.min(F.when(place >= k, F.col(value)))
+    return ranked.join(spans, "group").groupBy("group").agg(
+        ((value_at(F.floor((F.col("total") + 1) / 2)) + value_at(F.floor(F.col("total") / 2) + 1)) / 2).alias("median"))
+
+
 def compare_overall(original: DataFrame, recomputed: DataFrame) -> DataFrame:
     """All pairs pooled: one row of statistics, the verdict and the count of failing files."""
     pairs = score_pairs(original, recomputed)
@@ -106,8 +122,7 @@ def compare_overall(original: DataFrame, recomputed: DataFrame) -> DataFrame:
         *_diff_stats(),
         F.avg("original").alias("mean_original"), F.stddev_samp("original").alias("std_original"),
         F.avg("recomputed").alias("mean_recomputed"), F.stddev_samp("recomputed").alias("std_recomputed"))
-    # The pooled median is taken from a distributed ranking, not one aggregation buffer.
-    median = exact_quantiles(pairs, "diff", (0.5,)).select(F.col("q0")).scalar()
+    median = medians(pairs.select(F.lit("all").alias("group"), "diff"), "diff").select("median").scalar()
     failed = by_file.agg(F.count(F.when(F.col("verdict") == "fail", True))).scalar()
     corr = F.when(~F.isnan("_corr"), F.col("_corr"))
     return stats.select(
@@ -140,8 +155,7 @@ def promotion_plan(report: DataFrame, listing: DataFrame, overwrite: bool = Fals
 def drift(original: DataFrame, recomputed: DataFrame) -> DataFrame:
     """Per model and year of the files: pairs, both means, and mean, median and maximum percentage difference.
 
-    The percentage is relative to the original score and exists only where that is above 0.  Medians come from
-    counts of different values in a distributed order, so neither a large year nor many equal values fill one task.
+    The percentage is relative to the original score and exists only where that is above 0.
     """
     pct_diff = F.when(F.col("original") > 0, 100 * F.col("diff") / F.col("original"))
     year = F.substring("source_file", 1, 4).try_cast("int")
@@ -150,12 +164,6 @@ def drift(original: DataFrame, recomputed: DataFrame) -> DataFrame:
     stats = pairs.groupBy("model", "year").agg(
         F.count(F.lit(1)).alias("pairs"), F.avg("original").alias("mean_original"), F.avg("recomputed").alias("mean_recomputed"),
         F.count("pct").alias("pct_pairs"), F.avg("pct").alias("mean_pct_diff"), F.max("pct").alias("max_pct_diff"))
-    values = pairs.where("pct IS NOT NULL").groupBy(group, "pct").agg(F.count(F.lit(1)).alias("times"))
-    ranked = ranked_running_sums(values, ["group", "pct"], ["times"])
-    spans = ranked.groupBy("group").agg(F.min(F.col("cum_times") - F.col("times")).alias("before"), F.sum("times").alias("total"))
-    place = F.col("cum_times") - F.col("before")
-    value_at = lambda k: F.min(F.when(place >= k, F.col("pct")))
-    medians = ranked.join(spans, "group").groupBy("group").agg(
-        ((value_at(F.floor((F.col("total") + 1) / 2)) + value_at(F.floor(F.col("total") / 2) + 1)) / 2).alias("median_pct_diff"))
-    return stats.withColumn("group", group).join(medians, "group", "left").select(
+    middle = medians(pairs.select(group, "pct"), "pct").withColumnRenamed("median", "median_pct_diff")
+    return stats.withColumn("group", group).join(middle, "group", "left").select(
         "model", "year", "pairs", "mean_original", "mean_recomputed", "pct_pairs", "mean_pct_diff", "median_pct_diff", "max_pct_diff")

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import decimal
 import hashlib
+import math
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -34,10 +35,12 @@ def _round(v, digits: int):
         return None
     try:
         f = float(v)
-    except (TypeError, ValueError):
+    except (TypeError, ValueError, OverflowError):
         return None
-    if f != f:
+    if not math.isfinite(f):
         return None
+    if abs(f) >= 1e15:  # no decimal places left to round
+        return f
     q = decimal.Decimal(1).scaleb(-digits)
     return float(decimal.Decimal(repr(f)).quantize(q, rounding=decimal.ROUND_HALF_UP))
 

@@ -53,5 +53,5 @@ def test_sample_ignores_last_digits(spark):
     assert take(rows) == take(shifted) and len(take(rows)) == 20
 
 
-def test_null_scores_are_written_empty():
-    assert [_tsv_field(v) for v in (None, float("nan"), 0.5, "a\tb")] == ["", "", "0.5", "a b"]
+def test_written_values_can_be_told_apart():
+    assert [_tsv_field(v) for v in (None, float("nan"), 0.5, "a\tb")] == ["", "NaN", "0.5", '"a\tb"']
