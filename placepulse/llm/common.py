@@ -39,6 +39,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def others(docs: DataFrame, *added: str) -> list[str]:
+    """Columns of ``docs`` that stay beside the ``added`` ones; one of the same name, in whatever case, is replaced."""
+    names = {name.lower() for name in added}
+    return [c for c in docs.columns if c.lower() not in names]
+
+
 def fold(key: str, folds: int) -> Column:
     """Fold number of a row: CRC-32 of the key as text, modulo ``folds`` (null keys: fold 0)."""
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds, F.lit(0))

@@ -3,7 +3,8 @@
 Training counts every n-gram bucket per language over all training texts; the
 counts are summed in Spark and give a log-probability matrix of fixed size
 (buckets x languages), which is broadcast.  Scoring sums the matrix rows of a
-text's n-grams with numpy, a batch of texts at a time.
+text's n-grams with numpy, a batch of texts at a time.  Many languages are
+scored in turns, so that the matrix keeps its size.
 """
 
 from __future__ import annotations
@@ -16,21 +17,32 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from .common import others, stored
 
 SIZES = (2, 3)
 BUCKETS = 1 << 14
-#: More languages than this would outgrow the broadcast matrix.
-MOST_LANGUAGES = 500
+#: Languages of one broadcast matrix (64 KB each); more are scored in turns.
+TOGETHER = 500
 UNKNOWN = "und"
 _CHARS = 1 << 19
 
 
 @dataclass
 class LanguageModel:
-    languages: list[str]
+    languages: list[str]  # sorted
     prior: np.ndarray  # log probability of each language
-    table: np.ndarray  # log probability of each n-gram bucket, a row for each language
+    counts: DataFrame  # lang, and the n-gram buckets with their numbers
+    smoothing: float
+
+    def table(self, first: int) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Up to ``TOGETHER`` languages from number ``first`` on: names, priors, and log probabilities of the buckets."""
+        names = self.languages[first:first + TOGETHER]
+        table = np.full((len(names), BUCKETS), self.smoothing)
+        if names:
+            for row in self.counts.where(F.col("lang").between(names[0], names[-1])).collect():
+                table[names.index(row.lang), row.buckets] += row.numbers
+        return names, self.prior[first:first + TOGETHER], np.log(table / table.sum(1, keepdims=True)).astype(np.float32)
 
 
 def _grams(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
@@ -63,6 +75,13 @@ def _grams(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]
 def train_language_model(docs: DataFrame, text_column: str = "text", lang_column: str = "lang",
                          smoothing: float = 0.5) -> LanguageModel:
     """Count n-grams per language over all rows of ``docs`` whose text and language are not null."""
+    def summed(totals, texts):
+        for lang, total in totals.items():
+            used = np.flatnonzero(total)
+            yield pa.record_batch({"lang": pa.array([lang] * (len(used) + 1), pa.string()),
+                                   "bucket": pa.array(np.append(used, -1), pa.int32()),
+                                   "n": pa.array(np.append(total[used], texts[lang]), pa.int64())})
+
     def count(batches):
         totals: dict[str, np.ndarray] = {}
         texts: dict[str, int] = {}
@@ -74,63 +93,65 @@ def train_language_model(docs: DataFrame, text_column: str = "text", lang_column
                 for _, _, found in _grams(rows):
                     for buckets in found:
                         total += np.bincount(buckets, minlength=BUCKETS)
-            if len(totals) > MOST_LANGUAGES:
-                raise ValueError(f"more than {MOST_LANGUAGES} languages in {lang_column}")
-        for lang, total in totals.items():
-            used = np.flatnonzero(total)
-            yield pa.record_batch({"lang": pa.array([lang] * (len(used) + 1), pa.string()),
-                                   "bucket": pa.array(np.append(used, -1), pa.int32()),
-                                   "n": pa.array(np.append(total[used], texts[lang]), pa.int64())})
-
-    rows = docs.where(F.col(text_column).isNotNull() & F.col(lang_column).isNotNull()) \
-        .select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang")) \
-        .mapInArrow(count, "lang string, bucket int, n long") \
-        .groupBy("lang", "bucket").agg(F.sum("n").alias("n")) \
-        .groupBy("lang").agg(F.collect_list(F.struct("bucket", "n")).alias("counts"))
-    if (number := rows.count()) > MOST_LANGUAGES:
-        raise ValueError(f"{number} languages in {lang_column}; at most {MOST_LANGUAGES} fit the model")
-    languages, prior, table = [], [], []
-    for row in sorted(rows.collect(), key=lambda r: r.lang):
-        counts = np.full(BUCKETS, smoothing)
-        for bucket, n in row.counts:
-            if bucket < 0:
-                prior.append(n)
-            else:
-                counts[bucket] += n
-        languages.append(row.lang)
-        table.append(np.log(counts / counts.sum()))
-    return LanguageModel(languages, np.log(np.array(prior, float) / max(1, sum(prior))),
-                         np.array(table, np.float32).reshape(-1, BUCKETS))
+                if len(totals) >= TOGETHER:
+                    yield from summed(totals, texts)
+                    totals.clear()
+                    texts.clear()
+        yield from summed(totals, texts)
+
+    counted = F.col("bucket") >= 0  # the number of texts stands under bucket -1
+    rows = stored(docs.where(F.col(text_column).isNotNull() & F.col(lang_column).isNotNull())
+                  .select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang"))
+                  .mapInArrow(count, "lang string, bucket int, n long")
+                  .groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
+                  .groupBy("lang").agg(F.sum(F.when(~counted, F.col("n"))).alias("texts"),
+                                       F.collect_list(F.when(counted, F.struct("bucket", "n"))).alias("grams"))
+                  .select("lang", "texts", F.col("grams.bucket").alias("buckets"), F.col("grams.n").alias("numbers")), "language-counts")
+    texts = sorted(rows.select("lang", "texts").collect())
+    prior = np.array([n for _, n in texts], float)
+    return LanguageModel([lang for lang, _ in texts], np.log(prior / max(1.0, prior.sum())), rows, smoothing)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
     """``docs`` without the text, with ``lang_pred`` and ``score``, its probability among the model's languages.
 
     ``und`` with score 0 stands for null texts, texts without any letter, and everything if the model has seen no
-    language.  Equal probabilities go to the language that sorts first.
+    language.  Equal probabilities go to the language that sorts first.  Columns of ``docs`` with the names of the new
+    ones are replaced; repeated rows are scored each.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    rest = [c for c in docs.columns if c != text_column]
     letters = F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False))
-    source = docs.select(*rest, F.when(letters, F.col(text_column)).alias("_text"))
-    schema = T.StructType([*source.drop("_text").schema, T.StructField("lang_pred", T.StringType()),
-                           T.StructField("score", T.DoubleType())])
+    names = others(docs, text_column, "lang_pred", "score")
+    scored = docs.select((F.struct(*names) if names else F.lit(0)).alias("rest"), F.when(letters, F.col(text_column)).alias("text"), F.lit(UNKNOWN).alias("lang"),
+                         F.lit(float("-inf")).alias("top"), F.lit(0.0).alias("total"))
+    for first in range(0, len(model.languages), TOGETHER):
+        scored = _compared(stored(scored, "language-turn") if first else scored, *model.table(first))
+    return scored.select(*(F.col("rest")[c].alias(c) for c in names), F.col("lang").alias("lang_pred"),
+                         F.when(F.col("total") > 0, 1 / F.col("total")).otherwise(0.0).alias("score"))
+
+
+def _compared(scored: DataFrame, names: list[str], prior: np.ndarray, table: np.ndarray) -> DataFrame:
+    """Compare each text's best language so far with further ones.
+
+    ``top`` is the log probability of the best language with the text, and ``total`` the sum over all languages
+    relative to it.
+    """
+    shared = scored.sparkSession.sparkContext.broadcast((names, prior, table))
 
-    def score(batches):
-        model = shared.value
+    def compare(batches):
+        names, prior, table = shared.value
         for batch in batches:
-            texts = batch["_text"]
-            best, probability = np.zeros(len(texts), int), np.zeros(len(texts))
-            for at, ends, found in _grams(texts) if model.languages else ():
-                begins = np.concatenate(([0], ends[:-1]))
-                sums = np.array([sum(np.add.reduceat(row[b], begins, dtype=np.float64) for b in found)
-                                 for row in model.table]) + model.prior[:, None]
-                top = sums.argmax(0)
-                best[at:at + len(ends)] = top
-                probability[at:at + len(ends)] = 1 / np.exp(sums - sums[top, np.arange(len(top))]).sum(0)
-            known = pc.is_valid(texts).to_numpy(zero_copy_only=False) & bool(model.languages)
-            names = [model.languages[i] if k else UNKNOWN for i, k in zip(best, known, strict=True)]
-            columns = [batch[c] for c in rest] + [pa.array(names, pa.string()), pa.array(np.where(known, probability, 0.0))]
-            yield pa.record_batch(columns, names=[*rest, "lang_pred", "score"])
-
-    return source.mapInArrow(score, schema)
+            known = pc.is_valid(batch["text"]).to_numpy(zero_copy_only=False)
+            langs = np.array(batch["lang"].to_pylist(), object)
+            top, total = (batch[c].to_numpy(zero_copy_only=False).copy() for c in ("top", "total"))
+            for at, ends, found in _grams(batch["text"]):
+                begins, run = np.concatenate(([0], ends[:-1])), slice(at, at + len(ends))
+                sums = np.array([sum(np.add.reduceat(row[b], begins, dtype=np.float64) for b in found) for row in table]) + prior[:, None]
+                best = sums.argmax(0)
+                new = np.maximum(top[run], sums.max(0))
+                langs[run] = np.where(known[run] & (sums.max(0) > top[run]), np.array(names, object)[best], langs[run])
+                total[run] = np.where(known[run], total[run] * np.exp(top[run] - new) + np.exp(sums - new).sum(0), 0)
+                top[run] = new
+            yield pa.record_batch([batch["rest"], batch["text"], pa.array(langs, pa.string()), pa.array(top), pa.array(total)],
+                                  names=["rest", "text", "lang", "top", "total"])
+
+    return scored.mapInArrow(compare, scored.schema)
