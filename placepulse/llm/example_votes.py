@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .common import others
 from .textbytes import ALNUM, Slab, slabs
 
 BLOCK = 64
@@ -42,35 +43,41 @@ def _terms(slab: Slab) -> tuple[np.ndarray, np.ndarray]:
 class BlockMaxIndex:
     """Exact nearest examples by cosine over an inverted index with a maximum weight for each term and block."""
 
-    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], ids: np.ndarray, terms: int):
+    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], ids: np.ndarray):
         """``vectors``: term numbers and weights of each example, of length one."""
         # Examples with the same heaviest term become neighbours, which makes the blocks' bounds tight.
         order = sorted(range(len(ids)), key=lambda i: (int(vectors[i][0][vectors[i][1].argmax()]), ids[i]))
         self.ids = ids[order]
         self.order = np.array(order, int)
-        blocks = -(-len(order) // BLOCK)
-        self.bounds = np.zeros((terms, blocks), np.float32)
-        self.lists: dict[tuple[int, int], tuple[list, list]] = {}
-        for place, i in enumerate(order):
-            for term, weight in zip(*vectors[i], strict=True):
-                block = place // BLOCK
-                self.bounds[term, block] = max(self.bounds[term, block], np.nextafter(np.float32(weight), np.float32(2)))
-                places, weights = self.lists.setdefault((int(term), block), ([], []))
-                places.append(place % BLOCK)
-                weights.append(weight)
-        self.lists = {key: (np.array(a), np.array(b)) for key, (a, b) in self.lists.items()}
+        self.blocks = -(-len(order) // BLOCK)
+        places = np.repeat(np.arange(len(order)), [len(vectors[i][0]) for i in order])
+        weights = np.concatenate([vectors[i][1] for i in order])
+        keys = np.concatenate([vectors[i][0] for i in order]).astype(np.int64) * self.blocks + places // BLOCK
+        by_key = np.argsort(keys, kind="stable")
+        self.places, self.weights = places[by_key] % BLOCK, weights[by_key]
+        # An entry is the part of a term's list that lies in one block.
+        self.entries, first = np.unique(keys[by_key], return_index=True)
+        self.most = np.maximum.reduceat(self.weights, first)
+        self.first = np.append(first, len(by_key))
 
     def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and cosines of the ``k`` nearest examples with a shared term; ties go to the smaller id."""
-        bounds = weights @ self.bounds[terms]
+        spans = [np.searchsorted(self.entries, (terms.astype(np.int64) + i) * self.blocks) for i in (0, 1)]
+        entries = np.concatenate([np.arange(a, b) for a, b in zip(*spans, strict=True)])
+        weights = np.repeat(weights, spans[1] - spans[0])
+        blocks = self.entries[entries] % self.blocks
+        bounds = np.bincount(blocks, self.most[entries] * weights, self.blocks)
+        by_block = np.argsort(blocks, kind="stable")
+        entries, weights = entries[by_block], weights[by_block]
+        cuts = np.searchsorted(blocks[by_block], np.arange(self.blocks + 1))
         found, values = np.zeros(0, int), np.zeros(0)
         for block in np.argsort(-bounds, kind="stable"):
             if bounds[block] <= 0 or len(found) == k and bounds[block] * (1 + 1e-6) < values[-1]:
                 break
             scores = np.zeros(BLOCK)
-            for term, weight in zip(terms.tolist(), weights, strict=True):
-                if (entry := self.lists.get((term, int(block)))) is not None:
-                    scores[entry[0]] += weight * entry[1]
+            for i in range(cuts[block], cuts[block + 1]):
+                part = slice(self.first[entries[i]], self.first[entries[i] + 1])
+                scores[self.places[part]] += weights[i] * self.weights[part]
             hit = np.flatnonzero(scores)
             found, values = np.append(found, hit + block * BLOCK), np.append(values, scores[hit])
             best = np.lexsort((self.ids[found], -np.round(values, 12)))[:k]
@@ -108,8 +115,7 @@ def _vectors(slab: Slab, terms: np.ndarray, idf: np.ndarray) -> dict[int, tuple[
     return out
 
 
-def fit_votes(examples: DataFrame, text_column: str = "text", label_column: str = "toxic", id_column: str = "doc_id",
-              most_terms: int = 4096) -> VoteModel:
+def fit_votes(examples: DataFrame, text_column: str = "text", label_column: str = "toxic", id_column: str = "doc_id") -> VoteModel:
     """Choose the terms and index the examples: rows with an id, a text and a 0/1 label, of bounded number.
 
     A term is chosen if toxic examples have it more often than chance explains, given the number of terms that are
@@ -138,10 +144,9 @@ def fit_votes(examples: DataFrame, text_column: str = "text", label_column: str
     share = (ones + 0.5) / (total + 1)
     part = lambda n, p: F.when(n > 0, n * F.log(n / (F.col("docs") * p))).otherwise(0.0)
     ratio = 2 * (part(F.col("toxic"), share) + part(F.col("docs") - F.col("toxic"), 1 - share))
-    chosen = counted.withColumn("ratio", ratio).where(F.col("toxic") > F.col("docs") * share) \
-        .where((F.col("ratio") > 18) & (F.col("toxic") > 2)).orderBy(F.desc("ratio"), "term").limit(most_terms).collect()
-    bound = 2 * np.log(10 * max(1, counted.count()))
-    chosen = sorted((r.term % (1 << 64), r.docs) for r in chosen if r.ratio > bound)
+    bound = max(18.0, 2 * float(np.log(10 * max(1, counted.count()))))
+    chosen = counted.where((F.col("toxic") > F.col("docs") * share) & (F.col("toxic") > 2) & (ratio > bound)).select("term", "docs").collect()
+    chosen = sorted((r.term % (1 << 64), r.docs) for r in chosen)
     terms = np.array([t for t, _ in chosen], np.uint64)
     idf = np.log((1 + total) / (1 + np.array([n for _, n in chosen], float))) + 1
 
@@ -160,7 +165,7 @@ def fit_votes(examples: DataFrame, text_column: str = "text", label_column: str
     silent = [r.label for r in known if not r.terms]
     voters = [r for r in known if r.terms]
     ids = np.array([r.id for r in voters], np.int64)
-    index = BlockMaxIndex([(np.array(r.terms), np.array(r.weights)) for r in voters], ids, len(terms)) if voters else None
+    index = BlockMaxIndex([(np.array(r.terms), np.array(r.weights)) for r in voters], ids) if voters else None
     return VoteModel(terms, idf, index, ids, np.array([r.label for r in voters], float), share,
                      (sum(silent) + share) / (len(silent) + 1))
 
@@ -171,20 +176,20 @@ def vote(docs: DataFrame, model: VoteModel, text_column: str = "text", k: int =
     The score is the share of toxic examples among the ``k`` nearest, weighted by similarity and drawn towards the
     overall share by one tenth of a vote.  A text without any of the model's terms (null and empty ones too) gets the share among
     the examples that have none either, and no evidence.  Evidence: up to three example ids with similarity, label.
+    Columns of ``docs`` with the names of the new ones are replaced; repeated rows are scored each.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    rest = [c for c in docs.columns if c != text_column]
-    source = docs.select(*rest, F.col(text_column).alias("_text"))
+    rest = others(docs, text_column, "score", "evidence")
+    source = docs.select(F.col(text_column).alias("score"), *rest)  # the text stands where its score will
     evidence = pa.list_(pa.struct([("id", pa.int64()), ("similarity", pa.float64()), ("label", pa.int32())]))
     voter = T.StructType().add("id", T.LongType()).add("similarity", T.DoubleType()).add("label", T.IntegerType())
-    schema = T.StructType([*source.drop("_text").schema, T.StructField("score", T.DoubleType()),
-                           T.StructField("evidence", T.ArrayType(voter))])
+    schema = T.StructType([*source.schema[1:], T.StructField("score", T.DoubleType()), T.StructField("evidence", T.ArrayType(voter))])
 
     def run(batches):
         model, seen = shared.value, {}
         for batch in batches:
             scores, proofs = np.full(batch.num_rows, model.silent), [[] for _ in range(batch.num_rows)]
-            for slab in slabs(batch["_text"]):
+            for slab in slabs(batch["score"]):
                 for i, (terms, weights) in _vectors(slab, model.terms, model.idf).items():
                     key = terms.tobytes() + weights.tobytes()
                     if key not in seen:
