@@ -8,7 +8,9 @@ candidates are confirmed by the longest common subsequence of their words, and
 looser matches (paraphrases) only if the item's answer stands in the passage.
 Words around a short item can hide it in the latent space, so short items are
 also looked up by their rarest words and compared with windows of about their
-own length.
+own length.  Items of fewer than five words have to stand there word for word.
+
+Scripts that put no blanks between words count each character as a word.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .textbytes import ALNUM, Slab, slabs
@@ -34,6 +36,10 @@ COMMON = 0.0005
 RAREST = 4
 #: Terms in up to so many passages are all about equally rare.
 FEW = 20
+#: Items of fewer words say too little for a likeness; they match word for word.
+LEAST = 5
+#: Characters of scripts written without blanks between words.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 
 
 @dataclass
@@ -45,6 +51,11 @@ class Items:
     terms: np.ndarray  # sorted distinct word hashes
 
 
+def _spaced(text: Column) -> Column:
+    """The text in lower case, with blanks around each character that stands for a word of its own."""
+    return F.regexp_replace(F.lower(text), UNSPACED, " $1 ")
+
+
 def _words(slab: Slab) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of the slab's texts, and where each text's words begin."""
     slab.index(fold=True)
@@ -54,7 +65,7 @@ def _words(slab: Slab) -> tuple[np.ndarray, np.ndarray]:
 
 def _hashes(texts: list[str | None]) -> list[np.ndarray]:
     out = []
-    for slab in slabs(pa.array([(t or "").lower() for t in texts], pa.string())):
+    for slab in slabs(pa.array([t or "" for t in texts], pa.string())):
         words, first = _words(slab)
         out += [words[a:b] for a, b in zip(first, first[1:], strict=False)]
     return out
@@ -181,14 +192,14 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, text_column: str
     ``common_share`` is the share of the item's words in the longest common subsequence with the best passage.  A pair
     is returned if it reaches ``verbatim``, or ``paraphrase`` with the item's answer in the passage: that of
     ``answer_column`` word for word, or else the rarest words of the item's last or only sentence.  Case and punctuation are ignored.  Null or empty texts on either side match
-    nothing, and items of fewer than five words, which say too little, take no part.  An item id that occurs twice
+    nothing.  Items of fewer than five words match where all their words stand side by side.  An item id that occurs twice
     stands for each of its texts.  Documents with the same id count as one.
     """
     answer = F.col(answer_column) if answer_column else F.lit(None).cast("string")
-    items = benchmark.select(F.col(item_column).alias("item"), F.col(item_text).alias("text"), answer.alias("answer")) \
+    items = benchmark.select(F.col(item_column).alias("item"), _spaced(F.col(item_text)).alias("text"), _spaced(answer).alias("answer")) \
         .where(F.length(F.trim("text")) > 0)
     turns = max(1, math.ceil(items.count() / ITEMS))
-    text = F.lower(F.coalesce(F.col(text_column), F.lit("")))
+    text = _spaced(F.coalesce(F.col(text_column), F.lit("")))
     source = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("id"), text.alias("text"))
     found = None
     for turn in range(turns):  # each turn holds a bounded number of items
@@ -203,11 +214,11 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, text_column: str
 def _search(source: DataFrame, rows: list, cosine: float, verbatim: float, paraphrase: float, item_type: str) -> DataFrame:
     schema = f"id {source.schema['id'].dataType.simpleString()}, item {item_type}, cosine double, common_share double, has_answer boolean"
     words, answers = _hashes([r.text for r in rows]), _hashes([r.answer or _answer(r.text) for r in rows])
-    long = [i for i, w in enumerate(words) if len(w) >= 5]
-    if not long:
+    some = [i for i, w in enumerate(words) if len(w)]
+    if not some:
         return source.sparkSession.createDataFrame([], schema)
-    items = Items([rows[i].item for i in long], [words[i] for i in long], [answers[i] for i in long],
-                  [bool(rows[i].answer) for i in long], np.unique(np.concatenate([words[i] for i in long])))
+    items = Items([rows[i].item for i in some], [words[i] for i in some], [answers[i] for i in some],
+                  [bool(rows[i].answer) for i in some], np.unique(np.concatenate([words[i] for i in some])))
     size = len(items.terms)
     shared = source.sparkSession.sparkContext.broadcast(items)
 
@@ -225,7 +236,7 @@ def _search(source: DataFrame, rows: list, cosine: float, verbatim: float, parap
     counts, total = counted[:-1], max(1.0, counted[-1])
     usable = counts <= max(COMMON * total, FEW)
     for w in items.words:
-        at = np.unique(np.searchsorted(items.terms, w))
+        at = np.unique(np.searchsorted(items.terms, w)) if len(w) >= LEAST else np.zeros(0, int)
         usable[at[np.argsort(counts[at], kind="stable")[:RAREST]]] = True
     weights = np.log((1 + total) / (1 + counts)) * usable
     usable = weights > 0
@@ -251,6 +262,8 @@ def _search(source: DataFrame, rows: list, cosine: float, verbatim: float, parap
     sums = _summed(source.select("text").mapInArrow(sketch, "term long, v array<double>"), size, rank)
     own = np.zeros((len(items.words), size))
     for i, w in enumerate(items.words):
+        if len(w) < LEAST:
+            continue  # without a place in the latent space
         at, n = np.unique(np.searchsorted(items.terms, w), return_counts=True)
         own[i, at] = (1 + np.log(n)) * weights[at]
     directions = np.linalg.svd(sums + own.T @ (own @ random), full_matrices=False)[0]  # items count as passages, too
@@ -288,6 +301,10 @@ def _search(source: DataFrame, rows: list, cosine: float, verbatim: float, parap
                     t = int(np.searchsorted(halves, passage, "right")) - 1
                     start = first[t] + (passage - halves[t]) * HALF
                     wanted = items.words[i]
+                    if len(wanted) < LEAST:
+                        if _contains(words[start:min(first[t + 1], start + 2 * HALF)], wanted):
+                            out.append((slab.first + t, i, 0.0, 1.0, True))
+                        continue
                     length, span = closest_window(wanted, words[start:min(first[t + 1], start + 2 * HALF)], paraphrase * len(wanted))
                     share = length / len(wanted)
                     if share >= paraphrase:
