@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .common import others
+
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # The same pattern for texts of Latin-1 characters, for the faster engine of the standard library.
 _LETTERS, _DIGITS, _BLANKS = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼-¾", r"\t-\r \x85\xa0"
@@ -189,19 +191,21 @@ def encode_and_decode(docs: DataFrame, definition: str, text_column: str = "text
 
     Added columns: n_tokens, ids_sha256 (of the decimal ids joined by commas), decoded_sha256 and, with
     ``keep_ids``, token_ids.  A null or empty text has no ids and decodes to an empty text.  The other columns, the
-    text included, pass unchanged.
+    text included, pass unchanged, but for columns with the names of the new ones, which are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     added = [T.StructField("n_tokens", T.LongType()), T.StructField("ids_sha256", T.StringType()),
              T.StructField("decoded_sha256", T.StringType()), T.StructField("token_ids", T.ArrayType(T.IntegerType()))]
-    schema = T.StructType([*docs.schema, *(added if keep_ids else added[:-1])])
-    source = docs.withColumn("_encoded", F.col(text_column))
+    added = added if keep_ids else added[:-1]
+    rest = others(docs, *(field.name for field in added))
+    source = docs.select(*rest, F.col(text_column).alias("n_tokens"))  # the text stands where its count will
+    schema = T.StructType([*source.schema[:-1], *added])
 
     def run(batches):
         codec = _codec(shared.value)
         digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
         for batch in batches:
-            texts = [x or "" for x in batch["_encoded"].to_pylist()]
+            texts = [x or "" for x in batch["n_tokens"].to_pylist()]
             ids = [x for at in range(0, len(texts), TOGETHER) for x in codec.encode(texts[at:at + TOGETHER])]
             columns = batch.columns[:-1] + [
                 pa.array([x.count(",") + 1 if x else 0 for x in ids], pa.int64()),

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .common import others
+
 BLANKS = " \t\n\x0b\f\r"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -34,11 +36,9 @@ def drop_frequent_lines(docs: DataFrame, min_docs: int = 10, min_length: int = 1
     A line goes, wherever it stands, if its key has at least ``min_length`` characters and occurs in at least
     ``min_docs`` documents; the others are joined again in their order.  A null text counts as one empty line and
     becomes an empty text, as does a text that loses all lines.  Each row counts as a document, so repeated rows
-    count as often as they stand there, and null ids do no harm.  Other columns pass unchanged.
+    count as often as they stand there, and null ids do no harm.  Other columns pass unchanged,
+    but for those named as the new ones, which are replaced.
     """
-    taken = {"_id", "_hash", "_lines", "_drop"} & set(docs.columns)
-    if taken:
-        raise ValueError(f"documents have reserved columns {sorted(taken)}")
     text = F.coalesce(F.col(text_column), F.lit(""))
     row = [F.col(id_column).alias("_id"), F.xxhash64(text).alias("_hash")]
     lines = F.split(text, "\n", -1)
@@ -51,13 +51,13 @@ def drop_frequent_lines(docs: DataFrame, min_docs: int = 10, min_length: int = 1
         .join(frequent, ["h1", "h2"], "left_semi") \
         .groupBy("_id", "_hash").agg(F.collect_set("at").alias("_drop"))
     # The lines are split below the join, so that they are not split again for each position.
-    rest = [c for c in docs.columns if c != text_column]
-    whole = docs.select(*rest, *(c.alias(f"{n}_d") for c, n in zip(row, ("_id", "_hash"), strict=True)),
+    names = others(docs, "n_lines", "n_dropped")
+    whole = docs.select(F.struct(*(c for c in names if c != text_column)).alias("_rest"), *(c.alias(f"{n}_d") for c, n in zip(row, ("_id", "_hash"), strict=True)),
                         lines.alias("_lines"))
     joined = whole.join(drop, F.col("_id_d").eqNullSafe(F.col("_id")) & (F.col("_hash_d") == F.col("_hash")), "left")
     places = F.sequence(F.lit(0), F.size("_lines") - 1)
     kept = F.when(F.col("_drop").isNull(), F.array_join("_lines", "\n")).otherwise(
         F.array_join(F.transform(F.array_except(places, "_drop"), lambda i: F.col("_lines")[i]), "\n"))
-    columns = [kept.alias(c) if c == text_column else F.col(c) for c in docs.columns]
+    columns = [kept.alias(c) if c == text_column else F.col("_rest")[c].alias(c) for c in names]
     return joined.select(*columns, F.size("_lines").cast("long").alias("n_lines"),
                          F.coalesce(F.size("_drop"), F.lit(0)).cast("long").alias("n_dropped"))
