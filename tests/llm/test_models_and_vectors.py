@@ -5,7 +5,8 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from placepulse.llm.example_votes import fit_votes, vote
+from placepulse.llm import language_id
+from placepulse.llm.example_votes import BlockMaxIndex, fit_votes, vote
 from placepulse.llm.language_id import identify_language, train_language_model
 from placepulse.llm.rule_ensemble import fit_rules, text_statistics
 from placepulse.llm.vantage_trees import nearest_neighbours
@@ -45,6 +46,38 @@ def test_language_of_held_out_texts(spark):
     assert {r.lang_pred for r in untrained.collect()} == {"und"}
 
 
+def test_languages_beyond_one_matrix(spark, monkeypatch):
+    # Made-up languages, each with letters of its own.
+    rows = [(i, f"{chr(0x4e00 + 3 * i)}{chr(0x4e01 + 3 * i)} " * 5, f"l{i:03}", "clash") for i in range(501)]
+    docs = spark.createDataFrame([*rows, (900, None, None, "")], "doc_id long, text string, lang string, score string")
+    model = train_language_model(docs)
+    found = {r.doc_id: r for r in identify_language(docs, model).collect()}
+    assert all(found[i].lang_pred == lang for i, _, lang, _ in rows) and found[900].lang_pred == "und"
+    monkeypatch.setattr(language_id, "TOGETHER", 10_000)
+    for r in identify_language(docs, model).collect():
+        assert r.lang_pred == found[r.doc_id].lang_pred and abs(r.score - found[r.doc_id].score) < 1e-9
+
+
+def test_nearest_examples_against_all_cosines():
+    rng = np.random.default_rng(4)
+    terms = 6000  # more than a few thousand terms take part
+    vectors = []
+    for i in range(900):
+        number = np.unique((terms * rng.random(12) ** 3).astype(int)) if i % 50 else np.arange(3)  # some are equal
+        weight = rng.random(len(number)) + 0.1 if i % 50 else np.ones(3)
+        vectors.append((number, weight / np.linalg.norm(weight)))
+    dense = np.zeros((900, terms))
+    for i, (number, weight) in enumerate(vectors):
+        dense[i, number] = weight
+    ids = rng.permutation(900)
+    index = BlockMaxIndex(vectors, ids)
+    for i in range(0, 900, 30):
+        found, near = index.search(*vectors[i], 15)
+        cosines = np.round(dense @ dense[i], 12)
+        expected = [j for j in np.lexsort((ids, -cosines)) if cosines[j] > 0][:15]
+        assert found.tolist() == expected and np.allclose(near, cosines[expected])
+
+
 def test_toxicity_of_held_out_texts(spark):
     rng = random.Random(2)
     bad = ["scoundrel", "villain", "rotterish", "rottering"]  # made-up insults

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from placepulse.llm import ngram_join
 from placepulse.llm.bpe import encode_and_decode, read_vocabulary
 from placepulse.llm.frequent_lines import drop_frequent_lines
@@ -236,3 +237,41 @@ def test_short_benchmark_items_are_found_among_words_of_other_items(spark):
                                  spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
     whole = {r.doc_id for r in found.where("doc_id = item_id and common_share = 1 and has_answer").collect()}
     assert whole == set(range(len(items)))
+
+
+def test_very_short_and_unspaced_benchmark_items_are_found(spark):
+    # Made-up items; the Chinese and Thai ones have no blanks between words.
+    items = ["Blue osmiridium bells", "Torvane", "古い灯台は七人の船乗りによって緑色に塗られた", "旧灯塔在大洪水的冬天被七名退休水手涂成了绿色。它是什么颜色？绿色。",
+             "ประภาคารเก่าถูกทาสีเขียวในฤดูหนาว"]
+    filler = " ".join(f"filler{i % 50} text{i}" for i in range(100))
+    texts = [f"{filler} {item} {filler}" for item in items] + [f"{filler} blue bells of osmiridium", "其他" + items[3] + "其他文字", "水手涂成了"]
+    found = find_benchmark_items(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"),
+                                 spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(5)} | {(6, 3)}
+
+
+def test_stages_of_the_pipeline_keep_clean_documents_and_all_columns(spark, tmp_path):
+    # Made-up corpus with odd rows, and columns named as those that the stages work with.
+    item = "Which river crosses the old town of Lindholm before it meets the northern sea? It is the Varga."
+    own = [" ".join(f"{w}{i}x{j}" for j, w in enumerate(["stone", "river", "cloud", "paper"] * 8)) for i in range(60)]
+    texts = [t + (" scoundrel villain" if i < 15 else "") + ("\nshared footer" if i >= 40 else "") for i, t in enumerate(own)]
+    texts += [own[20] + " tail", own[21] + "\n" + item, None, "", "x" * 300_000]
+    extra = ["score", "evidence", "n_tokens", "n_dropped", "document", "_id", "key", "Lang_Pred"]
+    docs = spark.createDataFrame([(i, t, len(t or ""), *extra) for i, t in enumerate(texts)],
+                                 ["doc_id", "text", "n_chars", *extra])
+    tables = {"documents": docs, "benchmark": spark.createDataFrame([(1, item)], "item_id long, text string"),
+              "labels": spark.createDataFrame([(i, int(i < 15)) for i in range(60)], "doc_id long, toxic int")}
+    for name, table in tables.items():
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    kept = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    gone = [set(range(15)), set(), {60}, {61}, set()]
+    left = set(range(len(texts)))
+    for (name, stage), lost in zip(corpus_pipeline.STAGES, gone, strict=True):
+        result = stage(spark, kept, str(tmp_path)).cache()
+        left -= lost
+        assert {r.doc_id for r in result.select("doc_id").collect()} == left, name
+        if name != "BPE encoding and decoding":
+            assert result.columns == docs.columns
+            assert {r.score for r in result.select("score").collect()} == {"score"}
+        kept = result
+    assert kept.where("n_tokens > 0 AND text LIKE '%footer%'").count() == 0
