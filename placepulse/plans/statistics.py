@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.typing import pct
+from ..operators.sketches import day_sketches, period_quantiles
 from ..operators.stats import STAT_COLUMNS, describe_by
 from ..sources.sinks import write_parquet
 from .study import Study
@@ -186,3 +187,14 @@ def keyword_period_stats(spark: SparkSession, root: str, pattern: str = "#flu|#h
     stats = describe_by(placed.select("*", periods), keys)
     return write_parquet(stats.select(F.lit(pattern).alias("topic"), *keys, *STAT_COLUMNS), st.out("keyword-stats"),
                          partition_by=["grain"])
+
+
+def state_sentiment_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate sentiment quantiles of each state by day, month and year.
+
+    Only the sketches of the days are made from posts; they are stored, and the longer periods are merged from them.
+    """
+    st = Study(spark, root)
+    placed = st.placements.select(F.substring("GEOID20", 1, 2).alias("state"), "date", "sentiment")
+    days = write_parquet(day_sketches(placed, ["state"], "sentiment"), st.out("score_sketches"))
+    return period_quantiles(days, ["state"])

@@ -17,6 +17,13 @@ def path_exists(spark, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def matching_paths(spark, pattern: str) -> list[str]:
+    """Paths that match a glob pattern, in order."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
+    return sorted(status.getPath().toString() for status in found or [])
+
+
 def write_parquet(df: DataFrame, path: str, partition_by=None, mode: str = "overwrite") -> DataFrame:
     """Write a Parquet dataset; re-writing a partitioned dataset replaces only the partitions written.
 

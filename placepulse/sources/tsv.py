@@ -110,12 +110,16 @@ def _tsv_field(v) -> str:
     return '"' + text.replace('"', '""') + '"' if any(c in text for c in '\t\n\r"') else text
 
 
-def write_tsv_per_key(df: DataFrame, root: str, key: str, name, columns) -> DataFrame:
-    """Write one gzip TSV per distinct ``key``; returns (key, path, rows) per written file."""
+def write_tsv_per_key(df: DataFrame, root: str, key: str, name, columns, journal: str | None = None) -> DataFrame:
+    """Write one gzip TSV per distinct ``key``; returns (key, path, rows) per written file.
+
+    A file gets its name when it is complete.  From then on the folder ``journal``, if given, holds a text file with its
+    key, so that a later run can tell what a stopped one has finished.
+    """
     n = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
     parts = df.select(F.col(key).alias("_key"), *columns).repartition(int(n), "_key").sortWithinPartitions("_key")
     header = "\t".join(columns) + "\n"
-    target = _qualified(df.sparkSession, root)
+    target, marks = _qualified(df.sparkSession, root), journal and _qualified(df.sparkSession, journal)
 
     def write(batches):
         import pyarrow as pa
@@ -131,6 +135,11 @@ def write_tsv_per_key(df: DataFrame, root: str, key: str, name, columns) -> Data
                 out.close()
                 final = os.path.join(base, name(current))
                 fs.move(tmp, final)
+                if marks:
+                    folder = _file_system(marks)[1]
+                    fs.create_dir(folder, recursive=True)
+                    with fs.open_output_stream(os.path.join(folder, os.path.basename(final) + ".txt"), compression=None) as mark:
+                        mark.write(str(current).encode())
                 done.append((current, final, rows))
 
         for batch in batches:
