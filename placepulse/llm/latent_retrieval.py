@@ -38,8 +38,8 @@ RAREST = 4
 FEW = 20
 #: Items of fewer words say too little for a likeness; they match word for word.
 LEAST = 5
-#: Characters of scripts written without blanks between words.
-UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+#: Characters of scripts written without blanks between words; the range in front spares others the lookup of their script.
+UNSPACED = r"([\x{E00}-\x{3FFFF}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]])"
 
 
 @dataclass
