@@ -83,7 +83,8 @@ def merge_new_files(posts: DataFrame, original: DataFrame, recomputed: DataFrame
     status = M.merge_status(todo, original, recomputed).select(
         "source_file", "status", "post_rows", "merged_rows",
         F.lit(run_id).alias("run_id"), F.current_timestamp().alias("finished"))
-    return write_parquet(status.coalesce(1), os.path.join(out_dir, "progress"), mode="append") \
+    # One small file per run; the counting before it stays spread over all tasks.
+    return write_parquet(status.repartition(1), os.path.join(out_dir, "progress"), mode="append") \
         .where(F.col("run_id") == run_id)
 
 

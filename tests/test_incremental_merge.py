@@ -6,7 +6,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from placepulse.operators import merge as M
+from placepulse.plans import incremental
 from placepulse.plans.incremental import merge_new_files, merged_rows, progress
+from placepulse.sources.tables import read_table
 
 POST_DDL = ("message_id string, user_id string, date string, text string, latitude string, longitude string, "
             "GPS string, spatialerror string, source_file string")
@@ -61,3 +63,10 @@ def test_rows_of_a_run_without_progress_record_are_ignored(spark):
     assert merged_rows(spark, out).count() == 0
     merge_new_files(p, s, r, out)
     assert same(merged_rows(spark, out), M.merge_scores(p, s, r))
+
+
+def test_status_is_counted_in_all_tasks(spark, small, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(incremental, "write_parquet", lambda df, *a, **k: plans.append(df._jdf.queryExecution().toString()) or df)
+    incremental.merge_new_files(*(read_table(spark, small, t) for t in ("geo_posts", "post_scores", "rescores")), str(tmp_path))
+    assert "Repartition 1, true" in plans[0] and "Repartition 1, false" not in plans[0]
