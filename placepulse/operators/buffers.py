@@ -4,18 +4,31 @@ The radius is the post's error in metres turned into degrees
 (``/ 111320``); geometry is planar in degrees.  Matching runs on distinct
 (position, radius) triples and the posts are joined back, as in the
 point-in-polygon join.
+
+A circle in a city may reach thousands of blocks.  So discs and blocks are
+compared in groups of neighbours, and where one block per post is wanted, only
+the best one of each group is kept; blocks that can't be the best are not
+measured exactly.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import geometry as G
-from .spatial import BOUNDS, near_polygons
+from ..functions.discs import Polygons, lengths, slabs, spread
+from ..session import run_dir
+from ..sources.sinks import write_parquet
+from .spatial import BOUNDS, near_groups, with_bounds
 
 METRES_PER_DEGREE = 111320.0
 _DISC = ["px", "py", "spatialerror"]
+#: Pairs whose boxes are compared at once, and bytes of the groups that a Python worker gets at once.
+PAIRS, BATCH_BYTES = 1 << 20, 16 << 20
 
 
 def _back(typed: DataFrame, hits: DataFrame, cols) -> DataFrame:
@@ -26,39 +39,114 @@ def _back(typed: DataFrame, hits: DataFrame, cols) -> DataFrame:
     return typed.join(hits, cond, "left").select("message_id", "source_file", *cols)
 
 
-def candidates(typed: DataFrame, blocks: DataFrame) -> DataFrame:
-    """(disc, block, distance) for every block within distance r of the disc centre."""
+def _best(disc: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """For each pair, the smallest value of its disc; pairs are ordered by disc."""
+    first = np.flatnonzero(np.diff(disc, prepend=-1))
+    return np.repeat(np.minimum.reduceat(value, first), np.diff(np.append(first, len(disc)))) if len(disc) else value
+
+
+def _compare(want: str):
+    """Function for ``mapInArrow`` that gives each disc of a group its blocks within reach (``near``: id and value).
+
+    ``want`` is 'distance' (all blocks), 'centroid' or 'overlap' (the best block), or 'any' (one block).
+    """
+    def compare(batches):
+        for batch in batches:
+            discs, blocks = batch["discs"], batch["polygons"]
+            n_discs, n_blocks = lengths(discs), lengths(blocks)
+            cx, cy, size = (batch[c].to_numpy() for c in ("cx", "cy", "size"))
+            columns = {f.name: c for f, c in zip(discs.type.value_type, discs.flatten().flatten(), strict=True)}
+            px, py, error, r = (columns[c].to_numpy(zero_copy_only=False) for c in (*_DISC, "r"))
+            block = {f.name: c for f, c in zip(blocks.type.value_type, blocks.flatten().flatten(), strict=True)}
+            xmin, ymin, xmax, ymax, *more = (block[c].to_numpy(zero_copy_only=False) for c in block if c not in ("GEOID20", "rings"))
+            shapes, ids = Polygons(block["rings"]), block["GEOID20"]
+            rank = np.argsort(pc.sort_indices(ids).to_numpy())
+            first_disc, first_block = np.cumsum(n_discs) - n_discs, np.cumsum(n_blocks) - n_blocks
+            # Every disc of a group with the range of its group's blocks.
+            group = np.repeat(np.arange(len(n_discs)), n_discs)
+            for part in slabs(n_blocks[group], PAIRS):
+                b, _ = spread(first_block[group[part]], n_blocks[group[part]])
+                d = np.repeat(np.arange(len(group))[part], n_blocks[group[part]])
+                x, y, reach = px[d], py[d], r[d]
+                met = np.flatnonzero((x + reach >= xmin[b]) & (x - reach <= xmax[b]) & (y + reach >= ymin[b]) & (y - reach <= ymax[b]))
+                d, b, g = d[met], b[met], group[d[met]]
+                home = ((np.floor(np.maximum(px[d] - r[d], xmin[b]) / size[g]) == cx[g])
+                        & (np.floor(np.maximum(py[d] - r[d], ymin[b]) / size[g]) == cy[g]))
+                d, b = d[home], b[home]
+                x, y, reach = px[d], py[d], r[d]
+                if want == "distance":
+                    value = shapes.distance(x, y, b)
+                    kept = value <= reach
+                else:
+                    # A block with its box inside the disc is surely within reach, so others must not be worse.
+                    sure = np.hypot(np.maximum(xmax[b] - x, x - xmin[b]), np.maximum(ymax[b] - y, y - ymin[b])) <= reach * (1 - 1e-9)
+                    sure &= shapes.edges[b] > 0
+                    if want == "centroid":
+                        value = np.hypot(x - more[0][b], y - more[1][b])
+                        value = bound = np.where(np.isnan(value), -np.inf, value)  # a block without area comes first
+                    elif want == "overlap":
+                        value, bound = -more[0][b], -(xmax[b] - xmin[b]) * (ymax[b] - ymin[b])
+                    else:
+                        value, bound = np.zeros(len(d)), np.where(sure, 0.0, 1.0)
+                    limit = _best(d, np.where(sure, value, np.inf))
+                    close = np.flatnonzero(bound <= limit + np.where(np.isfinite(limit), np.abs(limit) * 1e-9, 0))
+                    d, b, value, sure, x, y, reach = (v[close] for v in (d, b, value, sure, x, y, reach))
+                    kept = sure.copy()
+                    kept[~sure] = shapes.distance(x[~sure], y[~sure], b[~sure]) <= reach[~sure]
+                    if want == "overlap":
+                        value[kept] = -shapes.overlap(x[kept], y[kept], reach[kept], b[kept])
+                d, b, value = d[kept], b[kept], value[kept]
+                if want != "distance":
+                    order = np.lexsort((rank[b], value, d))
+                    order = order[np.flatnonzero(np.diff(d[order], prepend=-1))]
+                    d, b, value = d[order], b[order], value[order]
+                first = np.flatnonzero(np.diff(d, prepend=-1))
+                near = pa.StructArray.from_arrays([ids.take(pa.array(b)), pa.array(value, mask=np.isinf(value))], ["GEOID20", "value"])
+                near = pa.ListArray.from_arrays(pa.array(np.append(first, len(d)), pa.int32()), near)
+                yield pa.record_batch([*(pa.array(v[d[first]]) for v in (px, py, error)), near], names=[*_DISC, "near"])
+    return compare
+
+
+def candidates(typed: DataFrame, blocks: DataFrame, want: str = "distance", *measures) -> DataFrame:
+    """Discs of the posts with arrays ``near`` of the blocks within reach; a disc may have several rows.
+
+    ``measures`` are columns of a block that the comparison needs, worked out once for each block.
+    """
+    spark = typed.sparkSession
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     discs = (typed.select(F.col("longitude").alias("px"), F.col("latitude").alias("py"), "spatialerror").distinct()
              .withColumn("r", F.col("spatialerror") / F.lit(METRES_PER_DEGREE)))
-    bounds = [c for c in BOUNDS if c in blocks.columns]
-    return near_polygons(discs, blocks.select("GEOID20", "rings", *bounds), "px", "py", "r", "GEOID20")
+    shapes = with_bounds(blocks).select("GEOID20", "rings", *BOUNDS, *measures)
+    discs, shapes = write_parquet(discs, run_dir(spark, "discs")), write_parquet(shapes, run_dir(spark, "disc-blocks"))
+    return near_groups(discs, shapes, "px", "py", "r").mapInArrow(
+        _compare(want), "px double, py double, spatialerror double, near array<struct<GEOID20: string, value: double>>")
 
 
 def buffer_candidates(typed: DataFrame, blocks: DataFrame) -> DataFrame:
     """Every (post row, block) with point-to-block distance <= r; posts without any keep one NULL row."""
-    hits = candidates(typed, blocks).select(*_DISC, "GEOID20", "distance_deg")
-    return _back(typed, hits, ["spatialerror", "GEOID20", "distance_deg"])
+    found = _back(typed, candidates(typed, blocks), ["spatialerror", F.explode_outer("near").alias("near")])
+    return found.select("message_id", "source_file", "spatialerror", "near.GEOID20", F.col("near.value").alias("distance_deg"))
+
+
+def _best_block(typed: DataFrame, near: DataFrame, value) -> DataFrame:
+    best = near.select(*_DISC, F.col("near")[0].alias("n")).groupBy(*_DISC).agg(F.min(F.struct("n.value", "n.GEOID20")).alias("b"))
+    return _back(typed, best, ["b.GEOID20", value])
 
 
 def best_overlap(typed: DataFrame, blocks: DataFrame) -> DataFrame:
     """Per post row: the candidate block with the largest disc overlap (ties: smallest GEOID20)."""
-    hits = candidates(typed, blocks).select(*_DISC, "GEOID20", G.disc_overlap("rings", "px", "py", "r").alias("overlap_deg2"))
-    best = hits.groupBy(*_DISC).agg(
-        F.min(F.struct((-F.col("overlap_deg2")).alias("k"), "GEOID20", "overlap_deg2")).alias("b"))
-    return _back(typed, best.select(*_DISC, "b.GEOID20", "b.overlap_deg2"), ["GEOID20", "overlap_deg2"])
+    return _best_block(typed, candidates(typed, blocks, "overlap", G.area("rings").alias("area")), (-F.col("b.value")).alias("overlap_deg2"))
 
 
 def nearest_centroid(typed: DataFrame, blocks: DataFrame) -> DataFrame:
     """Per post row: the candidate block whose area centroid is nearest (ties: smallest GEOID20)."""
-    near = candidates(typed, blocks).select(*_DISC, "GEOID20", G.centroid("rings").alias("c"))
-    d = F.hypot(F.col("px") - F.col("c.x"), F.col("py") - F.col("c.y"))
-    best = near.groupBy(*_DISC).agg(F.min(F.struct(d.alias("centroid_distance_deg"), "GEOID20")).alias("b"))
-    return _back(typed, best.select(*_DISC, "b.GEOID20", "b.centroid_distance_deg"),
-                 ["GEOID20", "centroid_distance_deg"])
+    c = G.centroid("rings")
+    return _best_block(typed, candidates(typed, blocks, "centroid", c["x"].alias("centroid_x"), c["y"].alias("centroid_y")),
+                       F.col("b.value").alias("centroid_distance_deg"))
 
 
 def any_match(typed: DataFrame, outlines: DataFrame) -> DataFrame:
     """Per post row: whether some (simplified) outline lies within distance r."""
-    hit = candidates(typed, outlines).select(*_DISC).distinct().withColumn("hit", F.lit(True))
+    hit = candidates(typed, outlines, "any").select(*_DISC).distinct().withColumn("hit", F.lit(True))
     return _back(typed, hit, ["hit"]).select("message_id", "source_file",
                                              F.coalesce("hit", F.lit(False)).alias("matched"))
