@@ -11,7 +11,7 @@ Equal sets are merged before, so copies cost nothing.
 
 from __future__ import annotations
 
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import count
 
 import numpy as np
@@ -33,6 +33,8 @@ SAMPLE, PARTS = 20_000, 64
 GRAM_SAMPLE, FREQUENT = 10_000, 3
 #: Orders in which a set is cut without fragments of frequent n-grams alone.
 TRIES = 2
+#: Shares of the fragment keys that are matched one after another, so that only one share's shuffle files exist at a time.
+PASSES = 4
 #: N-grams of a fragment when overlaps are counted.
 FRAGMENT = 4096
 _U64 = np.uint64
@@ -93,9 +95,13 @@ def fragment_keys(grams: np.ndarray, percent: int, frequent: np.ndarray | None =
             cuts = np.searchsorted(places, np.arange(number + 1, dtype=_U64))
             sums = np.concatenate((np.zeros(1, _U64), np.cumsum(mix(order), dtype=_U64)))
             full = np.flatnonzero(np.diff(np.append(0, np.cumsum(telling))[cuts]))
+            empty = number - len(full)
+            # With fewer empty fragments than allowed, similar sets agree in more than one.  The last of these follows at
+            # least as many full ones in both sets as are left out here.
+            full = full[max(0, spare - empty):]
             salt = _U64((size_class * 1_000_003 + seed) * 1_000_003)
             keys.append(mix(sums[cuts[full + 1]] - sums[cuts[full]] + mix(full.astype(_U64) + salt)))
-            if number - len(full) <= spare or n < 2:
+            if empty <= spare or n < 2:
                 break
         size_class -= 1
     return np.concatenate(keys) if keys else np.zeros(0, _U64)
@@ -146,21 +152,28 @@ def frequent_grams(source: DataFrame, k: int) -> np.ndarray:
 def _met(profiles: DataFrame) -> DataFrame:
     """Pairs (a, b) that connect all different sets with a fragment in common.
 
-    The fragment keys are shuffled once; each set then meets the smallest one with its key.  Keys that are frequent in a
-    sample of the sets are dealt to parts first, whose smallest sets meet afterwards; a frequent key that the sample
-    misses only takes longer.
+    Each fragment key is shuffled once, in one of several passes; each set then meets the smallest one with its key.  Keys
+    that are frequent in a sample of the sets are dealt to parts first, whose smallest sets meet afterwards; a frequent key
+    that the sample misses only takes longer.
     """
-    sets = profiles.groupBy("s1", "s2").agg(F.min("id").alias("root"), F.first("keys").alias("keys"))
+    sets = stored(profiles.groupBy("s1", "s2").agg(F.min("id").alias("root"), F.first("keys").alias("keys")).select("root", "keys"),
+                  "ngram-sets")
     share = min(1.0, SAMPLE / max(1, profiles.count()))
     frequent = profiles.sample(share, 1).select(F.explode("keys").alias("key")).groupBy("key").count() \
         .where(F.col("count") > SAMPLE // 1000).select("key", F.lit(True).alias("frequent"))
-    keyed = sets.select(F.explode("keys").alias("key"), "root").join(F.broadcast(frequent), "key", "left") \
-        .withColumn("part", F.when(F.col("frequent"), F.pmod(F.xxhash64("root"), F.lit(PARTS))).otherwise(0))
+    frequent = stored(frequent, "ngram-frequent")
     least = F.min("root").over(Window.partitionBy("key", "part"))
-    met = keyed.select("root", "key", "frequent", least.alias("a")) \
-        .select("a", F.col("root").alias("b"), F.when(F.col("frequent") & (F.col("a") == F.col("root")), F.col("key")).alias("key")) \
-        .where("a < b OR key IS NOT NULL").distinct()
-    met = stored(met, "ngram-met")
+
+    def meet(number: int) -> DataFrame:
+        keys = F.filter("keys", lambda key: F.pmod(key, F.lit(PASSES)) == number)
+        keyed = sets.select(F.explode(keys).alias("key"), "root").join(F.broadcast(frequent), "key", "left") \
+            .withColumn("part", F.when(F.col("frequent"), F.pmod(F.xxhash64("root"), F.lit(PARTS))).otherwise(0))
+        met = keyed.select("root", "key", "frequent", least.alias("a")) \
+            .select("a", F.col("root").alias("b"), F.when(F.col("frequent") & (F.col("a") == F.col("root")), F.col("key")).alias("key")) \
+            .where("a < b OR key IS NOT NULL").distinct()
+        return stored(met, "ngram-met")
+
+    met = reduce(DataFrame.unionByName, map(meet, range(PASSES)))
     parts = met.where("key IS NOT NULL").select("key", "b")
     between = parts.join(parts.groupBy("key").agg(F.min("b").alias("a")), "key").where("a < b")
     return met.where("a < b").select("a", "b").unionByName(between.select("a", "b")).distinct()

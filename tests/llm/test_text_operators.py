@@ -63,6 +63,14 @@ def test_fragments_of_similar_sets_agree():
     assert pairs > 300
 
 
+def test_sets_have_no_more_keys_than_differences_allow():
+    rng = np.random.default_rng(7)
+    for n in (40, 150, 300, 1000):
+        grams = np.unique(rng.integers(0, 2**64, n, dtype=np.uint64))
+        # A set belongs to one or two size classes, whose sets differ in at most a quarter of 1.5 and of 1.25 times its n-grams.
+        assert len(fragment_keys(grams, 80)) <= 0.25 * (1.5 + 1.25) * n + 2
+
+
 def test_shared_passages_bring_no_texts_together():
     rng = np.random.default_rng(6)
     passage = rng.integers(0, 2**63, 60).astype(np.uint64)
