@@ -5,6 +5,7 @@ import math
 import pytest
 
 from placepulse.operators import buffers as B
+from placepulse.operators import spatial
 
 M = B.METRES_PER_DEGREE
 BLOCK = "GEOID20 string, rings array<array<struct<x: double, y: double>>>"
@@ -55,3 +56,12 @@ def test_best_block_per_post(made_up):
     assert overlap["4"].overlap_deg2 == pytest.approx(math.pi * (10 / M) ** 2, rel=1e-6)
     matched = {r.message_id: r.matched for r in B.any_match(typed, blocks).collect()}
     assert matched == {i: near[i] is not None for i in matched}
+
+
+def test_crowded_cells_are_cut_into_groups(made_up, monkeypatch):
+    posts, squares, typed, blocks = made_up
+    monkeypatch.setattr(spatial, "GROUP_DISCS", 2)
+    monkeypatch.setattr(spatial, "GROUP_POLYGONS", 50)
+    groups = B.candidates(typed, blocks.where("GEOID20 < '2'"), "distance").groupBy("px", "py", "spatialerror").count()
+    assert groups.agg({"count": "max"}).first()[0] > 1
+    test_candidates_equal_brute_force(made_up)
