@@ -8,7 +8,8 @@ point-in-polygon join.
 A circle in a city may reach thousands of blocks.  So discs and blocks are
 compared in groups of neighbours, and where one block per post is wanted, only
 the best one of each group is kept; blocks that can't be the best are not
-measured exactly.
+measured exactly.  Where the largest block is wanted, or just any, most small
+blocks are left out of the comparison with large circles from the start.
 """
 
 from __future__ import annotations
@@ -29,6 +30,10 @@ METRES_PER_DEGREE = 111320.0
 _DISC = ["px", "py", "spatialerror"]
 #: Pairs whose boxes are compared at once, and bytes of the groups that a Python worker gets at once.
 PAIRS, BATCH_BYTES = 1 << 20, 16 << 20
+#: How many of a group's largest blocks are tried first, as one of them mostly lies inside a large disc.
+FIRST_BLOCKS = (16, 64)
+#: Decimals of areas in square degrees; smaller differences come from rounding alone.
+AREA_DECIMALS = 14
 
 
 def _back(typed: DataFrame, hits: DataFrame, cols) -> DataFrame:
@@ -45,6 +50,11 @@ def _best(disc: np.ndarray, value: np.ndarray) -> np.ndarray:
     return np.repeat(np.minimum.reduceat(value, first), np.diff(np.append(first, len(disc)))) if len(disc) else value
 
 
+def _holds(x, y, r, xmin, ymin, xmax, ymax) -> np.ndarray:
+    """Whether a disc holds a whole box."""
+    return np.hypot(np.maximum(xmax - x, x - xmin), np.maximum(ymax - y, y - ymin)) <= r * (1 - 1e-9)
+
+
 def _compare(want: str):
     """Function for ``mapInArrow`` that gives each disc of a group its blocks within reach (``near``: id and value).
 
@@ -64,9 +74,21 @@ def _compare(want: str):
             first_disc, first_block = np.cumsum(n_discs) - n_discs, np.cumsum(n_blocks) - n_blocks
             # Every disc of a group with the range of its group's blocks.
             group = np.repeat(np.arange(len(n_discs)), n_discs)
-            for part in slabs(n_blocks[group], PAIRS):
-                b, _ = spread(first_block[group[part]], n_blocks[group[part]])
-                d = np.repeat(np.arange(len(group))[part], n_blocks[group[part]])
+            count, order = n_blocks[group], np.arange(len(ids))
+            if want in ("overlap", "any"):
+                # From the largest block on, up to the first one that lies inside the disc: later ones can't be better.
+                order = np.lexsort((rank, -more[0], np.repeat(np.arange(len(n_blocks)), n_blocks)))
+                for tried in FIRST_BLOCKS:
+                    many = np.flatnonzero(count > tried)
+                    for part in slabs(np.full(len(many), tried), PAIRS):
+                        d = many[part]
+                        b = order[first_block[group[d]][:, None] + np.arange(tried)]
+                        x, y = px[d][:, None], py[d][:, None]
+                        inside = _holds(x, y, r[d][:, None], xmin[b], ymin[b], xmax[b], ymax[b]) & (shapes.edges[b] > 0)
+                        count[d] = np.where(inside.any(1), inside.argmax(1) + 1, count[d])
+            for part in slabs(count, PAIRS):
+                b = order[spread(first_block[group[part]], count[part])[0]]
+                d = np.repeat(np.arange(len(group))[part], count[part])
                 x, y, reach = px[d], py[d], r[d]
                 met = np.flatnonzero((x + reach >= xmin[b]) & (x - reach <= xmax[b]) & (y + reach >= ymin[b]) & (y - reach <= ymax[b]))
                 d, b, g = d[met], b[met], group[d[met]]
@@ -79,8 +101,7 @@ def _compare(want: str):
                     kept = value <= reach
                 else:
                     # A block with its box inside the disc is surely within reach, so others must not be worse.
-                    sure = np.hypot(np.maximum(xmax[b] - x, x - xmin[b]), np.maximum(ymax[b] - y, y - ymin[b])) <= reach * (1 - 1e-9)
-                    sure &= shapes.edges[b] > 0
+                    sure = _holds(x, y, reach, xmin[b], ymin[b], xmax[b], ymax[b]) & (shapes.edges[b] > 0)
                     if want == "centroid":
                         value = np.hypot(x - more[0][b], y - more[1][b])
                         value = bound = np.where(np.isnan(value), -np.inf, value)  # a block without area comes first
@@ -94,12 +115,14 @@ def _compare(want: str):
                     kept = sure.copy()
                     kept[~sure] = shapes.distance(x[~sure], y[~sure], b[~sure]) <= reach[~sure]
                     if want == "overlap":
-                        value[kept] = -shapes.overlap(x[kept], y[kept], reach[kept], b[kept])
+                        part = np.flatnonzero(kept & ~(sure & np.isfinite(value)))  # of the others, the disc covers the whole area
+                        covered = np.round(shapes.overlap(x[part], y[part], reach[part], b[part]), AREA_DECIMALS)
+                        value[part] = -np.fmin(covered, more[0][b[part]])
                 d, b, value = d[kept], b[kept], value[kept]
                 if want != "distance":
-                    order = np.lexsort((rank[b], value, d))
-                    order = order[np.flatnonzero(np.diff(d[order], prepend=-1))]
-                    d, b, value = d[order], b[order], value[order]
+                    best = np.lexsort((rank[b], value, d))
+                    best = best[np.flatnonzero(np.diff(d[best], prepend=-1))]
+                    d, b, value = d[best], b[best], value[best]
                 first = np.flatnonzero(np.diff(d, prepend=-1))
                 near = pa.StructArray.from_arrays([ids.take(pa.array(b)), pa.array(value, mask=np.isinf(value))], ["GEOID20", "value"])
                 near = pa.ListArray.from_arrays(pa.array(np.append(first, len(d)), pa.int32()), near)
@@ -118,10 +141,15 @@ def candidates(typed: DataFrame, blocks: DataFrame, want: str = "distance", *mea
              .withColumn("r", F.col("spatialerror") / F.lit(METRES_PER_DEGREE)))
     shapes = with_bounds(blocks).select("GEOID20", "rings", *BOUNDS, *measures)
     discs, shapes = write_parquet(discs, run_dir(spark, "discs")), write_parquet(shapes, run_dir(spark, "disc-blocks"))
-    return near_groups(discs, shapes, "px", "py", "r").mapInArrow(
+    largest = ("GEOID20", "area") if want in ("overlap", "any") else None
+    return near_groups(discs, shapes, "px", "py", "r", largest).mapInArrow(
         _compare(want), "px double, py double, spatialerror double, near array<struct<GEOID20: string, value: double>>")
 
 
+def _area():
+    return F.round(G.area("rings"), AREA_DECIMALS).alias("area")
+
+
 def buffer_candidates(typed: DataFrame, blocks: DataFrame) -> DataFrame:
     """Every (post row, block) with point-to-block distance <= r; posts without any keep one NULL row."""
     found = _back(typed, candidates(typed, blocks), ["spatialerror", F.explode_outer("near").alias("near")])
@@ -135,7 +163,7 @@ def _best_block(typed: DataFrame, near: DataFrame, value) -> DataFrame:
 
 def best_overlap(typed: DataFrame, blocks: DataFrame) -> DataFrame:
     """Per post row: the candidate block with the largest disc overlap (ties: smallest GEOID20)."""
-    return _best_block(typed, candidates(typed, blocks, "overlap", G.area("rings").alias("area")), (-F.col("b.value")).alias("overlap_deg2"))
+    return _best_block(typed, candidates(typed, blocks, "overlap", _area()), (-F.col("b.value")).alias("overlap_deg2"))
 
 
 def nearest_centroid(typed: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -147,6 +175,6 @@ def nearest_centroid(typed: DataFrame, blocks: DataFrame) -> DataFrame:
 
 def any_match(typed: DataFrame, outlines: DataFrame) -> DataFrame:
     """Per post row: whether some (simplified) outline lies within distance r."""
-    hit = candidates(typed, outlines, "any").select(*_DISC).distinct().withColumn("hit", F.lit(True))
+    hit = candidates(typed, outlines, "any", _area()).select(*_DISC).distinct().withColumn("hit", F.lit(True))
     return _back(typed, hit, ["hit"]).select("message_id", "source_file",
                                              F.coalesce("hit", F.lit(False)).alias("matched"))

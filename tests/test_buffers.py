@@ -58,6 +58,33 @@ def test_best_block_per_post(made_up):
     assert matched == {i: near[i] is not None for i in matched}
 
 
+def test_large_discs_leave_out_small_blocks(spark):
+    """Of 10,000 made-up blocks of different sizes, a large disc is compared with few, and the best one is found."""
+    side = 100 / M
+    squares = [(f"{i:03}{j:03}", -90 + i * side, 40 + j * side, side * (0.5 + (i * 37 + j * 61) % 97 / 200)) for i in range(100) for j in range(100)]
+    blocks = spark.createDataFrame([(g, square(x, y, s)) for g, x, y, s in squares], BLOCK)
+    posts = [(str(n), "f", -90 + dx * side, 40 + dy * side, r) for n, (dx, dy, r) in enumerate([
+        (50, 50, 3000.0), (31.3, 64.2, 1400.0), (-8, 50, 900.0), (99, 3, 2500.0), (70.5, 20.1, 120.0), (-60, -60, 8000.0), (-40, 50, 3500.0)])]
+    typed = spark.createDataFrame(posts, "message_id string, source_file string, longitude double, latitude double, spatialerror double")
+    found = {r.message_id: r for r in B.best_overlap(typed, blocks).collect()}
+    matched = {r.message_id: r.matched for r in B.any_match(typed, blocks).collect()}
+    for i, _, px, py, r in posts:
+        near = [(s * s, g) for g, x, y, s in squares if box_distance(px, py, x, y, s) <= r / M]
+        held = [(-round(s * s, B.AREA_DECIMALS), g) for g, x, y, s in squares
+                if math.hypot(max(x + s - px, px - x), max(y + s - py, py - y)) <= r / M]
+        assert matched[i] == bool(near)
+        assert (found[i].GEOID20 is None) == (not near)
+        if held:
+            assert -found[i].overlap_deg2 <= min(held)[0] * (1 - 1e-6)
+    bounded = spatial.with_bounds(blocks).select("GEOID20", *spatial.BOUNDS, B._area())
+    level = spatial.polygon_level()
+    finest = bounded.select(level.alias("l")).agg({"l": "max"}).first()[0]
+    kept = spatial.listed_levels(bounded, [finest + 5], "GEOID20", "area")
+    # Blocks at the rim of the map stay, as a disc may reach them and no others.
+    inner = kept.where("substr(GEOID20, 1, 3) between '035' and '064' and substr(GEOID20, 4) between '035' and '064'")
+    assert inner.count() < 900 / 4
+
+
 def test_crowded_cells_are_cut_into_groups(made_up, monkeypatch):
     posts, squares, typed, blocks = made_up
     monkeypatch.setattr(spatial, "GROUP_DISCS", 2)
