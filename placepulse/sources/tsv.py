@@ -1,8 +1,10 @@
 """Delimited text files: read with columns matched by header name, written one file per key.
 
 Spark's CSV reader takes the columns of all files in one order, while archive
-files of different years order and name their columns differently.  So the
-header lines are read first, and files with the same header are read together.
+files of different years order and name their columns differently.  It also
+looks up each file of a list by itself, which takes longer than reading the
+many small files of an archive.  So tasks read files one after another, each by
+its own header line.
 
 Spark's CSV writer names files by task, not by key, while score files must be
 named after their post file.  Rows are hash-partitioned by key and sorted
@@ -18,15 +20,18 @@ object stores.
 from __future__ import annotations
 
 import csv
+import io
 import os
-from functools import reduce
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Rows of a text file that are handed on at once.
+ROWS = 4096
+
 
 def _file_system(path: str):
     """Arrow file system of a full path as Hadoop writes it, and the path within it."""
@@ -43,27 +48,55 @@ def _qualified(spark: SparkSession, path: str) -> str:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()
 
 
-def _inspect(batches):
-    """The header line of each file, and why it can't be read as a whole."""
-    import pyarrow as pa
+def _names(line: str, sep: str) -> list[str]:
+    """Column names of a header line."""
+    return [n.strip() for n in next(csv.reader([line], delimiter=sep), [])]
+
+
+def _inspect(columns: list[str], sep: str):
+    """Function for ``mapInArrow`` that says for each file why it can't be read, if so."""
+    def inspect(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            found = []
+            for path in batch["path"].to_pylist():
+                fs, inner = _file_system(path)
+                line, problem = b"", None
+                try:
+                    with fs.open_input_stream(inner, compression="detect") as raw:
+                        while b"\n" not in line and (more := raw.read(4096)):
+                            line += more
+                        while raw.read(1 << 20):  # a damaged file shows only at its checksum
+                            pass
+                    names = _names(line.split(b"\n")[0].decode("utf-8-sig", "replace").rstrip("\r"), sep)
+                    if names and (missing := [c for c in columns if c not in names]):
+                        problem = f"lacks columns {missing}; has {names}"
+                except OSError as error:
+                    problem = f"unreadable: {error}"
+                if problem:
+                    found.append({"path": path, "problem": problem})
+            yield pa.RecordBatch.from_pylist(found, pa.schema([("path", pa.string()), ("problem", pa.string())]))
+    return inspect
+
+
+def _parse(columns: list[str], sep: str):
+    """Function for ``mapInArrow`` that gives the rows of each file: the named columns as text, empty ones as null."""
+    def parse(batches):
+        import pyarrow as pa
 
-    for batch in batches:
-        headers, problems = [], []
-        for path in batch["path"].to_pylist():
+        csv.field_size_limit(1 << 30)
+        schema = pa.schema([(c, pa.string()) for c in (*columns, "file_name")])
+        for path in (p for batch in batches for p in batch["path"].to_pylist()):
             fs, inner = _file_system(path)
-            line, problem = b"", None
-            try:
-                with fs.open_input_stream(inner, compression="detect") as raw:
-                    while b"\n" not in line and (more := raw.read(4096)):
-                        line += more
-                    while raw.read(1 << 20):  # a damaged file shows only at its checksum
-                        pass
-            except OSError as error:
-                problem = f"unreadable: {error}"
-            headers.append(line.split(b"\n")[0].decode("utf-8-sig", "replace").rstrip("\r"))
-            problems.append(problem)
-        yield pa.record_batch([batch["path"], pa.array(headers, pa.string()), pa.array(problems, pa.string())],
-                              names=["path", "header", "problem"])
+            with fs.open_input_stream(inner, compression="detect") as raw, io.TextIOWrapper(raw, "utf-8-sig", "replace", newline="") as text:
+                names = _names(text.readline().rstrip("\r\n"), sep)
+                at = [names.index(c) for c in columns] if names else []
+                records = (r if len(r) >= len(names) else r + [""] * (len(names) - len(r)) for r in csv.reader(text, delimiter=sep) if r)
+                while rows := list(islice(records, ROWS)):
+                    values = [pa.array([r[i] or None for r in rows], pa.string()) for i in at]
+                    yield pa.record_batch([*values, pa.array([os.path.basename(inner)] * len(rows), pa.string())], schema=schema)
+    return parse
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
@@ -79,25 +112,12 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
     """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", pattern)
              .load(path).select("path"))
-    # One row per different header and problem; the paths are what Spark's own file listing holds, too.
-    headers = (files.mapInArrow(_inspect, "path string, header string, problem string").where("header <> '' OR problem IS NOT NULL")
-               .groupBy("header", "problem").agg(F.collect_list("path").alias("paths")).collect())
-    parts, failed = [], []
-    for header, problem, paths in headers:
-        names = [n.strip() for n in next(csv.reader([header], delimiter=sep), [])]
-        missing = [c for c in schema.names if c not in names]
-        if problem or missing:
-            failed += [(p, problem or f"lacks columns {missing}; has {names}") for p in paths]
-            continue
-        fields = [T.StructField(n, schema[n].dataType) if n in schema.names and names.index(n) == i
-                  else T.StructField(f"_unused_{i}", T.StringType()) for i, n in enumerate(names)]
-        rows = (spark.read.schema(T.StructType(fields)).option("sep", sep).option("header", True).option("multiLine", True)
-                .option("escape", '"').csv(paths))
-        parts.append(rows.select(*[F.nullif(n, F.lit("")).alias(n) if schema[n].dataType == T.StringType() else n for n in schema.names],
-                                 F.col("_metadata.file_name").alias("file_name")))
-    if not parts:
-        parts.append(spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("file_name", T.StringType())])))
-    return reduce(DataFrame.unionByName, parts), spark.createDataFrame(failed, "path string, problem string")
+    problems = "path string, problem string"
+    failed = spark.createDataFrame(files.mapInArrow(_inspect(schema.names, sep), problems).collect(), problems)
+    # The list of failed files goes to all tasks; a shuffle of paths would put them all into few tasks.
+    rows = files.join(F.broadcast(failed), "path", "left_anti").mapInArrow(
+        _parse(schema.names, sep), ", ".join(f"`{c}` string" for c in (*schema.names, "file_name")))
+    return rows.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields], "file_name"), failed
 
 
 def _tsv_field(v) -> str:

@@ -27,6 +27,16 @@ def test_posts_are_read_by_name_in_any_order(spark, tmp_path):
     assert all({c: r[c] for c in POST_HEADER} == row for r in rows)
 
 
+def test_files_of_any_header_are_read_in_one_scan(spark, tmp_path, capsys):
+    for year in range(2010, 2016):
+        header = [f"extra{year}", *POST_HEADER]
+        write(tmp_path / f"{year}_01_01_00_00.csv.gz", [header, [str(year)] * len(header), ["short", "row"]])
+    rows = read_post_files(spark, str(tmp_path))[0]
+    rows.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+    assert sorted((r.message_id, r.text) for r in rows.collect()) == sorted([("row", None)] * 6 + [(str(y), str(y)) for y in range(2010, 2016)])
+
+
 def test_health_files_with_extra_columns(spark, tmp_path):
     names = ["StateAbbr", "StateDesc", "TractFIPS", "TotalPopulation", "MAMMOUSE_CrudePrev", "MHLTH_CrudePrev"]
     write(tmp_path / "a_2020_release_20200101.csv", [names, ["AL", "Alabama", "01001020100", "1912", "70.5", ""]], ",")
