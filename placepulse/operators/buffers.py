@@ -116,8 +116,7 @@ def _compare(want: str):
                     kept[~sure] = shapes.distance(x[~sure], y[~sure], b[~sure]) <= reach[~sure]
                     if want == "overlap":
                         part = np.flatnonzero(kept & ~(sure & np.isfinite(value)))  # of the others, the disc covers the whole area
-                        covered = np.round(shapes.overlap(x[part], y[part], reach[part], b[part]), AREA_DECIMALS)
-                        value[part] = -np.fmin(covered, more[0][b[part]])
+                        value[part] = -np.fmin(shapes.overlap(x[part], y[part], reach[part], b[part]), more[0][b[part]])
                 d, b, value = d[kept], b[kept], value[kept]
                 if want != "distance":
                     best = np.lexsort((rank[b], value, d))
