@@ -19,7 +19,7 @@ import json
 import os
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +30,7 @@ from ..operators import merge as M
 from ..operators import rollup as U
 from ..operators.placement import PLACED_COLUMNS, place_with_confidence
 from ..session import run_dir
+from ..sources.sinks import read_partitioned
 from .panel import correlation_table
 from .statistics import keyword_stats, stats_by_grain, with_keyword
 from .study import Study
@@ -101,9 +102,9 @@ class _Run:
     def read(self, stage: str) -> DataFrame:
         """A finished stage's output, with its own column types and order."""
         schema = self.schemas.get(stage)
-        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        df = reader.parquet(self.path(stage))
-        return df.select(*schema.fieldNames()) if schema is not None else df
+        if schema is None:
+            return self.spark.read.parquet(self.path(stage))
+        return read_partitioned(self.spark, self.path(stage), schema, PARTITIONS.get(stage, []))
 
     def build(self, stage: str) -> DataFrame:
         st, cfg = self.study, self.cfg
@@ -138,21 +139,24 @@ class _Run:
     def run(self, stage: str) -> tuple[str, str, str, int]:
         if self.finished(stage):
             status = "reused"
+            self.schemas.setdefault(stage, self.load_schema(stage))
+            rows = self.read(stage).count()
         else:
             df = self.build(stage)
             self.schemas[stage] = df.schema
             parts = PARTITIONS.get(stage)
             out = df.hint("rebalance", *parts) if parts else df
+            # Rows are counted as they are written, in the last step, where a repeated task counts once.
+            written = Observation()
+            out = out.observe(written, F.count(F.lit(1)).alias("rows"))
             # Static overwrite replaces the whole stage folder, leftovers of a stopped attempt included.
             writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
             if parts:
                 writer = writer.partitionBy(*parts)
             writer.parquet(self.path(stage))
             self.save_schema(stage, df.schema)
-            status = "ran"
-        if stage not in self.schemas:
-            self.schemas[stage] = self.load_schema(stage)
-        return stage, status, self.path(stage), self.read(stage).count()
+            status, rows = "ran", written.get["rows"]
+        return stage, status, self.path(stage), rows
 
 
 def run_study(spark: SparkSession, config: StudyConfig) -> DataFrame:

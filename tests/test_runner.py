@@ -4,7 +4,7 @@ import json
 import os
 import tempfile
 
-from placepulse.plans import panel
+from placepulse.plans import panel, runner
 from placepulse.plans.runner import STAGE_ORDER, StudyConfig, run_study, stage_output
 
 
@@ -34,6 +34,15 @@ def test_stopped_stage_runs_again(spark, small):
     assert report == {"archive_coverage": "reused", "merged": "ran"}
 
 
+def test_stages_count_rows_as_they_write(spark, small, tmp_path, monkeypatch):
+    read = []
+    monkeypatch.setattr(runner._Run, "read", lambda run, stage: read.append(stage))
+    cfg = StudyConfig(input_dir=small, output_dir=str(tmp_path / "out"), stages=["archive_coverage", "merged"])
+    report = {r.stage: r for r in run_study(spark, cfg).collect()}
+    assert read == []
+    assert report["merged"].rows == spark.read.parquet(report["merged"].path).count() > 0
+
+
 def test_config_round_trip(tmp_path):
     cfg = StudyConfig(input_dir="in", output_dir="out", min_posts=5, correlation_years=[2020])
     path = tmp_path / "study.json"
