@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.placement import PLACED_COLUMNS, place_with_confidence
+from ..sources.sinks import read_partitioned
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
@@ -68,7 +69,7 @@ def batch_writer(national: DataFrame, edges: DataFrame | None, out_dir: str):
         placed = (place_with_confidence(batch, national, edges=edges).select(*PLACED_COLUMNS)
                   .withColumn("attempt_id", F.lit(attempt)))
         placed.observe(seen, F.count(F.lit(1)).alias("rows")).hint("rebalance", *PARTITIONS) \
-            .write.mode("append").partitionBy(*PARTITIONS).parquet(os.path.join(out_dir, "rows"))
+            .write.mode("append").option("compression", "zstd").partitionBy(*PARTITIONS).parquet(os.path.join(out_dir, "rows"))
         rows = seen.get["rows"]
         entry = spark.createDataFrame([(int(batch_id), attempt, rows)], "batch_id long, attempt_id string, rows long")
         entry.withColumn("finished", F.current_timestamp()).coalesce(1).write.mode("append") \
@@ -78,16 +79,21 @@ def batch_writer(national: DataFrame, edges: DataFrame | None, out_dir: str):
 
 def start_placement_stream(spark: SparkSession, typed_dir: str, schema: T.StructType, national: DataFrame,
                            out_dir: str, checkpoint_dir: str, edges: DataFrame | None = None,
-                           max_files_per_trigger: int = 64, available_now: bool = True) -> StreamingQuery:
+                           max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start placing typed post files from ``typed_dir`` into ``out_dir``.
 
     ``available_now`` processes every file present and stops (a scheduled
     run); otherwise the query keeps polling the folder.  ``checkpoint_dir``
     must be on the shared file system and stay the same across restarts.
+
+    A batch takes all new files unless ``max_files_per_trigger`` limits them.
+    Each batch shuffles the edges of all blocks once, however few posts it
+    has, so a backlog in many small batches would move them again and again.
     """
-    stream = (spark.readStream.schema(schema)
-              .option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(typed_dir))
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(typed_dir)
     writer = (stream.writeStream.foreachBatch(batch_writer(national, edges, out_dir))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -96,7 +102,6 @@ def start_placement_stream(spark: SparkSession, typed_dir: str, schema: T.Struct
 
 def placed_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     """Placed rows of every committed batch (rows of failed attempts left out)."""
-    path = os.path.join(out_dir, "rows")
-    rows = spark.read.schema(ROWS_DDL).parquet(path)
+    rows = read_partitioned(spark, os.path.join(out_dir, "rows"), T.StructType.fromDDL(ROWS_DDL), PARTITIONS)
     good = ledger(spark, out_dir).select("attempt_id")
     return rows.join(good, "attempt_id", "left_semi").select(*PLACED_COLUMNS)

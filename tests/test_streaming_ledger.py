@@ -51,3 +51,16 @@ def test_stream_resumes_with_new_files_only(spark, small):
     start_placement_stream(spark, inbox, typed.schema, st.national, out, ckpt, edges=st.block_edges).awaitTermination()
     assert ledger(spark, out).count() > first
     assert same(placed_rows(spark, out), st.placed.select(*PLACED_COLUMNS))
+
+
+def test_backlog_of_many_files_is_one_batch(spark, small):
+    st = Study(spark, small)
+    base = tempfile.mkdtemp(prefix="stream-")
+    inbox, out, ckpt = (os.path.join(base, d) for d in ("inbox", "out", "ckpt"))
+    typed = st.typed.select(*M.TYPED_COLUMNS)
+    typed.limit(700).repartition(70).write.parquet(inbox)
+    assert len([f for f in os.listdir(inbox) if f.endswith(".parquet")]) == 70
+    start_placement_stream(spark, inbox, typed.schema, st.national, out, ckpt, edges=st.block_edges).awaitTermination()
+    assert ledger(spark, out).count() == 1
+    stored = spark.read.schema(typed.schema).parquet(inbox)
+    assert same(placed_rows(spark, out), place_with_confidence(stored, st.national, edges=st.block_edges).select(*PLACED_COLUMNS))
