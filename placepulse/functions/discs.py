@@ -1,7 +1,7 @@
 """Distances and overlaps of many discs and polygons at once, on numpy arrays.
 
-Polygons come as an Arrow column of ring arrays (see :mod:`.geometry`, whose formulas these are).  Functions take pairs:
-arrays of disc centres, and for each the number of its polygon in the column.
+Polygons come as packed Arrow columns, made from ring arrays (see :mod:`.geometry`, whose formulas these are).  Functions
+take pairs: arrays of disc centres, and for each the number of its polygon in the column.
 """
 
 from __future__ import annotations
@@ -10,8 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Polygon edges that are held in memory at once.
-EDGES = 1 << 19
+#: Polygon edges that are compared at once; their arrays fit into a processor's cache.
+EDGES = 1 << 15
 
 
 def lengths(lists: pa.Array) -> np.ndarray:
@@ -33,23 +33,47 @@ def slabs(sizes: np.ndarray, limit: int):
         at = end
 
 
+def _cut(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Binary column whose items hold the next ``counts`` rows of ``values`` each."""
+    ends = np.append(0, np.cumsum(counts)) * (values.nbytes // max(len(values), 1))
+    return pa.Array.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(values)]).cast(pa.binary())
+
+
+def packed(rings: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Vertices (x, y) and ring sizes of a column of ring arrays as binary columns, which Spark moves as they are."""
+    ring, n = rings.flatten(), lengths(rings)
+    sizes = lengths(ring)
+    first = np.append(0, np.cumsum(sizes))
+    at = np.cumsum(n)
+    points = np.stack([c.to_numpy(zero_copy_only=False).astype(float) for c in ring.flatten().flatten()], 1)
+    return _cut(points, first[at] - first[at - n]), _cut(sizes, n)
+
+
 class Polygons:
-    """Edges of a column of polygons; ring k of a polygon has the edges of its vertices but the last."""
+    """Edges of a packed column of polygons; ring k of a polygon has the edges of its vertices but the last."""
 
-    def __init__(self, rings: pa.Array):
-        self.rings = lengths(rings)
+    def __init__(self, points: pa.Array, sizes: pa.Array):
+        self.rings = pc.binary_length(sizes).to_numpy(zero_copy_only=False).astype(np.int64) // 8
         self.first_ring = np.cumsum(self.rings) - self.rings
-        ring = rings.flatten()
-        vertices = lengths(ring)
+        vertices = np.frombuffer(b"".join(sizes.to_pylist()), np.int64)
         self.ring_edges = np.maximum(vertices - 1, 0)
         self.ring_start = np.cumsum(self.ring_edges) - self.ring_edges
-        x, y = (c.to_numpy(zero_copy_only=False) for c in ring.flatten().flatten())
+        x, y = np.frombuffer(b"".join(points.to_pylist())).reshape(-1, 2).T
         a, _ = spread(np.cumsum(vertices) - vertices, self.ring_edges)
         self.x1, self.y1 = x[a], y[a]
         self.x2, self.y2 = (x[a + 1], y[a + 1]) if len(a) else (x[a], y[a])
         total = np.append(0, np.cumsum(self.ring_edges))
         self.start = total[self.first_ring]
         self.edges = total[self.first_ring + self.rings] - self.start
+        self.dx, self.dy = self.x2 - self.x1, self.y2 - self.y1
+        square = self.dx * self.dx + self.dy * self.dy
+        self.square = np.where(square == 0, 1, square)
+        self.bounds = np.full((4, len(self.edges)), np.nan)
+        full = np.flatnonzero(self.edges)
+        if len(full):
+            for i, (outer, a, b) in enumerate(((np.fmin, self.x1, self.x2), (np.fmin, self.y1, self.y2),
+                                               (np.fmax, self.x1, self.x2), (np.fmax, self.y1, self.y2))):
+                self.bounds[i, full] = outer.reduceat(outer(a, b), self.start[full])
 
     def distance(self, px: np.ndarray, py: np.ndarray, polygon: np.ndarray) -> np.ndarray:
         """0 inside or on the boundary, else the least distance to an edge; infinite without edges."""
@@ -57,20 +81,44 @@ class Polygons:
         full = np.flatnonzero(self.edges[polygon])
         for part in slabs(self.edges[polygon[full]], EDGES):
             at = full[part]
-            e, start = spread(self.start[polygon[at]], self.edges[polygon[at]])
-            x, y = (np.repeat(v[at], self.edges[polygon[at]]) for v in (px, py))
-            x1, y1, x2, y2 = self.x1[e], self.y1[e], self.x2[e], self.y2[e]
-            dx, dy, ax, ay = x2 - x1, y2 - y1, x - x1, y - y1
+            n = self.edges[polygon[at]]
+            e, start = spread(self.start[polygon[at]], n)
+            dx, dy = self.dx[e], self.dy[e]
+            ax, ay = np.repeat(px[at], n), np.repeat(py[at], n)
+            ax -= self.x1[e]
+            ay -= self.y1[e]
+            t = ax * dx
+            t += ay * dy
+            t /= self.square[e]
+            np.maximum(t, 0, out=t)
+            np.minimum(t, 1, out=t)
+            dx *= t
+            dx -= ax
+            dy *= t
+            dy -= ay
+            dx *= dx
+            dy *= dy
+            dx += dy
+            out[at] = np.sqrt(np.minimum.reduceat(dx, start))
+        xmin, ymin, xmax, ymax = self.bounds[:, polygon]
+        inside = np.flatnonzero((px >= xmin) & (px <= xmax) & (py >= ymin) & (py <= ymax))
+        out[inside[self._hold(px[inside], py[inside], polygon[inside])]] = 0
+        return out
+
+    def _hold(self, px: np.ndarray, py: np.ndarray, polygon: np.ndarray) -> np.ndarray:
+        """Whether the points lie inside the polygons or on their boundary; all polygons have edges."""
+        out = np.zeros(len(px), bool)
+        for part in slabs(self.edges[polygon], EDGES):
+            n = self.edges[polygon[part]]
+            e, start = spread(self.start[polygon[part]], n)
+            x, y = np.repeat(px[part], n), np.repeat(py[part], n)
+            x1, y1, x2, y2, dx, dy = (v[e] for v in (self.x1, self.y1, self.x2, self.y2, self.dx, self.dy))
             straddle = (y1 > y) != (y2 > y)
             crossing = straddle.copy()
-            crossing[straddle] = x[straddle] < dx[straddle] * ay[straddle] / dy[straddle] + x1[straddle]
-            on = (dx * ay - dy * ax == 0) & (x >= np.minimum(x1, x2)) & (x <= np.maximum(x1, x2)) \
+            crossing[straddle] = x[straddle] < dx[straddle] * (y - y1)[straddle] / dy[straddle] + x1[straddle]
+            on = ((y - y1) * dx - dy * (x - x1) == 0) & (x >= np.minimum(x1, x2)) & (x <= np.maximum(x1, x2)) \
                 & (y >= np.minimum(y1, y2)) & (y <= np.maximum(y1, y2))
-            square = dx * dx + dy * dy
-            t = np.clip((ax * dx + ay * dy) / np.where(square == 0, 1, square), 0, 1)
-            least = np.sqrt(np.minimum.reduceat((t * dx - ax) ** 2 + (t * dy - ay) ** 2, start))
-            inside = np.add.reduceat(crossing.astype(np.int64), start) % 2 == 1
-            out[at] = np.where(inside | np.logical_or.reduceat(on, start), 0, least)
+            out[part] = (np.add.reduceat(crossing.astype(np.int64), start) % 2 == 1) | np.logical_or.reduceat(on, start)
         return out
 
     def overlap(self, px: np.ndarray, py: np.ndarray, r: np.ndarray, polygon: np.ndarray) -> np.ndarray:

@@ -21,15 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import geometry as G
-from ..functions.discs import Polygons, lengths, slabs, spread
+from ..functions.discs import Polygons, lengths, packed, slabs, spread
 from ..session import run_dir
 from ..sources.sinks import write_parquet
 from .spatial import BOUNDS, near_groups, with_bounds
 
 METRES_PER_DEGREE = 111320.0
 _DISC = ["px", "py", "spatialerror"]
-#: Pairs whose boxes are compared at once, and bytes of the groups that a Python worker gets at once.
-PAIRS, BATCH_BYTES = 1 << 20, 16 << 20
+#: Pairs whose boxes are compared at once (few enough for a processor's cache), and bytes of the groups that a Python worker gets at once.
+PAIRS, BATCH_BYTES = 1 << 16, 16 << 20
 #: How many of a group's largest blocks are tried first, as one of them mostly lies inside a large disc.
 FIRST_BLOCKS = (16, 64)
 #: Decimals of areas in square degrees; smaller differences come from rounding alone.
@@ -68,10 +68,11 @@ def _compare(want: str):
             columns = {f.name: c for f, c in zip(discs.type.value_type, discs.flatten().flatten(), strict=True)}
             px, py, error, r = (columns[c].to_numpy(zero_copy_only=False) for c in (*_DISC, "r"))
             block = {f.name: c for f, c in zip(blocks.type.value_type, blocks.flatten().flatten(), strict=True)}
-            xmin, ymin, xmax, ymax, *more = (block[c].to_numpy(zero_copy_only=False) for c in block if c not in ("GEOID20", "rings"))
-            shapes, ids = Polygons(block["rings"]), block["GEOID20"]
+            xmin, ymin, xmax, ymax, *more = (block[c].to_numpy(zero_copy_only=False) for c in block if c not in ("GEOID20", "points", "sizes"))
+            shapes, ids = Polygons(block["points"], block["sizes"]), block["GEOID20"]
             rank = np.argsort(pc.sort_indices(ids).to_numpy())
-            first_disc, first_block = np.cumsum(n_discs) - n_discs, np.cumsum(n_blocks) - n_blocks
+            left, bottom, right, top = px - r, py - r, px + r, py + r
+            first_block = np.cumsum(n_blocks) - n_blocks
             # Every disc of a group with the range of its group's blocks.
             group = np.repeat(np.arange(len(n_discs)), n_discs)
             count, order = n_blocks[group], np.arange(len(ids))
@@ -89,11 +90,12 @@ def _compare(want: str):
             for part in slabs(count, PAIRS):
                 b = order[spread(first_block[group[part]], count[part])[0]]
                 d = np.repeat(np.arange(len(group))[part], count[part])
-                x, y, reach = px[d], py[d], r[d]
-                met = np.flatnonzero((x + reach >= xmin[b]) & (x - reach <= xmax[b]) & (y + reach >= ymin[b]) & (y - reach <= ymax[b]))
-                d, b, g = d[met], b[met], group[d[met]]
-                home = ((np.floor(np.maximum(px[d] - r[d], xmin[b]) / size[g]) == cx[g])
-                        & (np.floor(np.maximum(py[d] - r[d], ymin[b]) / size[g]) == cy[g]))
+                for first, last, low, high in ((left, right, xmin, xmax), (bottom, top, ymin, ymax)):
+                    met = np.flatnonzero((last[d] >= low[b]) & (first[d] <= high[b]))
+                    d, b = d[met], b[met]
+                g = group[d]
+                home = ((np.floor(np.maximum(left[d], xmin[b]) / size[g]) == cx[g])
+                        & (np.floor(np.maximum(bottom[d], ymin[b]) / size[g]) == cy[g]))
                 d, b = d[home], b[home]
                 x, y, reach = px[d], py[d], r[d]
                 if want == "distance":
@@ -129,6 +131,13 @@ def _compare(want: str):
     return compare
 
 
+def _pack(batches):
+    """Function for ``mapInArrow`` that puts packed columns in the place of ``rings``."""
+    for batch in batches:
+        yield pa.record_batch([*batch.drop_columns("rings").columns, *packed(batch["rings"])],
+                              names=[*(c for c in batch.schema.names if c != "rings"), "points", "sizes"])
+
+
 def candidates(typed: DataFrame, blocks: DataFrame, want: str = "distance", *measures) -> DataFrame:
     """Discs of the posts with arrays ``near`` of the blocks within reach; a disc may have several rows.
 
@@ -138,7 +147,9 @@ def candidates(typed: DataFrame, blocks: DataFrame, want: str = "distance", *mea
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     discs = (typed.select(F.col("longitude").alias("px"), F.col("latitude").alias("py"), "spatialerror").distinct()
              .withColumn("r", F.col("spatialerror") / F.lit(METRES_PER_DEGREE)))
-    shapes = with_bounds(blocks).select("GEOID20", "rings", *BOUNDS, *measures)
+    shapes = with_bounds(blocks).select("GEOID20", *BOUNDS, *measures, "rings")
+    numbers = "".join(f"{c} double, " for c in shapes.columns[1:-1])
+    shapes = shapes.mapInArrow(_pack, f"GEOID20 string, {numbers}points binary, sizes binary")
     discs, shapes = write_parquet(discs, run_dir(spark, "discs")), write_parquet(shapes, run_dir(spark, "disc-blocks"))
     largest = ("GEOID20", "area") if want in ("overlap", "any") else None
     return near_groups(discs, shapes, "px", "py", "r", largest).mapInArrow(

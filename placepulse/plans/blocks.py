@@ -42,23 +42,28 @@ def block_outline_simplify(spark: SparkSession, root: str, tolerance: float = SI
     return j.select("GEOID20", "rings", "vertices_before", F.size(F.flatten("rings")).alias("vertices_after"))
 
 
+def discs_of_posts(st: Study) -> DataFrame:
+    """Ids, positions and error radii of the typed posts, stored because matching reads them twice."""
+    return st.stored(st.typed.select("message_id", "source_file", "longitude", "latitude", "spatialerror"), "post-discs")
+
+
 def buffer_candidates(spark: SparkSession, root: str) -> DataFrame:
     st = Study(spark, root)
-    return Z.buffer_candidates(st.typed, st.blocks)
+    return Z.buffer_candidates(discs_of_posts(st), st.blocks)
 
 
 def buffer_best_overlap(spark: SparkSession, root: str) -> DataFrame:
     st = Study(spark, root)
-    return Z.best_overlap(st.typed, st.blocks)
+    return Z.best_overlap(discs_of_posts(st), st.blocks)
 
 
 def buffer_nearest_centroid(spark: SparkSession, root: str) -> DataFrame:
     st = Study(spark, root)
-    return Z.nearest_centroid(st.typed, st.blocks)
+    return Z.nearest_centroid(discs_of_posts(st), st.blocks)
 
 
 def buffer_simplified_any_match(spark: SparkSession, root: str) -> DataFrame:
     """Whether each post's error circle reaches a block, tested on simplified outlines (stored once)."""
     st = Study(spark, root)
     simp = write_parquet(outlines(st.blocks), st.out("outlines"))
-    return Z.any_match(st.typed, simp)
+    return Z.any_match(discs_of_posts(st), simp)

@@ -2,10 +2,14 @@
 
 import math
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from placepulse.functions.discs import Polygons, packed
 from placepulse.operators import buffers as B
 from placepulse.operators import spatial
+from placepulse.plans import blocks as plans
 
 M = B.METRES_PER_DEGREE
 BLOCK = "GEOID20 string, rings array<array<struct<x: double, y: double>>>"
@@ -92,3 +96,18 @@ def test_crowded_cells_are_cut_into_groups(made_up, monkeypatch):
     groups = B.candidates(typed, blocks.where("GEOID20 < '2'"), "distance").groupBy("px", "py", "spatialerror").count()
     assert groups.agg({"count": "max"}).first()[0] > 1
     test_candidates_equal_brute_force(made_up)
+
+
+def test_distances_to_polygons_with_holes_and_without_edges():
+    hole = square(4, 4, 2)[0]
+    polygons = [None, [*square(0, 0, 10), hole], [], square(20, 0, 1)]
+    column = pa.array([p and [[{"x": x, "y": y} for x, y in ring] for ring in p] for p in polygons],
+                      pa.list_(pa.list_(pa.struct([("x", pa.float64()), ("y", pa.float64())]))))
+    pairs = [(5, 5, 1, 1), (4, 5, 1, 0), (1, 1, 1, 0), (13, 14, 1, 5), (0, 0, 0, math.inf), (0, 0, 2, math.inf), (20.5, 3, 3, 2), (21, 1, 3, 0)]
+    px, py, polygon, distance = (np.array(v) for v in zip(*pairs, strict=True))
+    assert Polygons(*packed(column)).distance(px.astype(float), py.astype(float), polygon).tolist() == distance.tolist()
+
+
+def test_posts_are_merged_once(spark, small):
+    """The result starts from stored positions, so that posts and scores are not joined again for it."""
+    assert not any("geo_posts" in f for f in plans.buffer_candidates(spark, small).inputFiles())
